@@ -112,7 +112,7 @@ def pow2_bucket(size) -> Column:
     s = _col(size).cast("long")
     return (
         F.when(s == 0, F.lit(0).cast("long"))
-        .when(s > 0, F.shiftleft(F.lit(1).cast("long"), F.length(F.bin(s)) - 1))
+        .when(s > 0, F.pow(F.lit(2.0), F.length(F.bin(s)) - 1).cast("long"))
     )
 
 
