@@ -108,7 +108,11 @@ def user_agent_family(c) -> Column:
 
 
 def pow2_bucket(size) -> Column:
-    """0 for 0, else the largest power of two not above size (exact, no floats)."""
+    """0 for 0, else the largest power of two not above size.
+
+    The exponent is the number of binary digits minus one, and powers of two
+    are exact in DOUBLE, so no rounding is involved.
+    """
     s = _col(size).cast("long")
     return (
         F.when(s == 0, F.lit(0).cast("long"))
