@@ -25,6 +25,9 @@ def prepare(spark: SparkSession) -> SparkSession:
     for key, value in _RUNTIME_SETTINGS.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured and not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(configured)
     return spark
 
 
@@ -35,8 +38,11 @@ def shared_dir(spark: SparkSession) -> str:
     session without one is an error, since a machine-local folder is not
     visible to the executors.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if configured:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
         return configured.rstrip("/")
     master = spark.sparkContext.master
     if not master.startswith("local"):
