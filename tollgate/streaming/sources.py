@@ -16,10 +16,11 @@ from tollgate.sources.raw import parse_envelope_text, split_concatenated_envelop
 
 # yyyy/MM/dd/HH/file and year=/month=/day=/hour=/file are both five levels deep.
 LANDING_GLOB = "*/*/*/*/*"
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
 def landing_file_stream(spark: SparkSession, landing_root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.format("binaryFile")
+    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.load(f"{landing_root.rstrip('/')}/{LANDING_GLOB}")
