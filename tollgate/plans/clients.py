@@ -131,7 +131,7 @@ AUTHORIZER_DENIALS_BY_CLIENT_SQL = REQUESTS_CTE + f"""
                coalesce({int_sql(leaf_sql('authorizer.response.status'))} IN (401, 403), false) AS denied FROM req)
 SELECT client_id, apigw_id, COUNT(*) AS requests, COUNT(*) FILTER (WHERE denied) AS denied,
        COUNT(*) FILTER (WHERE denied) / COUNT(*) AS denial_rate,
-       arg_max(err, {{'ts': event_ts, 'id': event_id}}) FILTER (WHERE denied) AS last_error
+       arg_max_null(err, {{'ts': event_ts, 'id': event_id}}) FILTER (WHERE denied) AS last_error
 FROM r WHERE client_id IS NOT NULL GROUP BY 1, 2 HAVING COUNT(*) FILTER (WHERE denied) > 0
 """
 

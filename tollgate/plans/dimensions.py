@@ -167,7 +167,7 @@ WITH f AS (SELECT *, CASE WHEN lag(ano_mes_dia) OVER w IS NULL OR {_ATTR_CHANGE_
                   row_number() OVER (PARTITION BY nom_rpst_api_gtwy ORDER BY ano_mes_dia DESC) AS rn
            FROM repositories WINDOW w AS (PARTITION BY nom_rpst_api_gtwy ORDER BY ano_mes_dia))
 SELECT nom_rpst_api_gtwy,
-       {", ".join(f"arg_max({c}, ano_mes_dia) AS {c}" for c in REPOSITORY_ATTRIBUTES)},
+       {", ".join(f"arg_max_null({c}, ano_mes_dia) AS {c}" for c in REPOSITORY_ATTRIBUTES)},
        MIN(ano_mes_dia) AS first_seen, MAX(ano_mes_dia) AS last_seen, CAST(SUM(nw) AS INTEGER) AS versions
 FROM f GROUP BY 1
 """
@@ -335,7 +335,7 @@ SYSTEM_REUSE_SPAN_SQL = REQUESTS_CTE + f"""
         WHERE {client_sql()} IS NOT NULL),
 p AS (SELECT sigla, COUNT(DISTINCT client) AS clients, COUNT(*) AS requests,
              COUNT(DISTINCT {{'m': method, 'p': resource_path}}) AS routes FROM k GROUP BY 1),
-o AS (SELECT d.sigla, arg_max(o.nom_cmne, o.ano_mes_dia) AS nom_cmne, MIN(o.sig) AS sig
+o AS (SELECT d.sigla, arg_max_null(o.nom_cmne, o.ano_mes_dia) AS nom_cmne, MIN(o.sig) AS sig
       FROM (SELECT DISTINCT sigla, ano_mes_dia FROM k) d JOIN owners o ON o.sig = d.sigla AND o.ano_mes_dia = d.ano_mes_dia GROUP BY 1)
 SELECT p.sigla, o.sig, o.nom_cmne, clients, clients - 1 AS reuso, requests, routes
 FROM p LEFT JOIN o ON p.sigla IS NOT DISTINCT FROM o.sigla
