@@ -2,8 +2,7 @@
 
 `request_view` is the single entry point the analytics share: one row per
 log event with the envelope's metadata, the landing day of its file and the
-message parsed once with `from_json`.  Catalyst prunes the parsed struct to
-the leaves a query reads, and the folder day is computed per envelope,
+message parsed once with `from_json`.  The folder day is computed per envelope,
 before the explode, so it costs one regex per envelope rather than per
 request.
 """
@@ -88,8 +87,16 @@ def explode_events(envelopes: DataFrame, keep: list[str] | None = None) -> DataF
 
 def parse_messages(events: DataFrame, column: str = "message", into: str = MSG) -> DataFrame:
     """Parse the message text once; unknown keys are ignored, bad JSON and
-    missing keys give NULL leaves and keep the row."""
-    return events.withColumn(into, F.from_json(F.col(column), MESSAGE_SCHEMA, {"mode": "PERMISSIVE"}))
+    missing keys give NULL leaves and keep the row.
+
+    The parsed struct comes out of a one-element generator.  Catalyst pushes
+    filters through projections by copying the projected expression, so a
+    filter on a leaf (say, the client id) would parse every message a second
+    time; it cannot push a filter below a generator, so here each message is
+    parsed exactly once.
+    """
+    parsed = F.from_json(F.col(column), MESSAGE_SCHEMA, {"mode": "PERMISSIVE"})
+    return events.select("*", F.explode(F.array(parsed)).alias(into))
 
 
 def is_json_object(column: str = "message") -> Column:
@@ -97,9 +104,25 @@ def is_json_object(column: str = "message") -> Column:
     return F.json_object_keys(F.col(column)).isNotNull()
 
 
+def spread_small_input(envelopes: DataFrame) -> DataFrame:
+    """Spread a batch input that has fewer partitions than cores.
+
+    Parsing JSON is the costly step and runs where the rows are.  A large
+    input arrives in many splits and is left alone; a small table stored as
+    one row group would otherwise be parsed by a single task, so it is dealt
+    round-robin over the cores first (a shuffle of a small input only).
+    """
+    if envelopes.isStreaming:
+        return envelopes
+    cores = envelopes.sparkSession.sparkContext.defaultParallelism
+    if envelopes.rdd.getNumPartitions() < cores:
+        return envelopes.repartition(cores)
+    return envelopes
+
+
 def request_view(envelopes: DataFrame) -> DataFrame:
     """One row per request with envelope metadata, folder day and parsed message."""
-    env = with_folder_day(envelopes)
+    env = spread_small_input(with_folder_day(envelopes))
     return parse_messages(explode_events(env))
 
 
