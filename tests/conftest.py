@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 import os
 import tempfile
 
@@ -51,42 +50,3 @@ def odd() -> str:
     return os.path.join(data_root(), "odd")
 
 
-TABLES = ["log_envelopes", "landing_files", "repositories", "gateways", "owners"]
-
-
-def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
-    import duckdb
-
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
-    rel = con.sql(sql)
-    cols = list(rel.columns)
-    return cols, rel.fetchall()
-
-
-def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 9)
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
-        return v.replace(tzinfo=None)
-    return v
-
-
-def normalise(rows) -> list:
-    return sorted((tuple(_norm(v) for v in r) for r in rows), key=repr)
-
-
-def assert_same_rows(df, tables_dir: str, sql: str):
-    cols, expected = duckdb_rows(tables_dir, sql)
-    assert df.columns == cols, (df.columns, cols)
-    got = normalise([tuple(r) for r in df.collect()])
-    want = normalise(expected)
-    assert len(got) == len(want), (len(got), len(want))
-    for g, w in zip(got, want):
-        assert g == w, (g, w)

@@ -12,7 +12,7 @@ import math
 
 import pytest
 
-from conftest import duckdb_rows, normalise
+from oracle import duckdb_rows, normalise
 from tollgate.plans import clients, dimensions, inventory, landing, quality, reuse_fact, reuse_reports, traffic
 
 CASES = [
