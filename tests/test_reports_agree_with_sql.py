@@ -19,6 +19,8 @@ CASES = [
     (reuse_reports, "route_reuse_report", "ROUTE_REUSE_SQL"),
     (reuse_reports, "least_reused_routes", "LEAST_REUSED_ROUTES_SQL"),
     (reuse_reports, "route_reuse_daily", "ROUTE_REUSE_DAILY_SQL"),
+    (reuse_reports, "route_reuse_by_gateway", None),
+    (landing, "redelivery_by_day", None),
     (reuse_fact, "build_reuse_fact_git", "BUILD_REUSE_FACT_GIT_SQL"),
     (reuse_fact, "build_reuse_fact_api", "BUILD_REUSE_FACT_API_SQL"),
     (reuse_fact, "backfill_reuse_fact_git", "BACKFILL_REUSE_FACT_GIT_SQL"),

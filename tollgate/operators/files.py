@@ -1,0 +1,28 @@
+"""Small bookkeeping aggregates over envelopes and files (no collect to the driver)."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tollgate.functions import scalars as S
+
+
+def distinct_source_files(df: DataFrame, column: str = "source_file") -> DataFrame:
+    """The files that contributed rows: full path (names repeat across folders) and base name."""
+    return df.select(column).distinct().withColumn("file_name", S.file_basename(column))
+
+
+def distinct_days(df: DataFrame, column: str = "ano_mes_dia") -> DataFrame:
+    """The day keys present."""
+    return df.select(column).distinct()
+
+
+def count_envelopes(df: DataFrame) -> DataFrame:
+    """Envelope rows, before any explode."""
+    return df.agg(F.count(F.lit(1)).alias("envelopes"))
+
+
+def preview(df: DataFrame, n: int = 10, order: list | None = None) -> DataFrame:
+    """Any n rows; with an order, the first n in that order (a checkable sample)."""
+    return (df.orderBy(*order) if order else df).limit(n)

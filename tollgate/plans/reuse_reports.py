@@ -81,3 +81,18 @@ def daily_clients_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("requests"),
         F.approx_count_distinct(client, 0.01).alias("clients_est"),
     )
+
+
+def route_reuse_by_gateway(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Route reuse with the gateway kept apart: the same route on two gateways is two rows."""
+    env = read_table(spark, tables_dir, "log_envelopes")
+    return R.route_reuse(client_requests(env, ["apigw_id"]), ["apigw_id", "method", "resource_path"])
+
+
+ROUTE_REUSE_BY_GATEWAY_SQL = REQUESTS_CTE + f"""
+SELECT {leaf_sql('apigw.apigw_id')} AS apigw_id, {leaf_sql('apigw.http_method')} AS method,
+       {leaf_sql('apigw.resource_path')} AS resource_path,
+       COUNT(DISTINCT {client_sql()}) - 1 AS reuso, COUNT(*) AS total_requisicoes
+FROM req WHERE {client_sql()} IS NOT NULL
+GROUP BY 1, 2, 3
+"""
