@@ -33,14 +33,33 @@ def _batch_writer(out_path: str):
     return write
 
 
-def _run(frame: DataFrame, out_path: str, checkpoint: str, mode: str) -> None:
-    query = (
+def start_with_state_partitions(writer, spark: SparkSession, state_partitions: int | None = None):
+    """Start a streaming query whose state is split into state_partitions
+    (default: the cluster's cores).
+
+    A stateful query fixes its number of state partitions when its
+    checkpoint is created, from spark.sql.shuffle.partitions; sizing it to
+    the cores avoids hundreds of near-empty state stores per micro-batch on a
+    small cluster and scales with a large one.  Restarts keep the
+    checkpoint's own value.
+    """
+    key = "spark.sql.shuffle.partitions"
+    old = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions or spark.sparkContext.defaultParallelism))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, old)
+
+
+def _run(frame: DataFrame, out_path: str, checkpoint: str, mode: str, state_partitions: int | None = None) -> None:
+    writer = (
         frame.writeStream.outputMode(mode)
         .foreachBatch(_batch_writer(out_path))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
-        .start()
     )
+    query = start_with_state_partitions(writer, frame.sparkSession, state_partitions)
     query.awaitTermination()
     if query.exception():
         raise RuntimeError(str(query.exception()))
@@ -65,8 +84,11 @@ def windowed_counts(requests: DataFrame, length: str, slide: str | None = None)
     ).select("apigw_id", F.col("w.start").alias("window_start"), "requests", "errors_5xx")
 
 
-def run_windowed_counts(requests: DataFrame, out_path: str, checkpoint: str, length: str, slide: str | None = None) -> None:
-    _run(windowed_counts(requests, length, slide), out_path, checkpoint, "update")
+def run_windowed_counts(
+    requests: DataFrame, out_path: str, checkpoint: str, length: str, slide: str | None = None, state_partitions: int | None = None
+) -> None:
+    """Run the windowed counts until every landed file is processed (availableNow)."""
+    _run(windowed_counts(requests, length, slide), out_path, checkpoint, "update", state_partitions)
 
 
 def latest_windows(spark: SparkSession, out_path: str) -> DataFrame:
