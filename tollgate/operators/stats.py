@@ -37,6 +37,14 @@ def nearest_rank_percentiles(
     """Per key: n (non-NULL values) and, for each P, the smallest value with at
     least P% of the n values at or below it.  Groups without values are absent."""
     hist = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
+    return percentiles_from_histogram(hist, keys, value, percents, prefix)
+
+
+def percentiles_from_histogram(
+    hist: DataFrame, keys: Sequence[str], value: str, percents: Sequence[int], prefix: str = "p", count: str = "_c"
+) -> DataFrame:
+    """nearest_rank_percentiles from a (keys, value, count) histogram of non-NULL values."""
+    hist = hist.withColumnRenamed(count, "_c") if count != "_c" else hist
     running = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = Window.partitionBy(*keys)
     hist = hist.withColumn("_cum", F.sum("_c").over(running)).withColumn("_n", F.sum("_c").over(whole))

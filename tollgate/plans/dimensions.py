@@ -310,15 +310,24 @@ FROM j GROUP BY ROLLUP (nom_dret_cmne, nom_cmne, sig)
 
 
 def system_reuse_span(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Reuse per owning system code over the whole span, across all its repositories' routes."""
+    """Reuse per owning system code over the whole span, across all its repositories' routes.
+
+    A single grouping-sets aggregation over the attached requests gives the
+    per-system clients, routes and active days in one pass; the owners of
+    those days are joined afterwards, at (system, day) grain.
+    """
     req = _traffic_by_repository(spark, tables_dir, ["client_id", "method", "resource_path"])
-    req = req.where(F.length("client_id") >= S.MIN_CLIENT_ID_LENGTH)
-    per = req.groupBy("sigla").agg(
-        F.count_distinct("client_id").alias("clients"),
-        F.count(F.lit(1)).alias("requests"),
-        F.count_distinct(F.struct("method", "resource_path")).alias("routes"),
+    req = req.where(F.length("client_id") >= S.MIN_CLIENT_ID_LENGTH).withColumn("_route", F.struct("method", "resource_path"))
+    sets = req.groupingSets(
+        [["sigla", "client_id"], ["sigla", "_route"], ["sigla", DAY_COLUMN]], "sigla", "client_id", "_route", DAY_COLUMN
+    ).agg(F.grouping_id().alias("_set"), F.count(F.lit(1)).alias("_n"))
+    # grouping_id bits: client_id 4, _route 2, day 1 (set when the column is aggregated away)
+    per = sets.groupBy("sigla").agg(
+        F.sum(F.when(F.col("_set") == 3, 1).otherwise(0)).cast("long").alias("clients"),
+        F.sum(F.when(F.col("_set") == 3, F.col("_n")).otherwise(0)).cast("long").alias("requests"),
+        F.sum(F.when(F.col("_set") == 5, 1).otherwise(0)).cast("long").alias("routes"),
     )
-    days = req.select("sigla", DAY_COLUMN).distinct()
+    days = sets.where(F.col("_set") == 6).select("sigla", DAY_COLUMN)
     owners = read_table(spark, tables_dir, "owners").select(F.col(DAY_COLUMN).alias("_oday"), "sig", "nom_cmne")
     owned = days.join(owners, (days["sigla"] == owners["sig"]) & (days[DAY_COLUMN] == owners["_oday"]))
     owner = owned.groupBy("sigla").agg(F.first("sig").alias("sig"), F.max_by("nom_cmne", DAY_COLUMN).alias("nom_cmne"))

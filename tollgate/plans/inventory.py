@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tollgate.functions import scalars as S
 from tollgate.operators.events import request_view, with_leaves
-from tollgate.operators.stats import assign_sessions, null_safe_join
+from tollgate.operators.stats import assign_sessions, count_if, null_safe_join
 from tollgate.plans.reference_sql import REQUESTS_CTE, client_sql, int_sql, leaf_sql, time_sql
 from tollgate.session import read_table
 
@@ -52,17 +52,22 @@ FROM req GROUP BY 1, 2, 3
 def routes_without_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Routes called in 'prod' but never in 'hom' or 'dev' on the same gateway.
 
-    The staging side is reduced to distinct routes before the anti join, so
-    the join moves one row per route, not per request.  NULL parts of a
-    route never match.
+    One aggregation per route does it all: prod traffic, prod clients and
+    whether any staging call exists.  A route with a NULL part never matches
+    a staging call (as in an equality join), so its staging flag only counts
+    calls whose route parts are all present.
     """
     req = _requests(spark, tables_dir, ["apigw_id", "method", "resource_path", "stage", "client_id"])
     keys = ["apigw_id", "method", "resource_path"]
-    prod = req.where(F.col("stage") == "prod").groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("prod_requests"), F.count_distinct(_client()).alias("prod_clients")
+    prod = F.col("stage") == "prod"
+    complete = F.col("apigw_id").isNotNull() & F.col("method").isNotNull() & F.col("resource_path").isNotNull()
+    staging = F.col("stage").isin("hom", "dev") & complete
+    out = req.groupBy(*keys).agg(
+        count_if(prod).alias("prod_requests"),
+        F.count_distinct(F.when(prod, _client())).alias("prod_clients"),
+        F.max(F.coalesce(staging, F.lit(False))).alias("_staged"),
     )
-    staging = req.where(F.col("stage").isin("hom", "dev")).select(*keys).distinct()
-    return prod.join(staging, keys, "left_anti")
+    return out.where((F.col("prod_requests") > 0) & ~F.col("_staged")).drop("_staged")
 
 
 ROUTES_WITHOUT_STAGING_SQL = REQUESTS_CTE + f"""

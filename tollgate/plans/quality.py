@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tollgate.functions import scalars as S
@@ -57,23 +57,34 @@ PLACEHOLDER_PROFILE_SQL = REQUESTS_CTE + " UNION ALL ".join(
 
 
 def schema_drift_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Top-level message keys: how many JSON-object messages have, null or lack each one."""
+    """Top-level message keys: how many JSON-object messages have, null or lack each one.
+
+    Each JSON-object message yields one row per top-level key plus one row
+    with no key; JSON keys are never NULL, so that group counts the messages
+    and the whole report is one pass.
+    """
     req = request_view(read_table(spark, tables_dir, "log_envelopes"))
     top = req.select(F.from_json("message", "map<string,string>").alias("m")).where(F.col("m").isNotNull())
-    total = top.agg(F.count(F.lit(1))).scalar()
-    seen = top.select(F.explode("m").alias("key_name", "value")).groupBy("key_name").agg(
-        F.count(F.lit(1)).alias("present"), count_if(F.col("value").isNull()).alias("null_value")
+    entries = F.concat(
+        F.transform(F.map_entries("m"), lambda e: F.struct(e["key"].alias("key_name"), e["value"].isNull().alias("is_null"))),
+        F.array(F.struct(F.lit(None).cast("string").alias("key_name"), F.lit(False).alias("is_null"))),
+    )
+    counts = top.select(F.inline(entries)).groupBy("key_name").agg(
+        F.count(F.lit(1)).alias("present"), count_if(F.col("is_null")).alias("null_value")
     )
     expected = spark.createDataFrame([(k,) for k in EXPECTED_MESSAGE_KEYS], "key_name string").withColumn(
         "expected", F.lit(True)
     )
-    out = seen.join(expected, "key_name", "full")
+    # one row per distinct key (plus the message count): a small table
+    total = F.max(F.when(F.col("key_name").isNull() & F.col("expected").isNull(), F.col("present"))).over(Window.partitionBy())
+    out = counts.join(expected, "key_name", "full").withColumn("_total", F.coalesce(total, F.lit(0)))
+    out = out.where(F.col("key_name").isNotNull())
     return out.select(
         "key_name",
         F.coalesce("expected", F.lit(False)).alias("expected"),
         F.coalesce("present", F.lit(0)).cast("long").alias("present"),
         F.coalesce("null_value", F.lit(0)).cast("long").alias("null_value"),
-        (total - F.coalesce("present", F.lit(0))).cast("long").alias("missing"),
+        (F.col("_total") - F.coalesce("present", F.lit(0))).cast("long").alias("missing"),
     )
 
 

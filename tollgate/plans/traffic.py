@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tollgate.functions import scalars as S
 from tollgate.operators.events import is_json_object, request_view, with_leaves
 from tollgate.operators.reuse import rank_rows
-from tollgate.operators.stats import count_if, nearest_rank_percentiles, null_safe_join
+from tollgate.operators.stats import count_if, null_safe_join, percentiles_from_histogram
 from tollgate.plans.reference_sql import REQUESTS_CTE, client_sql, int_sql, leaf_sql, time_sql
 from tollgate.session import read_table
 
@@ -213,7 +213,13 @@ FROM r GROUP BY 1, 2
 
 
 def gateway_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per landing day and gateway: requests, clients, errors, exact p95 latency, unparsable messages."""
+    """Per landing day and gateway: requests, clients, errors, exact p95 latency, unparsable messages.
+
+    One pass over the parsed requests: a single grouping-sets aggregation
+    yields both (day, gateway, client) rows, which give the additive counts
+    and the distinct clients, and (day, gateway, latency) rows, the
+    histogram the exact p95 is read from.  Messages are parsed once.
+    """
     req = _requests(spark, tables_dir, ["apigw_id", "client_id", "status", "latency"])
     req = req.select(
         "ano_mes_dia",
@@ -224,13 +230,21 @@ def gateway_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         is_json_object("message").alias("is_object"),
     )
     keys = ["ano_mes_dia", "apigw_id"]
-    base = req.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("requests"),
-        F.count_distinct("client").alias("clients"),
-        count_if(F.col("code").between(400, 599)).alias("errors"),
-        count_if(~F.col("is_object")).alias("unparsable"),
+    sets = req.groupingSets([keys + ["client"], keys + ["ms"]], *keys, "client", "ms").agg(
+        F.grouping_id().alias("_set"),
+        F.count(F.lit(1)).alias("_n"),
+        count_if(F.col("code").between(400, 599)).alias("_errors"),
+        count_if(~F.col("is_object")).alias("_unparsable"),
+    )
+    by_client = sets.where(F.col("_set") == 1)
+    base = by_client.groupBy(*keys).agg(
+        F.sum("_n").cast("long").alias("requests"),
+        F.count("client").alias("clients"),
+        F.sum("_errors").cast("long").alias("errors"),
+        F.sum("_unparsable").cast("long").alias("unparsable"),
     )
-    p95 = nearest_rank_percentiles(req, keys, "ms", [95], prefix="p").select(*keys, F.col("p95").cast("int").alias("p95_ms"))
+    hist = sets.where((F.col("_set") == 2) & F.col("ms").isNotNull()).select(*keys, "ms", F.col("_n").alias("_c"))
+    p95 = percentiles_from_histogram(hist, keys, "ms", [95]).select(*keys, F.col("p95").cast("int").alias("p95_ms"))
     out = null_safe_join(base, p95, keys, "left")
     return out.select(*keys, "requests", "clients", "errors", "p95_ms", "unparsable")
 
@@ -251,12 +265,22 @@ FROM base b LEFT JOIN p ON b.ano_mes_dia IS NOT DISTINCT FROM p.ano_mes_dia AND
 
 
 def latency_percentiles_by_route(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Exact nearest-rank p50/p95/p99 and mean gateway latency per (method, route)."""
+    """Exact nearest-rank p50/p95/p99 and mean gateway latency per (method, route).
+
+    A single histogram per (route, latency), NULL latencies included as
+    their own bucket, carries everything: n and the mean are sums over it,
+    the percentiles a running count, and routes whose requests have no
+    usable latency still get their row.
+    """
     req = _requests(spark, tables_dir, ["method", "resource_path", "latency"])
     req = req.select("method", "resource_path", S.lenient_int("latency").alias("ms"))
     keys = ["method", "resource_path"]
-    base = req.groupBy(*keys).agg(F.count("ms").alias("n"), F.avg("ms").alias("mean_ms"))
-    pct = nearest_rank_percentiles(req, keys, "ms", [50, 95, 99]).drop("n")
+    hist = req.groupBy(*keys, "ms").agg(F.count(F.lit(1)).alias("_c"))
+    base = hist.groupBy(*keys).agg(
+        F.sum(F.when(F.col("ms").isNotNull(), F.col("_c")).otherwise(0)).cast("long").alias("n"),
+        (F.sum(F.col("ms").cast("long") * F.col("_c")) / F.sum(F.when(F.col("ms").isNotNull(), F.col("_c")))).alias("mean_ms"),
+    )
+    pct = percentiles_from_histogram(hist.where(F.col("ms").isNotNull()), keys, "ms", [50, 95, 99]).drop("n")
     out = null_safe_join(base, pct, keys, "left")
     return out.select(
         *keys, "n", *[F.col(f"p{p}").cast("int").alias(f"p{p}") for p in (50, 95, 99)], "mean_ms"
@@ -395,8 +419,10 @@ def traffic_anomaly_hourly(spark: SparkSession, tables_dir: str, days: int = 7,
     req = _requests(spark, tables_dir, ["apigw_id", "request_time"])
     hour = F.date_trunc("hour", S.parse_request_time("request_time"))
     hours = req.select("apigw_id", hour.alias("hour")).where(F.col("hour").isNotNull())
-    first_hour = hours.agg(F.min("hour")).scalar()
-    counts = hours.where(F.col("apigw_id").isNotNull()).groupBy("apigw_id", "hour").agg(F.count(F.lit(1)).alias("requests"))
+    all_counts = hours.groupBy("apigw_id", "hour").agg(F.count(F.lit(1)).alias("requests"))
+    # the span's first hour comes from the same aggregate, so its exchange is reused
+    first_hour = all_counts.agg(F.min("hour")).scalar()
+    counts = all_counts.where(F.col("apigw_id").isNotNull())
     shifted = counts.select(
         "apigw_id",
         F.explode(F.sequence(F.lit(1), F.lit(days))).alias("_k"),
