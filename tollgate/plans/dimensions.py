@@ -191,22 +191,18 @@ def gateway_catalog_asof(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.struct(F.col(DAY_COLUMN).alias("snapshot_day"), "nom_rpst_api_gtwy", "sigla").alias("_snap"),
         F.lit(0).alias("_order"),
     )
-    known = traffic.where(F.col("apigw_id").isNotNull()).select(
+    # NULL ids share a window partition with no snapshot rows, so they find none
+    known = traffic.select(
         "apigw_id", DAY_COLUMN, "requests", F.lit(None).cast(snaps.schema["_snap"].dataType).alias("_snap"), F.lit(1).alias("_order")
     )
     w = Window.partitionBy("apigw_id").orderBy(DAY_COLUMN, "_order").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     asof = snaps.unionByName(known).withColumn("_valid", F.last("_snap", ignorenulls=True).over(w))
-    asof = asof.where(F.col("_order") == 1).select(
+    out = asof.where(F.col("_order") == 1).select(
         DAY_COLUMN, "apigw_id", "requests",
         F.col("_valid.snapshot_day").alias("snapshot_day"),
         F.col("_valid.nom_rpst_api_gtwy").alias("nom_rpst_api_gtwy"),
         F.col("_valid.sigla").alias("sigla"),
     )
-    unknown = traffic.where(F.col("apigw_id").isNull()).select(
-        DAY_COLUMN, "apigw_id", "requests", F.lit(None).cast("int").alias("snapshot_day"),
-        F.lit(None).cast("string").alias("nom_rpst_api_gtwy"), F.lit(None).cast("string").alias("sigla"),
-    )
-    out = asof.unionByName(unknown)
     return out.select(
         DAY_COLUMN, "apigw_id", "requests", "snapshot_day",
         F.coalesce(F.col("snapshot_day") == F.col(DAY_COLUMN), F.lit(False)).alias("exact_day"),
