@@ -79,7 +79,7 @@ def test_backfill_equals_days_run_alone(spark):
 def test_repeated_dimension_key_fails_before_writing(spark):
     repos, owners = _dims(spark, [20240301], repeat_key=True)
     path = os.path.join(tempfile.mkdtemp(prefix="fact-"), "t")
-    with pytest.raises(ValueError, match="repeated keys"):
+    with pytest.raises(ValueError, match="missing or repeated keys"):
         RF.build_reuse_fact(spark, _logs(spark), repos, owners, 20240301, "git", _name("fact"), path)
     assert not os.path.exists(path)
 
@@ -170,3 +170,35 @@ def test_export_round_trip_and_layout(spark):
     layout = X.export_layout_check(spark, out).collect()
     assert all(1 <= r.envelopes <= 30 and r.min_events >= 1 and r.max_events <= 7 and r.days == 1 for r in layout)
     assert sum(r.envelopes for r in layout) >= 290 // 7
+
+
+def test_snapshot_with_empty_key_fails_before_writing(spark):
+    repos, owners = _dims(spark, [20240301])
+    empty = spark.createDataFrame([("", "squad", "c", "g", "d", 20240301)], owners.schema)
+    path = os.path.join(tempfile.mkdtemp(prefix="fact-"), "t")
+    with pytest.raises(ValueError, match="not ok"):
+        RF.build_reuse_fact(spark, _logs(spark), repos, owners.unionByName(empty), 20240301, "git", _name("fact"), path)
+    assert not os.path.exists(path)
+
+
+def test_upsert_reapplying_a_day_changes_nothing(spark):
+    from tollgate.plans.dimensions import merge_snapshot
+
+    repos, _ = _dims(spark, [20240301, 20240302])
+    changed = repos.where("ano_mes_dia = 20240302").withColumn("nom_ambi_hosg", F.lit("cloud-k8s"))
+    newcomer = spark.createDataFrame(
+        [("repo-b", "sb2") + tuple("x" for _ in REPOSITORY_ATTRIBUTES[1:]) + (20240302,)], repos.schema
+    )
+    day1 = repos.where("ano_mes_dia = 20240301")
+    day2 = changed.unionByName(newcomer)
+    schema = "nom_rpst_api_gtwy string, " + ", ".join(f"{c} string" for c in REPOSITORY_ATTRIBUTES) + ", first_seen int, last_seen int, versions int"
+    empty = spark.createDataFrame([], schema)
+    once = merge_snapshot(merge_snapshot(empty, day1), day2)
+    twice = merge_snapshot(once, day2)
+    rows = sorted(map(tuple, twice.collect()))
+    assert rows == sorted(map(tuple, once.collect()))
+    by_key = {r[0]: r for r in twice.collect()}
+    assert by_key["repo-a"].versions == 2 and by_key["repo-a"].nom_ambi_hosg == "cloud-k8s"
+    assert by_key["repo-b"].versions == 1 and by_key["repo-b"].first_seen == 20240302
+    # a day absent from a later snapshot keeps its row
+    assert merge_snapshot(twice, day1.where("false")).count() == 2

@@ -22,6 +22,11 @@ def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFr
     return F.broadcast(df) if n <= max_rows else df
 
 
+def broadcast_if_rows(df: DataFrame, rows: int, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Broadcast hint for a side whose row count is already known to be small."""
+    return F.broadcast(df) if rows <= max_rows else df
+
+
 def join_dimension(facts: DataFrame, dim: DataFrame, on: Column | list, how: str = "inner", max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     return facts.join(sized_broadcast(dim, max_rows), on, how)
 

@@ -17,7 +17,7 @@ from tollgate.operators.stats import count_if, null_safe_join
 from tollgate.plans.reference_sql import REQUESTS_CTE, client_sql, leaf_sql
 from tollgate.schemas import DAY_COLUMN, REPOSITORY_ATTRIBUTES
 from tollgate.session import read_table, scratch_dir
-from tollgate.sources.dimensions import KEYS, assert_unique_keys
+from tollgate.sources.dimensions import KEYS, assert_snapshot_ok
 
 
 def _client():
@@ -142,7 +142,7 @@ def upsert_repository_days(spark: SparkSession, snapshots: DataFrame, days: list
     )
     current = spark.createDataFrame([], schema)
     path = None
-    assert_unique_keys(snapshots.where(F.col(DAY_COLUMN).isin(list(days))), "nom_rpst_api_gtwy", "repositories")
+    assert_snapshot_ok(snapshots.where(F.col(DAY_COLUMN).isin(list(days))), "nom_rpst_api_gtwy", "repositories")
     for i, day in enumerate(sorted(days)):
         snap = snapshots.where(F.col(DAY_COLUMN) == day)
         merged = merge_snapshot(current, snap)

@@ -21,12 +21,12 @@ from pyspark.sql import functions as F
 from tollgate.functions import scalars as S
 from tollgate.operators import reuse as R
 from tollgate.operators.events import request_view, with_folder_day, with_leaves
-from tollgate.operators.joins import check_mode, sized_broadcast
+from tollgate.operators.joins import broadcast_if_rows, check_mode
 from tollgate.plans.reference_sql import REQUESTS_CTE, client_sql, folder_day_sql, leaf_sql
 from tollgate.schemas import DAY_COLUMN, FACT_COLUMNS
 from tollgate.session import read_table, scratch_dir
 from tollgate.sinks import write_parquet_table
-from tollgate.sources.dimensions import assert_unique_keys
+from tollgate.sources.dimensions import check_snapshot
 
 FACT_KEY = "ano_mes_dia_tran"
 _MODE_KEY = {"git": ("repository_name", "nom_rpst_api_gtwy"), "api": ("apigw_id", "codApiGtwy")}
@@ -50,18 +50,19 @@ def reuse_fact(
 
     cat = catalogue.where(F.col(DAY_COLUMN).between(first_day, last_day))
     own = owners.where(F.col(DAY_COLUMN).between(first_day, last_day))
-    assert_unique_keys(cat, dim_key, f"{mode} catalogue")
-    assert_unique_keys(own, "sig", "owners")
+    # one small job per snapshot: keys validated and rows counted for the broadcast decision
+    cat_rows = check_snapshot(cat, dim_key, f"{mode} catalogue")
+    own_rows = check_snapshot(own, "sig", "owners")
 
     cat = cat.withColumnRenamed(DAY_COLUMN, "_cat_day")
     joined = reuse.join(
-        sized_broadcast(cat),
+        broadcast_if_rows(cat, cat_rows),
         (reuse[log_key] == cat[dim_key]) & (reuse[DAY_COLUMN] == cat["_cat_day"]),
         "inner",
     )
     own = own.withColumnRenamed(DAY_COLUMN, "_own_day")
     joined = joined.join(
-        sized_broadcast(own), (joined["sigla"] == own["sig"]) & (joined[DAY_COLUMN] == own["_own_day"]), "inner"
+        broadcast_if_rows(own, own_rows), (joined["sigla"] == own["sig"]) & (joined[DAY_COLUMN] == own["_own_day"]), "inner"
     ).withColumn(FACT_KEY, F.col(DAY_COLUMN))
     return joined.select(*[F.col(src).alias(dst) for dst, src in FACT_COLUMNS])
 

@@ -53,3 +53,29 @@ def assert_unique_keys(snapshot: DataFrame, key: str, label: str, day: str = DAY
     if bad:
         sample = ", ".join(f"{r[day]}/{r[key]!r} x{r['copies']}" for r in bad)
         raise ValueError(f"{label}: repeated keys in snapshot ({sample})")
+
+
+def check_snapshot(snapshot: DataFrame, key: str, label: str, day: str = DAY_COLUMN) -> int:
+    """Validate a snapshot and return its row count, in one small job.
+
+    Raises before any write when a snapshot day has a NULL or empty key or
+    repeats a key.  The row count lets the caller decide on a broadcast.
+    """
+    per_key = snapshot.groupBy(day, key).agg(F.count(F.lit(1)).alias("copies"))
+    bad = F.col(key).isNull() | (F.col(key) == "") | (F.col("copies") > 1)
+    row = per_key.agg(
+        F.sum("copies").alias("rows"),
+        F.sum(F.when(bad, 1).otherwise(0)).alias("bad"),
+        F.min(F.when(bad, F.struct(F.col(day), F.col(key), F.col("copies")))).alias("example"),
+    ).collect()[0]
+    if row["bad"]:
+        ex = row["example"]
+        raise ValueError(
+            f"{label}: snapshot not ok, missing or repeated keys ({row['bad']} keys, e.g. {ex[0]}/{ex[1]!r} x{ex[2]})"
+        )
+    return int(row["rows"] or 0)
+
+
+def assert_snapshot_ok(snapshot: DataFrame, key: str, label: str, day: str = DAY_COLUMN) -> None:
+    """Raise before any write when a snapshot day has NULL or empty keys or repeats a key."""
+    check_snapshot(snapshot, key, label, day)
