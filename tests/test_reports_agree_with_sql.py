@@ -116,3 +116,15 @@ def test_daily_totals_add_up_to_route_totals(spark, odd):
     joined = summed.join(total, summed["method"].eqNullSafe(total["method"]) & summed["resource_path"].eqNullSafe(total["resource_path"]))
     assert joined.where(F.col("t") != F.col("total_requisicoes")).count() == 0
     assert joined.count() == total.count()
+
+
+def test_trace_lookup_by_correlation_id(spark, odd):
+    from tollgate.plans.reference_sql import REQUESTS_CTE, leaf_sql
+
+    _, rows = duckdb_rows(odd, REQUESTS_CTE + f"SELECT {leaf_sql('tracing.correlation_id')} FROM req WHERE j IS NOT NULL ORDER BY 1 LIMIT 1")
+    cid = rows[0][0]
+    _, want = duckdb_rows(odd, REQUESTS_CTE + f"""SELECT COUNT(*) FROM req WHERE {leaf_sql('tracing.correlation_id')} = '{cid}'
+        OR {leaf_sql('transaction.request.request_id')} = '{cid}' OR {leaf_sql('tracing.x-ray-trace')} = '{cid}'""")
+    got = landing.request_trace_lookup(spark, odd, cid).collect()
+    assert len(got) == want[0][0] > 0
+    assert all(cid in (r.correlation_id, r.request_id, r.trace_id) for r in got)
