@@ -202,3 +202,29 @@ def test_upsert_reapplying_a_day_changes_nothing(spark):
     assert by_key["repo-b"].versions == 1 and by_key["repo-b"].first_seen == 20240302
     # a day absent from a later snapshot keeps its row
     assert merge_snapshot(twice, day1.where("false")).count() == 2
+
+
+def test_fact_from_flat_table_equals_fact_from_envelopes(spark):
+    repos, owners = _dims(spark, [20240301, 20240302])
+    base = tempfile.mkdtemp(prefix="landing-")
+    root = f"{base}/landing"
+    logs_day1 = [_req("app-client-1"), _req("app-client-2"), _req("app-client-2"), _req("-")]
+    write_raw(f"{root}/2024/03/01/10/a.gz", [envelope(logs_day1)], compress=True)
+    write_raw(f"{root}/year=2024/month=03/day=02/hour=00/b", [envelope([_req("app-client-3"), _req("app-client-3", repo="repo-unknown")])])
+    flat_path = tempfile.mkdtemp(prefix="flat-")
+    table = _name("flat")
+    I.ingest_flat(spark, root, table, flat_path, [20240301, 20240302], base)
+    flat = spark.table(table)
+    from_flat = RF.reuse_fact_from_flat(flat, repos, owners, 20240301, 20240302, "git")
+    from_env = RF.reuse_fact(_raw_envelopes(spark, root, base), repos, owners, 20240301, 20240302, "git")
+    assert sorted(map(tuple, from_flat.collect())) == sorted(map(tuple, from_env.collect()))
+    one_day = RF.fact_requests_from_flat(flat, 20240302, 20240302, "git")
+    plan = one_day._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(ano_mes_dia" in plan
+    assert "ReadSchema: struct<nom_rpst_api_gtwy:string,nom_rcur_api:string,nom_meto_api:string,cod_idef_clie_gerd:string>" in plan
+
+
+def _raw_envelopes(spark, root, base):
+    from tollgate.sources.raw import scan_raw_logs
+
+    return scan_raw_logs(spark, root, None, base)

@@ -37,16 +37,39 @@ def default_fact_day(run_date: _dt.date | None = None) -> int:
     return S.relative_day_key(run_date or _dt.date.today(), -1)
 
 
-def reuse_fact(
-    envelopes: DataFrame, catalogue: DataFrame, owners: DataFrame, first_day: int, last_day: int, mode: str = "git"
-) -> DataFrame:
-    """Fact rows for folder days first_day..last_day, each day joined to its own snapshots."""
-    check_mode(mode)
-    log_key, dim_key = _MODE_KEY[mode]
+def fact_requests_from_envelopes(envelopes: DataFrame, first_day: int, last_day: int, mode: str = "git") -> DataFrame:
+    """(ano_mes_dia, key, method, resource_path, client_id) of the envelopes of folder days first..last."""
+    log_key, _ = _MODE_KEY[check_mode(mode)]
     env = with_folder_day(envelopes).where(F.col(DAY_COLUMN).between(first_day, last_day))
     req = with_leaves(request_view(env.drop(DAY_COLUMN)), [log_key, "method", "resource_path", "client_id"])
-    req = R.filter_clients(req.select(DAY_COLUMN, log_key, "method", "resource_path", "client_id"))
-    reuse = R.route_reuse(req, [DAY_COLUMN, log_key, "method", "resource_path"])
+    return req.select(DAY_COLUMN, F.col(log_key).alias("_key"), "method", "resource_path", "client_id")
+
+
+# flat table columns feeding the fact: day, repository or gateway, method, route, client
+_FLAT_KEY = {"git": "nom_rpst_api_gtwy", "api": "cod_api_gtwy"}
+
+
+def fact_requests_from_flat(flat: DataFrame, first_day: int, last_day: int, mode: str = "git") -> DataFrame:
+    """The same requests from the flat table: the day filter prunes its partitions and
+    only four columns are read, so a daily run touches one day of columnar data."""
+    check_mode(mode)
+    return flat.where(F.col(DAY_COLUMN).between(first_day, last_day)).select(
+        DAY_COLUMN,
+        F.col(_FLAT_KEY[mode]).alias("_key"),
+        F.col("nom_meto_api").alias("method"),
+        F.col("nom_rcur_api").alias("resource_path"),
+        F.col("cod_idef_clie_gerd").alias("client_id"),
+    )
+
+
+def reuse_fact_from_requests(
+    requests: DataFrame, catalogue: DataFrame, owners: DataFrame, first_day: int, last_day: int, mode: str = "git"
+) -> DataFrame:
+    """Fact rows from (ano_mes_dia, _key, method, resource_path, client_id) requests,
+    each day joined to its own snapshots."""
+    check_mode(mode)
+    _, dim_key = _MODE_KEY[mode]
+    reuse = R.route_reuse(R.filter_clients(requests), [DAY_COLUMN, "_key", "method", "resource_path"])
 
     cat = catalogue.where(F.col(DAY_COLUMN).between(first_day, last_day))
     own = owners.where(F.col(DAY_COLUMN).between(first_day, last_day))
@@ -57,7 +80,7 @@ def reuse_fact(
     cat = cat.withColumnRenamed(DAY_COLUMN, "_cat_day")
     joined = reuse.join(
         broadcast_if_rows(cat, cat_rows),
-        (reuse[log_key] == cat[dim_key]) & (reuse[DAY_COLUMN] == cat["_cat_day"]),
+        (reuse["_key"] == cat[dim_key]) & (reuse[DAY_COLUMN] == cat["_cat_day"]),
         "inner",
     )
     own = own.withColumnRenamed(DAY_COLUMN, "_own_day")
@@ -67,6 +90,22 @@ def reuse_fact(
     return joined.select(*[F.col(src).alias(dst) for dst, src in FACT_COLUMNS])
 
 
+def reuse_fact(
+    envelopes: DataFrame, catalogue: DataFrame, owners: DataFrame, first_day: int, last_day: int, mode: str = "git"
+) -> DataFrame:
+    """Fact rows for folder days first_day..last_day from the delivered envelopes."""
+    requests = fact_requests_from_envelopes(envelopes, first_day, last_day, mode)
+    return reuse_fact_from_requests(requests, catalogue, owners, first_day, last_day, mode)
+
+
+def reuse_fact_from_flat(
+    flat: DataFrame, catalogue: DataFrame, owners: DataFrame, first_day: int, last_day: int, mode: str = "git"
+) -> DataFrame:
+    """Fact rows for days first_day..last_day from the flat log table (the daily production path)."""
+    requests = fact_requests_from_flat(flat, first_day, last_day, mode)
+    return reuse_fact_from_requests(requests, catalogue, owners, first_day, last_day, mode)
+
+
 def build_reuse_fact(
     spark: SparkSession,
     envelopes: DataFrame,
@@ -85,6 +124,21 @@ def build_reuse_fact(
     return write_parquet_table(spark, fact, table, path, FACT_KEY, [day])
 
 
+def build_reuse_fact_from_flat(
+    spark: SparkSession,
+    flat: DataFrame,
+    catalogue: DataFrame,
+    owners: DataFrame,
+    day: int,
+    mode: str,
+    table: str,
+    path: str,
+) -> DataFrame:
+    """As build_reuse_fact, reading the day's partition of the flat log table."""
+    fact = reuse_fact_from_flat(flat, catalogue, owners, day, day, mode)
+    return write_parquet_table(spark, fact, table, path, FACT_KEY, [day])
+
+
 def backfill_reuse_fact(
     spark: SparkSession,
     envelopes: DataFrame,
