@@ -60,11 +60,11 @@ def compact_partitions(
     """
     days = sorted({int(d) for d in days})
     source = spark.read.parquet(table_path).where(F.col(key).isin(days))
-    # Cut the lineage from the files about to be replaced: the rewrite reads
-    # the checkpoint, not the partition folders.
-    staged = source.checkpoint(eager=True)
+    # The new files go to a staging folder; the old ones are replaced only at
+    # job commit, after every task (and every retried task) has finished
+    # reading them, so the day's rows are written once, with no copy.
     (
-        staged.hint("rebalance", key)
+        source.hint("rebalance", key)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(key)
