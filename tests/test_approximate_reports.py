@@ -6,7 +6,7 @@ import math
 
 from oracle import duckdb_rows
 from tollgate.plans import reuse_reports, traffic
-from tollgate.plans.reference_sql import REQUESTS_CTE, client_sql, int_sql, leaf_sql
+from tollgate.plans.duckdb_sql import REQUESTS_CTE, client_sql, int_sql, leaf_sql
 
 
 def _within(est: int, exact: int) -> bool:

@@ -119,7 +119,7 @@ def test_daily_totals_add_up_to_route_totals(spark, odd):
 
 
 def test_trace_lookup_by_correlation_id(spark, odd):
-    from tollgate.plans.reference_sql import REQUESTS_CTE, leaf_sql
+    from tollgate.plans.duckdb_sql import REQUESTS_CTE, leaf_sql
 
     _, rows = duckdb_rows(odd, REQUESTS_CTE + f"SELECT {leaf_sql('tracing.correlation_id')} FROM req WHERE j IS NOT NULL ORDER BY 1 LIMIT 1")
     cid = rows[0][0]

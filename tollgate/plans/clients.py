@@ -14,7 +14,7 @@ from tollgate.functions import scalars as S
 from tollgate.operators.events import request_view, with_leaves
 from tollgate.operators.graph import connected_components
 from tollgate.operators.stats import assign_sessions, count_if, null_safe_join
-from tollgate.plans.reference_sql import REQUESTS_CTE, client_sql, int_sql, leaf_sql, time_sql
+from tollgate.plans.duckdb_sql import REQUESTS_CTE, client_sql, int_sql, leaf_sql, time_sql
 from tollgate.session import read_table, scratch_dir
 
 

@@ -14,7 +14,7 @@ from tollgate.functions import scalars as S
 from tollgate.operators.events import request_view, with_leaves
 from tollgate.operators.joins import sized_broadcast
 from tollgate.operators.stats import count_if, null_safe_join
-from tollgate.plans.reference_sql import REQUESTS_CTE, client_sql, leaf_sql
+from tollgate.plans.duckdb_sql import REQUESTS_CTE, client_sql, leaf_sql
 from tollgate.schemas import DAY_COLUMN, REPOSITORY_ATTRIBUTES
 from tollgate.session import read_table, scratch_dir
 from tollgate.sources.dimensions import KEYS, assert_snapshot_ok

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tollgate.functions import scalars as S
 from tollgate.operators.events import is_json_object, leaf, request_view, with_leaves
 from tollgate.operators.stats import count_if
-from tollgate.plans.reference_sql import REQUESTS_CTE, leaf_sql, time_sql
+from tollgate.plans.duckdb_sql import REQUESTS_CTE, leaf_sql, time_sql
 from tollgate.schemas import EXPECTED_MESSAGE_KEYS, LEAVES
 from tollgate.session import read_table
 

@@ -22,7 +22,7 @@ from tollgate.functions import scalars as S
 from tollgate.operators import reuse as R
 from tollgate.operators.events import request_view, with_folder_day, with_leaves
 from tollgate.operators.joins import broadcast_if_rows, check_mode
-from tollgate.plans.reference_sql import REQUESTS_CTE, client_sql, folder_day_sql, leaf_sql
+from tollgate.plans.duckdb_sql import REQUESTS_CTE, client_sql, folder_day_sql, leaf_sql
 from tollgate.schemas import DAY_COLUMN, FACT_COLUMNS
 from tollgate.session import read_table, scratch_dir
 from tollgate.sinks import write_parquet_table

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tollgate.operators import reuse as R
 from tollgate.operators.events import request_view, with_leaves
-from tollgate.plans.reference_sql import REQUESTS_CTE, client_sql, leaf_sql
+from tollgate.plans.duckdb_sql import REQUESTS_CTE, client_sql, leaf_sql
 from tollgate.session import read_table
 
 

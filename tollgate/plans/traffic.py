@@ -16,7 +16,7 @@ from tollgate.functions import scalars as S
 from tollgate.operators.events import is_json_object, request_view, with_leaves
 from tollgate.operators.reuse import rank_rows
 from tollgate.operators.stats import count_if, null_safe_join, percentiles_from_histogram
-from tollgate.plans.reference_sql import REQUESTS_CTE, client_sql, int_sql, leaf_sql, time_sql
+from tollgate.plans.duckdb_sql import REQUESTS_CTE, client_sql, int_sql, leaf_sql, time_sql
 from tollgate.session import read_table
 
 
