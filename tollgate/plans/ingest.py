@@ -35,14 +35,29 @@ def flat_rows(spark: SparkSession, landing_root: str, days: Iterable[int] | None
 
 
 def ingest_flat(
-    spark: SparkSession, landing_root: str, table: str, table_path: str, days: Iterable[int], base: str | None = None
+    spark: SparkSession,
+    landing_root: str,
+    table: str,
+    table_path: str,
+    days: Iterable[int],
+    base: str | None = None,
+    rebalance: bool = True,
 ) -> DataFrame:
     """Raw logs of the given days into the flat, typed Parquet table (partitioned by day).
 
+    Rows are redistributed by day in advisory-size pieces before the write
+    (a `rebalance`: adaptive execution splits a large day and packs small
+    ones), so each day lands as a few right-sized files for one shuffle of
+    the ingested rows.  With rebalance=False every task writes its own files
+    for the days it read: no shuffle, many small files for compaction to
+    merge later.
     Returns those days read back through the catalog.
     """
     days = [int(d) for d in days]
-    return write_parquet_table(spark, flat_rows(spark, landing_root, days, base), table, table_path, DAY_COLUMN, days)
+    rows = flat_rows(spark, landing_root, days, base)
+    if rebalance:
+        rows = rows.hint("rebalance", DAY_COLUMN)
+    return write_parquet_table(spark, rows, table, table_path, DAY_COLUMN, days)
 
 
 def ingest_day(
