@@ -34,6 +34,8 @@ from tollgate.schemas import ENVELOPE_SCHEMA
 
 ANCHOR = '{"messageType"'
 SPLIT_SCHEMA = "source_file string, position int, envelope string"
+# The same, with the landing time (file modification time) of each envelope's file.
+LANDED_SPLIT_SCHEMA = SPLIT_SCHEMA + ", landed_at timestamp"
 
 _STRUCTURAL = re.compile(r'[{}"\\]')
 
@@ -104,11 +106,12 @@ def _relative(path: str, base: str | None) -> str:
     return p[len(b) :] if p.startswith(b) else path
 
 
-def _splitter(base: str | None):
+def _splitter(base: str | None, landed: bool = False):
     def split_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            files, positions, texts = [], [], []
-            for path, content in zip(batch["path"], batch["content"]):
+            files, positions, texts, stamps = [], [], [], []
+            times = batch["modificationTime"] if landed else [None] * len(batch)
+            for path, content, stamp in zip(batch["path"], batch["content"], times):
                 try:
                     pieces = split_envelope_text(decode_raw(bytes(content)))
                 except (ValueError, UnicodeDecodeError) as exc:
@@ -118,7 +121,11 @@ def _splitter(base: str | None):
                     files.append(rel)
                     positions.append(i)
                     texts.append(piece)
-            yield pd.DataFrame({"source_file": files, "position": pd.Series(positions, dtype="int32"), "envelope": texts})
+                    stamps.append(stamp)
+            out = pd.DataFrame({"source_file": files, "position": pd.Series(positions, dtype="int32"), "envelope": texts})
+            if landed:
+                out["landed_at"] = pd.Series(stamps, dtype="datetime64[ns]")
+            yield out
 
     return split_batches
 
@@ -153,17 +160,23 @@ def raw_files(spark: SparkSession, folders: list[str], stream: bool = False, **s
     return reader.load(folders).select("path", "content")
 
 
-def split_concatenated_envelopes(files: DataFrame, base: str | None = None) -> DataFrame:
-    """(source_file, position, envelope): one row per envelope object of each file."""
+def split_concatenated_envelopes(files: DataFrame, base: str | None = None, landed: bool = False) -> DataFrame:
+    """(source_file, position, envelope): one row per envelope object of each file.
+
+    With landed, files also needs modificationTime, which comes out as landed_at.
+    """
+    if landed:
+        return files.select("path", "modificationTime", "content").mapInPandas(_splitter(base, True), LANDED_SPLIT_SCHEMA)
     return files.select("path", "content").mapInPandas(_splitter(base), SPLIT_SCHEMA)
 
 
 def parse_envelope_text(split: DataFrame) -> DataFrame:
     """Envelope text to typed envelope columns; an envelope that does not parse fails the job."""
+    extra = [c for c in split.columns if c not in ("source_file", "position", "envelope")]
     parsed = split.select(
-        "source_file", "position", F.from_json("envelope", ENVELOPE_SCHEMA, {"mode": "FAILFAST"}).alias("_e")
+        "source_file", "position", *extra, F.from_json("envelope", ENVELOPE_SCHEMA, {"mode": "FAILFAST"}).alias("_e")
     )
-    return parsed.select("source_file", F.col("position").alias("envelope_index"), "_e.*")
+    return parsed.select("source_file", F.col("position").alias("envelope_index"), *extra, "_e.*")
 
 
 def scan_raw_logs(spark: SparkSession, root: str, prefixes: Iterable[str] | None = None, base: str | None = None) -> DataFrame:

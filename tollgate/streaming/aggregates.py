@@ -1,11 +1,26 @@
 """Streaming aggregates over landed requests, restartable from their checkpoints.
 
-Windowed counts use Spark's own state: a 7-day watermark on the request
-time, tumbling or sliding windows, and update mode, so state for windows
-older than the allowance is dropped.  Every micro-batch's updated rows are
-written to their own `batch=<id>` folder with overwrite, which makes a
-replayed batch rewrite the same folder (exactly-once); the current result
-is the latest version of each window.
+Windowed counts follow a per-file lateness rule: a request is dropped when
+its time is more than seven days before the latest request time of every
+file landed before its own.  Spark's watermark cannot state that (it drops
+whole windows, and moves only between micro-batches), so each micro-batch
+works it out itself from plain DataFrame operations:
+
+- the latest request time of each of its files, and for each file the
+  latest over the files landed before it in the batch (landing hour by
+  landing hour, so no single task sorts a large batch);
+- the latest request time of all earlier micro-batches, one timestamp that
+  each batch records beside its counts;
+- a join of the requests to their file's threshold (a broadcast when the
+  batch's file count is small, as it is under maxFilesPerTrigger), then
+  request and 5xx counts per gateway and window.
+
+Each micro-batch writes its partial counts and its timestamp to its own
+`batch=<id>` folders with overwrite, so a replayed batch rewrites the same
+rows (exactly-once).  No window is held in memory between micro-batches; the
+result is the sum of the partial counts.  Files are taken in landing
+(modification-time) order across micro-batches, so "landed before" means
+"in an earlier micro-batch or earlier in this one".
 
 Route reuse is a distinct count, which streaming aggregation does not
 offer.  Each micro-batch instead writes its (day, method, route, client)
@@ -16,88 +31,118 @@ adds that day's contributions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tollgate.functions import scalars as S
 from tollgate.operators.events import with_leaves
+from tollgate.operators.joins import sized_broadcast
 from tollgate.operators.stats import count_if
 
-WATERMARK = "7 days"
+ALLOWED_LATENESS = "7 days"
 
 
-def _batch_writer(out_path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_path.rstrip('/')}/batch={batch_id}")
-
-    return write
-
-
-def start_with_state_partitions(writer, spark: SparkSession, state_partitions: int | None = None):
-    """Start a streaming query whose state is split into state_partitions
-    (default: the cluster's cores).
-
-    A stateful query fixes its number of state partitions when its
-    checkpoint is created, from spark.sql.shuffle.partitions; sizing it to
-    the cores avoids hundreds of near-empty state stores per micro-batch on a
-    small cluster and scales with a large one.  Restarts keep the
-    checkpoint's own value.
-    """
-    key = "spark.sql.shuffle.partitions"
-    old = spark.conf.get(key)
-    spark.conf.set(key, str(state_partitions or spark.sparkContext.defaultParallelism))
-    try:
-        return writer.start()
-    finally:
-        spark.conf.set(key, old)
-
-
-def _run(frame: DataFrame, out_path: str, checkpoint: str, mode: str, state_partitions: int | None = None) -> None:
-    writer = (
-        frame.writeStream.outputMode(mode)
-        .foreachBatch(_batch_writer(out_path))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-    )
-    query = start_with_state_partitions(writer, frame.sparkSession, state_partitions)
+def _run(frame: DataFrame, write, checkpoint: str) -> None:
+    query = frame.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception():
         raise RuntimeError(str(query.exception()))
 
 
-def _timed_requests(requests: DataFrame) -> DataFrame:
+def timed_requests(requests: DataFrame) -> DataFrame:
+    """(source_file, landed_at, apigw_id, t, is_5xx) for requests whose time parses."""
     req = with_leaves(requests, ["apigw_id", "status", "request_time"])
     code = S.lenient_int("status")
     return req.select(
+        "source_file",
+        "landed_at",
         "apigw_id",
         S.parse_request_time("request_time").alias("t"),
         F.coalesce(code.between(500, 599), F.lit(False)).alias("is_5xx"),
     ).where(F.col("t").isNotNull())
 
 
-def windowed_counts(requests: DataFrame, length: str, slide: str | None = None) -> DataFrame:
-    """Requests and 5xx per gateway and event-time window, with a 7-day watermark."""
-    req = _timed_requests(requests).withWatermark("t", WATERMARK)
+def _micros(earlier: int | None):
+    return F.timestamp_micros(F.lit(earlier).cast("long"))
+
+
+def latest_before_each_file(timed: DataFrame, earlier: int | None = None) -> DataFrame:
+    """(source_file, latest_before): the latest request time over the files
+    landed before each file (by landed_at, then path), and `earlier` (epoch
+    microseconds, the latest time of earlier micro-batches).
+
+    The running maximum is taken within each landing hour and then across
+    hours, so only the per-hour maxima meet in one window.
+    """
+    files = timed.groupBy("source_file", "landed_at").agg(F.max("t").alias("file_max"))
+    files = files.withColumn("hour", F.date_trunc("hour", "landed_at"))
+    in_hour = Window.partitionBy("hour").orderBy("landed_at", "source_file").rowsBetween(Window.unboundedPreceding, -1)
+    files = files.withColumn("before_in_hour", F.max("file_max").over(in_hour))
+    hours = files.groupBy("hour").agg(F.max("file_max").alias("hour_max"))
+    earlier_hours = Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = hours.select("hour", F.max("hour_max").over(earlier_hours).alias("before_hours"))
+    latest = F.greatest("before_in_hour", "before_hours", _micros(earlier))
+    return files.join(hours, "hour").select("source_file", latest.alias("latest_before"))
+
+
+def drop_late(timed: DataFrame, earlier: int | None = None) -> DataFrame:
+    """Requests no more than the allowed lateness before their file's threshold."""
+    limits = sized_broadcast(latest_before_each_file(timed, earlier))
+    kept = timed.join(limits, "source_file")
+    on_time = F.col("latest_before").isNull() | (F.col("t") >= F.col("latest_before") - F.expr(f"INTERVAL {ALLOWED_LATENESS}"))
+    return kept.where(on_time).drop("latest_before")
+
+
+def window_counts(timed: DataFrame, length: str, slide: str | None = None) -> DataFrame:
+    """Requests and 5xx per gateway and event-time window (UTC-aligned)."""
     win = F.window("t", length, slide) if slide else F.window("t", length)
-    return req.groupBy(win.alias("w"), "apigw_id").agg(
+    return timed.groupBy("apigw_id", win.start.alias("window_start")).agg(
         F.count(F.lit(1)).alias("requests"), count_if(F.col("is_5xx")).alias("errors_5xx")
-    ).select("apigw_id", F.col("w.start").alias("window_start"), "requests", "errors_5xx")
+    )
+
+
+def _latest_of_earlier_batches(spark: SparkSession, latest_path: str, batch_id: int) -> int | None:
+    try:
+        rows = spark.read.parquet(latest_path)
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+    return rows.where(F.col("batch") < batch_id).agg(F.unix_micros(F.max("latest"))).first()[0]
 
 
-def run_windowed_counts(
-    requests: DataFrame, out_path: str, checkpoint: str, length: str, slide: str | None = None, state_partitions: int | None = None
-) -> None:
-    """Run the windowed counts until every landed file is processed (availableNow)."""
-    _run(windowed_counts(requests, length, slide), out_path, checkpoint, "update", state_partitions)
+def run_windowed_counts(requests: DataFrame, out_path: str, checkpoint: str, length: str, slide: str | None = None) -> None:
+    """Run the windowed counts until every landed file is processed (availableNow).
 
+    Partial counts go to out_path/counts, the per-batch latest request time to
+    out_path/latest; windowed_totals reads the result.
+    """
+    counts_path = f"{out_path.rstrip('/')}/counts"
+    latest_path = f"{out_path.rstrip('/')}/latest"
 
-def latest_windows(spark: SparkSession, out_path: str) -> DataFrame:
-    """Current value of every window: its row from the latest batch that updated it."""
-    rows = spark.read.parquet(out_path)
-    latest = rows.groupBy("apigw_id", "window_start").agg(
-        F.max_by(F.struct("requests", "errors_5xx"), "batch").alias("v")
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        timed = timed_requests(batch).persist()
+        try:
+            earlier = _latest_of_earlier_batches(spark, latest_path, batch_id)
+            window_counts(drop_late(timed, earlier), length, slide).write.mode("overwrite").parquet(
+                f"{counts_path}/batch={batch_id}"
+            )
+            latest = timed.agg(F.greatest(F.max("t"), _micros(earlier)).alias("latest"))
+            latest.write.mode("overwrite").parquet(f"{latest_path}/batch={batch_id}")
+        finally:
+            timed.unpersist()
+
+    _run(requests, write, checkpoint)
+
+
+def windowed_totals(spark: SparkSession, out_path: str) -> DataFrame:
+    """Current value of every window: the sum of its partial counts over all batches."""
+    parts = spark.read.parquet(f"{out_path.rstrip('/')}/counts")
+    return parts.groupBy("apigw_id", "window_start").agg(
+        F.sum("requests").cast("long").alias("requests"), F.sum("errors_5xx").cast("long").alias("errors_5xx")
     )
-    return latest.select("apigw_id", "window_start", F.col("v.requests").alias("requests"), F.col("v.errors_5xx").alias("errors_5xx"))
 
 
 def reuse_contributions(requests: DataFrame) -> DataFrame:
@@ -113,15 +158,7 @@ def run_reuse_contributions(requests: DataFrame, out_path: str, checkpoint: str)
     def write(batch: DataFrame, batch_id: int) -> None:
         reuse_contributions(batch).write.mode("overwrite").parquet(f"{out_path.rstrip('/')}/batch={batch_id}")
 
-    query = (
-        requests.writeStream.foreachBatch(write)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    if query.exception():
-        raise RuntimeError(str(query.exception()))
+    _run(requests, write, checkpoint)
 
 
 def reuse_from_contributions(spark: SparkSession, out_path: str) -> DataFrame:

@@ -29,14 +29,15 @@ def landing_file_stream(spark: SparkSession, landing_root: str, max_files_per_tr
 def envelope_stream(
     spark: SparkSession, landing_root: str, base: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Typed envelope rows of files as they land, with source_file relative to base."""
+    """Typed envelope rows of files as they land, with source_file relative to
+    base and landed_at, the file's modification time."""
     files = landing_file_stream(spark, landing_root, max_files_per_trigger)
-    return parse_envelope_text(split_concatenated_envelopes(files, base if base is not None else landing_root))
+    return parse_envelope_text(split_concatenated_envelopes(files, base if base is not None else landing_root, landed=True))
 
 
 def request_stream(
     spark: SparkSession, landing_root: str, base: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Parsed requests as files land, with the folder day of their file."""
+    """Parsed requests as files land, with the folder day and landing time of their file."""
     env = with_folder_day(envelope_stream(spark, landing_root, base, max_files_per_trigger))
     return parse_messages(explode_events(env))
