@@ -124,3 +124,27 @@ def test_fact_joins_broadcast_the_day_snapshots(spark, odd):
     plan = fact._jdf.queryExecution().executedPlan().toString()
     assert plan.count("BroadcastHashJoin") == 2
     assert "PushedFilters: [IsNotNull(ano_mes_dia), GreaterThanOrEqual(ano_mes_dia,20240310)" in plan
+
+
+def test_rank_rows_numbers_across_sorted_partitions(spark):
+    from tollgate.operators.reuse import rank_rows
+
+    # made-up aggregate with ties on the first sort key and NULL keys
+    rows = [(i % 7, None if i % 11 == 0 else f"r{i:04d}", i % 5) for i in range(3000)]
+    df = spark.createDataFrame(rows, "reuso long, route string, n long")
+    order = [F.col("reuso").asc(), F.col("route").asc_nulls_first(), F.col("n").desc()]
+    def key(r):
+        return (r[0], r[1] is not None, r[1] or "", -r[2])
+
+    want = [(i + 1, *r) for i, r in enumerate(sorted(rows, key=key))]
+    old = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        parts = df.orderBy(*order).select(F.spark_partition_id().alias("p")).distinct().count()
+        got = sorted((r.position, r.reuso, r.route, r.n) for r in rank_rows(df, order).collect())
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", old)
+    assert parts > 1
+    assert got == want
+    top = sorted((r.position, r.reuso, r.route, r.n) for r in rank_rows(df, order, 25).collect())
+    assert top == want[:25]

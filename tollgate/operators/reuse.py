@@ -66,11 +66,25 @@ def rank_rows(df: DataFrame, order: list, n: int | None = None) -> DataFrame:
 
     With n, Spark plans a top-n (TakeOrderedAndProject: a bounded heap per
     task) before numbering, so only n rows meet in one task.  Without n the
-    numbering is one ordered pass; callers use it on per-route aggregates,
-    whose size follows the number of routes, not the traffic.
+    rows are sorted across the cluster (range partitioning) and numbered
+    within each sorted partition; a partition's offset is the row count of
+    the partitions before it, from a table with one row per partition.  No
+    task ever holds more than its own sorted range.
     """
     from pyspark.sql import Window
 
     if n is not None:
-        df = df.orderBy(*order).limit(n)
-    return df.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("int"))
+        top = df.orderBy(*order).limit(n)
+        return top.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("int"))
+    # Read straight after the sort, monotonically_increasing_id is the
+    # partition index shifted left by 33 bits plus the row's index within its
+    # sorted partition, so numbering within a partition needs no shuffle.
+    ordered = df.orderBy(*order).select(
+        "*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_id")
+    )
+    in_part = F.col("_id") - F.shiftleft(F.col("_part").cast("long"), 33)
+    sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
+    position = (F.col("_offset") + in_part + 1).cast("int").alias("position")
+    return ordered.join(F.broadcast(offsets), "_part").select(*df.columns, position)
