@@ -102,14 +102,28 @@ def window_counts(timed: DataFrame, length: str, slide: str | None = None) -> Da
     )
 
 
-def _latest_of_earlier_batches(spark: SparkSession, latest_path: str, batch_id: int) -> int | None:
+def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
     try:
-        rows = spark.read.parquet(latest_path)
+        return spark.read.parquet(path)
     except AnalysisException as exc:
         if exc.getCondition() == "PATH_NOT_FOUND":
             return None
         raise
-    return rows.where(F.col("batch") < batch_id).agg(F.unix_micros(F.max("latest"))).first()[0]
+
+
+def _latest_of_earlier_batches(spark: SparkSession, latest_path: str, batch_id: int) -> int | None:
+    """Latest request time of all earlier micro-batches, as epoch microseconds.
+
+    Each batch records the running latest, so the previous batch's record is
+    enough; the whole folder is read only when that record is missing.
+    """
+    previous = _read_if_present(spark, f"{latest_path}/batch={batch_id - 1}") if batch_id > 0 else None
+    if previous is None:
+        everything = _read_if_present(spark, latest_path)
+        if everything is None:
+            return None
+        previous = everything.where(F.col("batch") < batch_id)
+    return previous.agg(F.unix_micros(F.max("latest"))).first()[0]
 
 
 def run_windowed_counts(requests: DataFrame, out_path: str, checkpoint: str, length: str, slide: str | None = None) -> None:
