@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from tollgate.functions import scalars as S
 from tollgate.schemas import ENVELOPE_SCHEMA
+from tollgate.session import prepare
 
 ANCHOR = '{"messageType"'
 SPLIT_SCHEMA = "source_file string, position int, envelope string"
@@ -150,6 +151,7 @@ def landing_folders(spark: SparkSession, root: str, prefixes: Iterable[str] | No
 
 def raw_files(spark: SparkSession, folders: list[str], stream: bool = False, **stream_options) -> DataFrame:
     """One row per raw file (path, content) below the folders, any extension."""
+    prepare(spark)
     reader = (spark.readStream if stream else spark.read).format("binaryFile").option("recursiveFileLookup", "true")
     for k, v in stream_options.items():
         reader = reader.option(k, v)

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tollgate.operators.events import explode_events, parse_messages, with_folder_day
+from tollgate.session import prepare
 from tollgate.sources.raw import parse_envelope_text, split_concatenated_envelopes
 
 # yyyy/MM/dd/HH/file and year=/month=/day=/hour=/file are both five levels deep.
@@ -20,6 +21,7 @@ BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, cont
 
 
 def landing_file_stream(spark: SparkSession, landing_root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    prepare(spark)
     reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
