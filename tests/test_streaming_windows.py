@@ -131,3 +131,15 @@ def test_threshold_orders_equal_landing_times_by_path(spark):
         "x/b.json": _as_collected(_stamp("2024-03-20 00:00")),
         "x/d.json": _as_collected(_stamp("2024-03-25 00:00")),
     }
+
+
+def test_stream_reader_pins_the_session_to_utc(spark):
+    root = tempfile.mkdtemp(prefix="landing-")
+    _land(root)
+    key = "spark.sql.session.timeZone"
+    spark.conf.set(key, "America/Sao_Paulo")
+    try:
+        request_stream(spark, root, root)
+        assert spark.conf.get(key) == "UTC"
+    finally:
+        spark.conf.set(key, "UTC")
