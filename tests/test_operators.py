@@ -148,3 +148,17 @@ def test_rank_rows_numbers_across_sorted_partitions(spark):
     assert got == want
     top = sorted((r.position, r.reuso, r.route, r.n) for r in rank_rows(df, order, 25).collect())
     assert top == want[:25]
+
+
+def test_rank_rows_shuffles_only_counts_by_partition_id(spark):
+    from tollgate.operators.reuse import rank_rows
+
+    df = spark.range(1000).select((F.col("id") % 13).alias("reuso"), F.col("id").cast("string").alias("route"))
+    ranked = rank_rows(df, [F.col("reuso").asc(), F.col("route").asc()])
+    plan = ranked._jdf.queryExecution().executedPlan().toString()
+    assert "rangepartitioning" in plan
+    # the ranked rows are never shuffled by partition id: the one exchange on it carries partial counts
+    lines = plan.splitlines()
+    on_part = [i for i, line in enumerate(lines) if "hashpartitioning(_part" in line]
+    assert len(on_part) == 1
+    assert "partial_count" in lines[on_part[0] + 1]
