@@ -13,6 +13,7 @@ from __future__ import annotations
 import zlib
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,23 @@ OPEN_SEQUENCES = 4096
 REMEMBERED_WORDS = 500_000
 
 
+def _is_latin(text: str) -> bool:
+    """Whether a text is made of Latin letters that lower-case one to one."""
+    return text.isalpha() and max(text) < "\u0180" and "\u0130" not in text
+
+
+class ByteLetters(dict):
+    """Code point -> the characters by which the tokenizer's vocabulary spells its bytes."""
+
+    def __init__(self, splitter):
+        super().__init__()
+        self.splitter = splitter
+
+    def __missing__(self, point: int) -> str:
+        spelt = self[point] = "".join(part for part, _ in self.splitter.pre_tokenize_str(chr(point)))
+        return spelt
+
+
 class WordIds(dict):
     """Word (bytes between white space) -> its token ids as little-endian uint32 bytes.
 
@@ -40,20 +58,22 @@ class WordIds(dict):
     def __init__(self, tokenizer):
         super().__init__()
         self.tokenizer, self.older = tokenizer, {}
-        self.marks = {mark: self.encode(mark) for mark in (b".", b",")}
+        self.letters = ByteLetters(tokenizer.pre_tokenizer)
+        self.marks = {mark: self.encode(mark) for mark in ".,"}
 
-    def encode(self, word: bytes) -> bytes:
-        return array("I", self.tokenizer.encode(word.decode("utf-8"), add_special_tokens=False).ids).tobytes()
+    def encode(self, word: str) -> bytes:
+        return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
 
     def __missing__(self, word: bytes) -> bytes:
         ids = self.older.get(word)
         if ids is None:
-            if word[-1:] in self.marks and word[-2:-1].isalnum():
-                ids = self[word[:-1]] + self.marks[word[-1:]]
-            elif word.isalpha():  # ASCII letters are one piece of the tokenizer's own splitting
-                ids = array("I", [t.id for t in self.tokenizer.model.tokenize(word.lower().decode("ascii"))]).tobytes()
+            text = word.decode("utf-8")
+            if text[-1] in self.marks and _is_latin(text[-2:-1]):
+                ids = self[word[:-1]] + self.marks[text[-1]]
+            elif _is_latin(text):  # one piece of the tokenizer's own splitting, already in composed form
+                ids = array("I", [t.id for t in self.tokenizer.model.tokenize(text.lower().translate(self.letters))]).tobytes()
             else:
-                ids = self.encode(word)
+                ids = self.encode(text)
         if len(self) >= REMEMBERED_WORDS:
             self.older = dict(self)
             self.clear()
@@ -64,6 +84,14 @@ class WordIds(dict):
         return b"".join(map(self.__getitem__, text.split()))
 
 
+@lru_cache(maxsize=1)
+def word_ids(definition: str) -> WordIds:
+    """The worker's remembered words, shared by the tasks that it runs one after another."""
+    from tokenizers import Tokenizer
+
+    return WordIds(Tokenizer.from_str(definition))
+
+
 def token_pieces(
     docs: DataFrame,
     tokenizer_file: str,
@@ -84,9 +112,7 @@ def token_pieces(
     piece_bytes = 4 * capacity
 
     def pieces(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        words = WordIds(Tokenizer.from_str(definition.value))
+        words = word_ids(definition.value)
         for batch in batches(rows, 1000):
             out: list[tuple] = []
             for key, text in zip(batch.column("doc_id").to_pylist(), column_bytes(batch, "text"), strict=True):
