@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollgate.llm import decontamination, language, packing, sharding
+from tollgate.llm import decontamination, language, near_duplicates, packing, quality, sharding
 from tollgate.session import read_table
 
 SHARDS = 16
@@ -61,6 +61,17 @@ def is_contaminated() -> F.Column:
     return (F.col("n_hit") > 0) & (CONTAMINATED_SHARE * F.col("n_hit") >= F.col("n_words"))
 
 
+def quality_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Measures of every document, and whether it is good enough to keep."""
+    verdicts = quality.judge(quality.measure(read_table(spark, tables_dir, "documents")))
+    return verdicts.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near copies that every document belongs to, and the one document of it to keep."""
+    return near_duplicates.near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
 def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A stable shard and a place there for every document, and where it would go with one shard more."""
     docs = read_table(spark, tables_dir, "documents")
