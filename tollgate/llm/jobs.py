@@ -11,10 +11,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollgate.llm import decontamination, language, near_duplicates, packing, quality, sharding
-from tollgate.session import read_table
+from tollgate.llm import decontamination, extraction, language, licenses, near_duplicates, packing, quality, sharding, url_filter, warc
+from tollgate.session import read_table, scratch_dir
 
 SHARDS = 16
+URL_RULES = [
+    url_filter.Rule("com/", "allow"),
+    url_filter.Rule("example.com/en/", "block"),
+    url_filter.Rule("www.example.com/en/", "allow"),
+    url_filter.Rule("net/es/", "block"),
+    url_filter.Rule("net/fr/", "block"),
+]
 CONTAMINATED_SHARE = 20  # one word in so many inside benchmark passages marks a document
 
 
@@ -85,3 +92,36 @@ def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         sharding.rendezvous_shard("doc_id", [1.0] * (SHARDS + 1)).alias("grown_shard"),
     )
     return sharding.with_slots(placed)
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archives every page, reads the archives back and lists their records."""
+    pages = read_table(spark, tables_dir, "pages")
+    folder = scratch_dir(spark, "archives")
+    warc.write_archives(warc.with_revisits(pages), folder)
+    key = pages.schema["page_id"].dataType
+    digest = F.when(F.col("payload").isNotNull(), F.sha2("payload", 256)).otherwise(F.col("digest"))
+    return warc.read_archives(spark, folder).select(
+        F.col("record_id").cast(key).alias("page_id"),
+        F.coalesce(F.octet_length("payload").cast("long"), "payload_bytes").alias("payload_bytes"),
+        digest.alias("payload_digest"),
+        "record_type",
+        F.col("refers_to").cast(key).alias("refers_to"),
+    )
+
+
+def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the crawl may use each page's URL, and which rule says so."""
+    return url_filter.judge_urls(read_table(spark, tables_dir, "pages"), URL_RULES, keep=["page_id"])
+
+
+def main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article of every page."""
+    texts = extraction.extract(read_table(spark, tables_dir, "pages"), keep=["page_id", "url"])
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licenses that documents are published under, by the notices in their text."""
+    templates = spark.createDataFrame(licenses.TEMPLATES, "license string, text string")
+    return licenses.scan(read_table(spark, tables_dir, "documents"), templates)
