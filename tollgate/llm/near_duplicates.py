@@ -32,7 +32,7 @@ SIMILAR_PERCENT = 75
 TREES = 16
 DEPTH = 8
 LEAST_COMMON_PREFIX = 2
-NEIGHBOURS = 8
+NEIGHBOURS = 6
 
 # Sketches of pairs at the limit agree on 0.8125 of their places on average, with a standard deviation of 0.034.
 SKETCH_AGREEMENT = 0.72
@@ -188,9 +188,12 @@ def _stored(rows: DataFrame, label: str) -> DataFrame:
 
 def first_choices(pairs: DataFrame) -> DataFrame:
     """For each class, the pair with its most similar neighbour and the pair with its best connected one."""
-    sides = pairs.select("a", "b", "likeness").unionAll(pairs.select("b", "a", "likeness"))
-    degrees = sides.groupBy(F.col("a").alias("b")).agg(F.sum("likeness").alias("degree"))
-    best = sides.join(degrees, "b").groupBy("a").agg(F.max(F.struct("likeness", "degree", "b")).alias("near"), F.max(F.struct("degree", "likeness", "b")).alias("hub"))
+    ends = pairs.groupBy("a").agg(F.sum("likeness").alias("degree")).unionAll(pairs.groupBy("b").agg(F.sum("likeness").alias("degree")))
+    degrees = ends.groupBy("a").agg(F.sum("degree").alias("degree"))
+    known = pairs.join(degrees.select("a", F.col("degree").alias("a_degree")), "a").join(degrees.select(F.col("a").alias("b"), F.col("degree").alias("b_degree")), "b")
+    known = _stored(known, "pair-degrees")
+    sides = known.select("a", "b", "likeness", F.col("b_degree").alias("degree")).unionAll(known.select("b", "a", "likeness", "a_degree"))
+    best = sides.groupBy("a").agg(F.max(F.struct("likeness", "degree", "b")).alias("near"), F.max(F.struct("degree", "likeness", "b")).alias("hub"))
     chosen = best.select("a", F.explode(F.array("near.b", "hub.b")).alias("b"))
     return chosen.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
