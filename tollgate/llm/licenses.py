@@ -22,8 +22,8 @@ SHINGLE_WORDS = 3
 WINDOW = 8  # shingles in a text window; the next window starts half a window later
 PIECE = 5  # shingles of a template that always lie together in some window
 
-# A piece of 3 shingles, the least that a template has, is missed by all bands with a probability of (5/8)^16, about 1 in 1,800.
-BANDS = 16
+# A piece of 3 shingles, the least that a template has, is missed by all bands with a probability of (5/8)^24, about 1 in 80,000.
+BANDS = 24
 CONTAINED = 0.75
 
 # Public license notices: identifier and the words that grant the license.
