@@ -41,7 +41,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of all documents, placed in training sequences."""
-    return packing.pack(packing.token_pieces(docs, jobs.tokenizer_file()))
+    return packing.token_pieces(docs, jobs.tokenizer_file(), open_sequences=packing.OPEN_SEQUENCES)
 
 
 STAGES = [

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from tollgate.llm.texts import batches
+from tollgate.llm.texts import batches, map_texts
 
 # Elements that never hold article text, and words in class, id or role that mark such parts.
 DROPPED = frozenset("script style noscript template svg math iframe object canvas head title nav header footer aside form button select option textarea input label dialog menu".split())
@@ -170,4 +170,4 @@ def extract(pages: DataFrame, html: str = "html", keep: list[str] | None = None)
             yield pa.RecordBatch.from_arrays([*batch.columns[1:], texts], names=[*kept, "text"])
 
     fields = T.StructType([*(pages.schema[c] for c in kept), T.StructField("text", T.StringType())])
-    return pages.select(pages[html].alias("_page"), *kept).mapInArrow(extracted, fields)
+    return map_texts(pages.select(pages[html].alias("_page"), *kept), extracted, fields)

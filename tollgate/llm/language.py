@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tollgate.llm.texts import batches
+from tollgate.llm.texts import batches, map_texts
 
 UNKNOWN = "und"
 
@@ -138,7 +138,7 @@ def train(labelled: DataFrame) -> Model | None:
             yield pa.RecordBatch.from_arrays([pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.binary())], names=["lang", "bits"])
 
     # the sample is bounded by SAMPLE_ROWS ids
-    rows = labelled.join(F.broadcast(sample), "doc_id", "left_semi").mapInArrow(spectra, "lang string, bits binary").collect()
+    rows = map_texts(labelled.join(F.broadcast(sample), "doc_id", "left_semi"), spectra, "lang string, bits binary").collect()
     if not rows:
         return None
     rows.sort(key=lambda r: (r["lang"], bytes(r["bits"])))
@@ -170,4 +170,4 @@ def identify(docs: DataFrame, model: Model | None, keep: list[str] | None = None
             yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(names), pa.array(scores)], names=[*kept, "lang_pred", "score"])
 
     fields = [*(docs.schema[c] for c in kept), T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())]
-    return docs.select(F.col("text").alias("_judged"), *kept).mapInArrow(judged, T.StructType(fields))
+    return map_texts(docs.select(F.col("text").alias("_judged"), *kept), judged, T.StructType(fields))

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tollgate.llm.texts import WordHashes, batches, column_bytes, shingle_set
+from tollgate.llm.texts import WordHashes, batches, column_bytes, map_texts, shingle_set
 from tollgate.operators.graph import connected_components
 from tollgate.session import scratch_dir
 
@@ -94,7 +94,7 @@ def shingle_classes(docs: DataFrame, path: str | None = None) -> DataFrame:
             yield pa.RecordBatch.from_arrays(columns, names=fields.names)
 
     path = path or scratch_dir(docs.sparkSession, "signatures")
-    docs.select("doc_id", "text").mapInArrow(signed, fields).write.mode("append").parquet(path)
+    map_texts(docs.select("doc_id", "text"), signed, fields).write.mode("append").parquet(path)
     return docs.sparkSession.read.schema(fields).parquet(path)
 
 
@@ -165,7 +165,7 @@ def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    own = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").mapInArrow(sets, fields)
+    own = map_texts(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi"), sets, fields)
     path = scratch_dir(docs.sparkSession, "shingle-sets")
     own.write.mode("append").parquet(path)
     own = docs.sparkSession.read.schema(fields).parquet(path).dropDuplicates(["id"])

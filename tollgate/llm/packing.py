@@ -22,13 +22,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tollgate.llm.texts import batches, column_bytes
+from tollgate.llm.texts import batches, column_bytes, map_texts
 
 SEQUENCE_TOKENS = 2048
 OPEN_SEQUENCES = 4096
 
 # Distinct words whose ids a worker keeps at hand; older half is dropped beyond it.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 200_000
 
 
 def _is_latin(text: str) -> bool:
@@ -98,13 +98,15 @@ def token_pieces(
     capacity: int = SEQUENCE_TOKENS,
     end_id: int = 0,
     with_ids: bool = True,
+    open_sequences: int = 0,
 ) -> DataFrame:
     """One row per piece of each document: doc_id, piece, start, length, ids_crc32 and, if asked for, ids.
 
     A document's ids are those of its whole text followed by `end_id`; NULL and
     empty texts hold only `end_id`.  Pieces are `capacity` ids long, the last
     one may be shorter.  Repeated rows give repeated pieces.  `tokenizer_file`
-    is read on the driver and sent to the tasks.
+    is read on the driver and sent to the tasks.  With `open_sequences`, the
+    same tasks also pack the pieces, as `pack` does.
     """
     with open(tokenizer_file, encoding="utf-8") as fh:
         definition = docs.sparkSession.sparkContext.broadcast(fh.read())
@@ -143,7 +145,9 @@ def token_pieces(
         ]
         + [T.StructField("ids", T.ArrayType(T.IntegerType()))] * with_ids
     )
-    return docs.select("doc_id", "text").mapInArrow(pieces, fields)
+    if open_sequences:
+        return map_texts(docs.select("doc_id", "text"), lambda rows: placed(pieces(rows), capacity, open_sequences), T.StructType([*fields, *PLACE]))
+    return map_texts(docs.select("doc_id", "text"), pieces, fields)
 
 
 class OpenSequences:
@@ -180,29 +184,30 @@ class OpenSequences:
         return number, self.capacity - space
 
 
+PLACE = [T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())]
+
+
+def placed(rows: Iterator[pa.RecordBatch], capacity: int, open_sequences: int) -> Iterator[pa.RecordBatch]:
+    """Places the pieces of one task, in their order."""
+    first = TaskContext.get().partitionId() << 33
+    sequences = OpenSequences(capacity, open_sequences)
+    for batch in rows:
+        places = [sequences.place(n) for n in batch.column("length").to_pylist()]
+        numbers, offsets = np.array(places, dtype=np.int64).reshape(-1, 2).T
+        yield pa.RecordBatch.from_arrays(
+            [*batch.columns, pa.array(numbers + first), pa.array(np.ascontiguousarray(offsets))],
+            names=[*batch.schema.names, "sequence_id", "offset"],
+        )
+
+
 def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, open_sequences: int = OPEN_SEQUENCES) -> DataFrame:
     """Adds sequence_id and offset to rows with a `length` of 1 to `capacity`; all other columns pass through.
 
-    Each task packs the rows of its own partition, in their order, and no
-    sequence spans two tasks.  Columns already called sequence_id or offset are
-    replaced.
+    Each task packs the rows of its own partition, and no sequence spans two
+    tasks.  Columns already called sequence_id or offset are replaced.
     """
     pieces = pieces.drop("sequence_id", "offset")
-
-    def placed(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task = TaskContext.get()
-        first = (task.partitionId() if task else 0) << 33
-        sequences = OpenSequences(capacity, open_sequences)
-        for batch in rows:
-            places = [sequences.place(n) for n in batch.column("length").to_pylist()]
-            numbers, offsets = np.array(places, dtype=np.int64).reshape(-1, 2).T
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(numbers + first), pa.array(np.ascontiguousarray(offsets))],
-                names=[*batch.schema.names, "sequence_id", "offset"],
-            )
-
-    fields = [*pieces.schema.fields, T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())]
-    return pieces.mapInArrow(placed, T.StructType(fields))
+    return pieces.mapInArrow(lambda rows: placed(rows, capacity, open_sequences), T.StructType([*pieces.schema.fields, *PLACE]))
 
 
 def mixed(pieces: DataFrame) -> DataFrame:

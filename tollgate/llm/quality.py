@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tollgate.llm.texts import WordHashes, batches, column_bytes, window_hashes
+from tollgate.llm.texts import WordHashes, batches, column_bytes, map_texts, window_hashes
 from tollgate.session import scratch_dir
 
 SYMBOLS = b"#*$%&|<>"
@@ -110,7 +110,7 @@ def measure(docs: DataFrame, path: str | None = None) -> DataFrame:
 
     path = path or scratch_dir(docs.sparkSession, "document-measures")
     given = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "source", "text")
-    given.mapInArrow(measured, fields).write.mode("append").parquet(path)
+    map_texts(given, measured, fields).write.mode("append").parquet(path)
     return docs.sparkSession.read.schema(fields).parquet(path)
 
 
@@ -160,5 +160,5 @@ def cleaned(docs: DataFrame) -> DataFrame:
             columns = [pa.array(texts, f.type) if f.name == "text" else batch.column(f.name) for f in batch.schema if f.name != "_lines"]
             yield pa.RecordBatch.from_arrays(columns, names=names)
 
-    out = judged.select(*docs.columns, "_lines").mapInArrow(shortened, docs.schema)
+    out = map_texts(judged.select(*docs.columns, "_lines"), shortened, docs.schema)
     return out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else out

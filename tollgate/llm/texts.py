@@ -13,11 +13,15 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 SHINGLE_WORDS = 5
 
 # Words a worker remembers before it starts over; bounds its memory, not the text.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 200_000
+
+BATCH_LIMITS = {"spark.sql.execution.arrow.maxRecordsPerBatch": 2000, "spark.sql.execution.arrow.maxBytesPerBatch": 16 << 20}
 
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], dtype=np.uint64)
 
@@ -63,6 +67,20 @@ def shingle_set(text: bytes | None, hashes: WordHashes, size: int = SHINGLE_WORD
     return np.unique(window_hashes(hashes.of((text or b"").lower().split()), size))
 
 
+def map_texts(rows: DataFrame, function, fields: StructType | str) -> DataFrame:
+    """`mapInArrow` for rows that hold whole texts.
+
+    Lowers the session's limits on Arrow batches where they are higher, since
+    each task holds a few batches outside Spark's own memory.
+    """
+    conf = rows.sparkSession.conf
+    for key, most in BATCH_LIMITS.items():
+        now = conf.get(key, None)
+        if now is None or not now.isdigit() or not 0 < int(now) <= most:
+            conf.set(key, str(most))
+    return rows.mapInArrow(function, fields)
+
+
 def batches(rows: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
     """The same rows in slices of at most `most`, so that work arrays stay small."""
     for batch in rows:

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tollgate.llm.texts import batches
+from tollgate.llm.texts import batches, map_texts
 
 DICTIONARY_FRAME = 0x184D2A5D
 DICTIONARY_BYTES = 64 << 10
@@ -128,7 +128,7 @@ def write_archives(records: DataFrame, folder: str, date: datetime | None = None
             file.close()
         yield pa.RecordBatch.from_arrays([pa.array([count], pa.int64())], names=["records"])
 
-    return records.mapInArrow(written, "records long").agg(F.sum("records")).first()[0] or 0
+    return map_texts(records, written, "records long").agg(F.sum("records")).first()[0] or 0
 
 
 def parse_archive(content: bytes) -> Iterator[tuple[dict[str, str], int, bytes | None]]:
