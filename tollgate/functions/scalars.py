@@ -33,7 +33,7 @@ def _col(c) -> Column:
 def lenient_int(c) -> Column:
     """Text to INT: surrounding spaces removed, digits only, else NULL."""
     t = F.trim(_col(c))
-    return F.when(t.rlike(r"^[0-9]+$"), t.try_cast("int"))
+    return F.when(t.rlike(r"^[0-9]+\z"), t.try_cast("int"))
 
 
 def parse_request_time(c) -> Column:
@@ -83,8 +83,14 @@ def relative_day_key_col(run_date, offset: int) -> Column:
 
 
 def day_key_to_date(day) -> Column:
-    """yyyyMMdd INT to DATE."""
-    return F.to_date(_col(day).cast("string"), "yyyyMMdd")
+    """yyyyMMdd INT to DATE.
+
+    Landing folders are not checked against the calendar: 31 June is the day
+    after 30 June, and a month that doesn't exist gives NULL.
+    """
+    digits = _col(day)
+    month = F.try_to_timestamp(F.concat(F.floor(digits / 100).cast("string"), F.lit("01")), F.lit("yyyyMMdd")).cast("date")
+    return F.date_add(month, (digits % 100 - 1).cast("int"))
 
 
 def file_basename(c) -> Column:

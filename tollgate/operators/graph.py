@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(edges: DataFrame, work_dir: str | None = None, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, work_dir: str | None = None) -> DataFrame:
     """edges(src, dst) -> (side, node, component); component = smallest src id in it."""
     spark = edges.sparkSession
     if work_dir and not spark.sparkContext.getCheckpointDir():
@@ -27,7 +27,8 @@ def connected_components(edges: DataFrame, work_dir: str | None = None, max_roun
     edges = edges.select("src", "dst").where(F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct()
     edges = edges.checkpoint()
     labels = edges.select("src").distinct().withColumn("label", F.col("src"))
-    for _ in range(max_rounds):
+    changed = 1
+    while changed:
         dst_labels = edges.join(labels, "src").groupBy("dst").agg(F.min("label").alias("label"))
         hop = edges.join(dst_labels, "dst").groupBy("src").agg(F.min("label").alias("label"))
         # pointer jumping: a label is itself a src node; take its label too
@@ -37,10 +38,6 @@ def connected_components(edges: DataFrame, work_dir: str | None = None, max_roun
         jumped = jumped.checkpoint()
         changed = jumped.join(labels.withColumnRenamed("label", "_old"), "src").where(F.col("label") != F.col("_old")).count()
         labels = jumped
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     dst_labels = edges.join(labels, "src").groupBy("dst").agg(F.min("label").alias("component"))
     left = labels.select(F.lit("src").alias("side"), F.col("src").alias("node"), F.col("label").alias("component"))
     right = dst_labels.select(F.lit("dst").alias("side"), F.col("dst").alias("node"), "component")

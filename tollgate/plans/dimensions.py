@@ -229,7 +229,7 @@ def unmatched_repositories(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     repos = read_table(spark, tables_dir, "repositories").select(
         DAY_COLUMN, F.col("nom_rpst_api_gtwy").alias("repository_name")
-    ).distinct()
+    ).where(F.col("repository_name") != "").distinct()
     return traffic.join(repos, [DAY_COLUMN, "repository_name"], "left_anti")
 
 

@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -56,6 +57,12 @@ def register_partitions(spark: SparkSession, name: str, key: str, values: Iterab
         spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {specs}")
 
 
+def _empty_partition(spark: SparkSession, name: str, key: str, day: int) -> None:
+    """Replaces one day's rows by none, so that a rerun without rows leaves no old ones behind."""
+    columns = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in spark.table(name).schema if f.name != key)
+    spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({key}={day}) SELECT {columns} WHERE false")
+
+
 def write_table(
     spark: SparkSession, df: DataFrame, name: str, path: str, key: str, days: Iterable, fmt: str = "parquet", **options
 ) -> DataFrame:
@@ -64,12 +71,15 @@ def write_table(
     Returns the written days read back through the catalog.
     """
     days = sorted({int(d) for d in days})
-    write_partitioned(df, path, key, fmt=fmt, **options)
+    rows = Observation()
+    counts = [F.count(F.when(F.col(key) == d, 1)).alias(str(d)) for d in days]
+    write_partitioned(df.observe(rows, *counts) if days else df, path, key, fmt=fmt, **options)
     declare_table(spark, name, df.schema, path, key, fmt)
     register_partitions(spark, name, key, days)
+    written = rows.get if days else {}
+    for day in (d for d in days if not written.get(str(d))):
+        _empty_partition(spark, name, key, day)
     spark.catalog.refreshTable(name)
-    from pyspark.sql import functions as F
-
     return spark.table(name).where(F.col(key).isin(days))
 
 

@@ -18,15 +18,22 @@ SCHEMAS = {"repositories": REPOSITORY_SCHEMA, "gateways": GATEWAY_SCHEMA, "owner
 KEYS = {"repositories": "nom_rpst_api_gtwy", "gateways": "codApiGtwy", "owners": "sig"}
 
 
+def _with_folder_day(df: DataFrame) -> DataFrame:
+    """Takes the snapshot day from a day-partitioned folder where the file itself has none."""
+    folder = F.regexp_extract(F.col("_metadata.file_path"), f"/{DAY_COLUMN}=([0-9]+)/", 1)
+    day = F.coalesce(F.col(DAY_COLUMN), F.when(folder != "", folder.cast("int")))
+    return df.select(*(day.alias(c) if c == DAY_COLUMN else c for c in df.columns))
+
+
 def scan_csv_dimension(spark: SparkSession, path: str, schema: T.StructType, predicate=None) -> DataFrame:
     """Recursive CSV read with a header row and a declared schema."""
-    df = spark.read.schema(schema).option("header", True).option("recursiveFileLookup", True).csv(path)
+    df = _with_folder_day(spark.read.schema(schema).option("header", True).option("recursiveFileLookup", True).csv(path))
     return df.where(predicate) if predicate is not None else df
 
 
 def scan_json_dimension(spark: SparkSession, path: str, schema: T.StructType, predicate=None) -> DataFrame:
     """Recursive (gzip) JSON read with a declared schema."""
-    df = spark.read.schema(schema).option("recursiveFileLookup", True).json(path)
+    df = _with_folder_day(spark.read.schema(schema).option("recursiveFileLookup", True).json(path))
     return df.where(predicate) if predicate is not None else df
 
 
