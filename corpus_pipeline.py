@@ -41,7 +41,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of all documents, placed in training sequences."""
-    return packing.token_pieces(docs, jobs.tokenizer_file(), open_sequences=packing.OPEN_SEQUENCES)
+    # workers are shared with the other stages, so they remember fewer words
+    return packing.token_pieces(docs, jobs.tokenizer_file(), open_sequences=packing.OPEN_SEQUENCES, remembered_words=200_000)
 
 
 STAGES = [

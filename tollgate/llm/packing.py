@@ -28,7 +28,7 @@ SEQUENCE_TOKENS = 2048
 OPEN_SEQUENCES = 4096
 
 # Distinct words whose ids a worker keeps at hand; older half is dropped beyond it.
-REMEMBERED_WORDS = 200_000
+REMEMBERED_WORDS = 500_000
 
 
 def _is_latin(text: str) -> bool:
@@ -55,9 +55,9 @@ class WordIds(dict):
     are those of its words in order.
     """
 
-    def __init__(self, tokenizer):
+    def __init__(self, tokenizer, remembered: int):
         super().__init__()
-        self.tokenizer, self.older = tokenizer, {}
+        self.tokenizer, self.remembered, self.older = tokenizer, remembered, {}
         self.letters = ByteLetters(tokenizer.pre_tokenizer)
         self.marks = {mark: self.encode(mark) for mark in ".,"}
 
@@ -74,7 +74,7 @@ class WordIds(dict):
                 ids = array("I", [t.id for t in self.tokenizer.model.tokenize(text.lower().translate(self.letters))]).tobytes()
             else:
                 ids = self.encode(text)
-        if len(self) >= REMEMBERED_WORDS:
+        if len(self) >= self.remembered:
             self.older = dict(self)
             self.clear()
         self[word] = ids
@@ -85,11 +85,11 @@ class WordIds(dict):
 
 
 @lru_cache(maxsize=1)
-def word_ids(definition: str) -> WordIds:
+def word_ids(definition: str, remembered: int) -> WordIds:
     """The worker's remembered words, shared by the tasks that it runs one after another."""
     from tokenizers import Tokenizer
 
-    return WordIds(Tokenizer.from_str(definition))
+    return WordIds(Tokenizer.from_str(definition), remembered)
 
 
 def token_pieces(
@@ -99,6 +99,7 @@ def token_pieces(
     end_id: int = 0,
     with_ids: bool = True,
     open_sequences: int = 0,
+    remembered_words: int = REMEMBERED_WORDS,
 ) -> DataFrame:
     """One row per piece of each document: doc_id, piece, start, length, ids_crc32 and, if asked for, ids.
 
@@ -106,7 +107,8 @@ def token_pieces(
     empty texts hold only `end_id`.  Pieces are `capacity` ids long, the last
     one may be shorter.  Repeated rows give repeated pieces.  `tokenizer_file`
     is read on the driver and sent to the tasks.  With `open_sequences`, the
-    same tasks also pack the pieces, as `pack` does.
+    same tasks also pack the pieces, as `pack` does.  Fewer `remembered_words`
+    save memory and take more time; the result is the same.
     """
     with open(tokenizer_file, encoding="utf-8") as fh:
         definition = docs.sparkSession.sparkContext.broadcast(fh.read())
@@ -114,7 +116,7 @@ def token_pieces(
     piece_bytes = 4 * capacity
 
     def pieces(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = word_ids(definition.value)
+        words = word_ids(definition.value, remembered_words)
         for batch in batches(rows, 1000):
             out: list[tuple] = []
             for key, text in zip(batch.column("doc_id").to_pylist(), column_bytes(batch, "text"), strict=True):
