@@ -162,3 +162,20 @@ def test_rank_rows_shuffles_only_counts_by_partition_id(spark):
     on_part = [i for i, line in enumerate(lines) if "hashpartitioning(_part" in line]
     assert len(on_part) == 1
     assert "partial_count" in lines[on_part[0] + 1]
+
+
+def test_reports_parse_only_the_leaves_they_read(spark, odd):
+    from tollgate.plans.reuse_reports import route_reuse_report
+
+    plan = route_reuse_report(spark, odd)._jdf.queryExecution().optimizedPlan().toString()
+    assert "StructField(resource_path" in plan and "StructField(client_id" in plan
+    assert "StructField(latency" not in plan and "StructField(user_agent" not in plan
+
+
+def test_a_message_cut_short_has_no_leaves(spark):
+    from tollgate.operators.events import message_leaves
+
+    # made-up messages: whole, and cut inside a key that the report doesn't read
+    rows = [('{"apigw":{"http_method":"GET"},"tracing":{"correlation_id":"a"}}',), ('{"apigw":{"http_method":"GET"},"tracing":{"corr',)]
+    got = message_leaves(spark.createDataFrame(rows, "message string"), ["method"]).collect()
+    assert sorted((r.method or "") for r in got) == ["", "GET"]

@@ -63,12 +63,6 @@ def is_kv_layout(path) -> Column:
     return _col(path).rlike(KV_FOLDER_PATTERN)
 
 
-def day_key(day: str) -> Column:
-    """A landing prefix yyyy/MM/dd (or a yyyyMMdd text) as an INT literal."""
-    digits = "".join(ch for ch in day if ch.isdigit())[:8]
-    return F.lit(int(digits)).cast("int")
-
-
 def relative_day_key(run_date: _dt.date | str, offset: int) -> int:
     """yyyyMMdd of run_date plus offset calendar days (-1 is yesterday)."""
     if isinstance(run_date, str):
@@ -77,11 +71,6 @@ def relative_day_key(run_date: _dt.date | str, offset: int) -> int:
     return int(d.strftime("%Y%m%d"))
 
 
-def relative_day_key_col(run_date, offset: int) -> Column:
-    """Column form of relative_day_key for a DATE column."""
-    return F.date_format(F.date_add(_col(run_date), offset), "yyyyMMdd").cast("int")
-
-
 def day_key_to_date(day) -> Column:
     """yyyyMMdd INT to DATE.
 
@@ -98,16 +87,6 @@ def file_basename(c) -> Column:
     return F.substring_index(_col(c), "/", -1)
 
 
-def application_client(c) -> Column:
-    """The client id when it names an application, else NULL."""
-    x = _col(c)
-    return F.when(F.length(x) >= MIN_CLIENT_ID_LENGTH, x)
-
-
-def is_application_client(c) -> Column:
-    return F.coalesce(F.length(_col(c)) >= MIN_CLIENT_ID_LENGTH, F.lit(False))
-
-
 def user_agent_family(c) -> Column:
     """User agent up to its first '/', space or '('; NULL stays NULL."""
     return F.regexp_extract(_col(c), r"^[^/ (]*", 0)
@@ -130,7 +109,3 @@ def is_missing_text(c) -> Column:
     """NULL, empty or a placeholder."""
     x = _col(c)
     return x.isNull() | x.isin(*PLACEHOLDERS)
-
-
-def status_class_between(code, low: int, high: int) -> Column:
-    return F.coalesce((code >= low) & (code <= high), F.lit(False))

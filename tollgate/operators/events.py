@@ -1,10 +1,10 @@
 """Envelope -> event -> request reshaping.
 
-`request_view` is the single entry point the analytics share: one row per
-log event with the envelope's metadata, the landing day of its file and the
-message parsed once with `from_json`.  The folder day is computed per envelope,
-before the explode, so it costs one regex per envelope rather than per
-request.
+`request_view` and `request_leaves` are the entry points the analytics share:
+one row per log event with the envelope's metadata, the landing day of its file
+and the message parsed once with `from_json`; `request_leaves` parses only the
+leaves that the report names.  The folder day is computed per envelope, before
+the explode, so it costs one regex per envelope rather than per request.
 """
 
 from __future__ import annotations
@@ -13,10 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tollgate.functions import scalars as S
-from tollgate.schemas import ENVELOPE_SCHEMA, MESSAGE_SCHEMA
+from tollgate.schemas import ENVELOPE_SCHEMA, LEAVES, struct_from_paths
 
 MSG = "msg"
 
+# Most input splits that are dealt over the cores again before parsing: with
+# splits of 128 MB, at most 1 GB moves, whatever the size of the cluster.
+SMALL_INPUT_SPLITS = 8
+
 # Short names for the leaves most queries group or filter on.
 COMMON_LEAVES = {
     "repository_name": "repository_name",
@@ -85,17 +89,19 @@ def explode_events(envelopes: DataFrame, keep: list[str] | None = None) -> DataF
     )
 
 
-def parse_messages(events: DataFrame, column: str = "message", into: str = MSG) -> DataFrame:
-    """Parse the message text once; unknown keys are ignored, bad JSON and
-    missing keys give NULL leaves and keep the row.
+def parse_messages(events: DataFrame, column: str = "message", into: str = MSG, paths: list[str] = LEAVES) -> DataFrame:
+    """Parse the leaves `paths` of the message text once; other keys are skipped,
+    bad JSON and missing keys give NULL leaves and keep the row.
 
     The parsed struct comes out of a one-element generator.  Catalyst pushes
     filters through projections by copying the projected expression, so a
     filter on a leaf (say, the client id) would parse every message a second
     time; it cannot push a filter below a generator, so here each message is
-    parsed exactly once.
+    parsed exactly once.  A message cut short inside a key that isn't parsed
+    would still yield the leaves before the cut, so its object is checked first;
+    that check only walks over the text.
     """
-    parsed = F.from_json(F.col(column), MESSAGE_SCHEMA, {"mode": "PERMISSIVE"})
+    parsed = F.when(is_json_object(column), F.from_json(F.col(column), struct_from_paths(paths), {"mode": "PERMISSIVE"}))
     return events.select("*", F.explode(F.array(parsed)).alias(into))
 
 
@@ -105,17 +111,17 @@ def is_json_object(column: str = "message") -> Column:
 
 
 def spread_small_input(envelopes: DataFrame) -> DataFrame:
-    """Spread a batch input that has fewer partitions than cores.
+    """Spread a batch input of a few splits over the cores.
 
-    Parsing JSON is the costly step and runs where the rows are.  A large
-    input arrives in many splits and is left alone; a small table stored as
-    one row group would otherwise be parsed by a single task, so it is dealt
-    round-robin over the cores first (a shuffle of a small input only).
+    Parsing JSON is the costly step and runs where the rows are.  A small
+    table stored as one row group would be parsed by a single task, so it is
+    dealt round-robin over the cores first.  An input of more than
+    SMALL_INPUT_SPLITS splits is never shuffled.
     """
     if envelopes.isStreaming:
         return envelopes
     cores = envelopes.sparkSession.sparkContext.defaultParallelism
-    if envelopes.rdd.getNumPartitions() < cores:
+    if envelopes.rdd.getNumPartitions() < min(cores, SMALL_INPUT_SPLITS):
         return envelopes.repartition(cores)
     return envelopes
 
@@ -131,6 +137,17 @@ def with_leaves(requests: DataFrame, names: list[str]) -> DataFrame:
     return requests.select("*", *[leaf(COMMON_LEAVES[n]).alias(n) for n in names])
 
 
-def strip_envelope(events: DataFrame) -> DataFrame:
-    """Keep only the message: the event id and timestamp go too."""
-    return events.select("message")
+def strip_envelope(events: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Keep only the message (and the columns of keep): the event id and timestamp go too."""
+    return events.select(*keep, "message")
+
+
+def message_leaves(events: DataFrame, names: list[str]) -> DataFrame:
+    """Events with the named leaves (see COMMON_LEAVES) of their message, the only ones parsed."""
+    parsed = parse_messages(events, paths=[COMMON_LEAVES[n] for n in names])
+    return with_leaves(parsed, names).drop(MSG)
+
+
+def request_leaves(envelopes: DataFrame, names: list[str]) -> DataFrame:
+    """request_view with the named leaves as columns in place of the whole parsed message."""
+    return message_leaves(explode_events(spread_small_input(with_folder_day(envelopes))), names)

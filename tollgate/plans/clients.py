@@ -7,20 +7,20 @@ client.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollgate.functions import scalars as S
-from tollgate.operators.events import request_view, with_leaves
+from tollgate.operators.events import request_leaves
 from tollgate.operators.graph import connected_components
-from tollgate.operators.stats import assign_sessions, count_if, null_safe_join
+from tollgate.operators.stats import assign_sessions, count_if
 from tollgate.plans.duckdb_sql import REQUESTS_CTE, client_sql, int_sql, leaf_sql, time_sql
 from tollgate.session import read_table, scratch_dir
 
 
 def _client_requests(spark: SparkSession, tables_dir: str, leaves: list[str]) -> DataFrame:
     env = read_table(spark, tables_dir, "log_envelopes")
-    req = with_leaves(request_view(env), ["client_id"] + [x for x in leaves if x != "client_id"])
+    req = request_leaves(env, ["client_id"] + [x for x in leaves if x != "client_id"])
     return req.where(F.length("client_id") >= S.MIN_CLIENT_ID_LENGTH)
 
 
@@ -84,10 +84,12 @@ def client_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int = 30)
     req = req.select(
         "client_id", "apigw_id", "method", "resource_path", S.parse_request_time("request_time").alias("t")
     ).where(F.col("t").isNotNull())
-    sess = assign_sessions(req, ["client_id"], "t", gap_minutes * 60)
+    # request times are whole seconds: calls of one second to one route become one row before any sort
+    calls = req.groupBy("client_id", "t", "apigw_id", "method", "resource_path").agg(F.count(F.lit(1)).alias("_calls"))
+    sess = assign_sessions(calls, ["client_id"], "t", gap_minutes * 60)
     return sess.groupBy("client_id", "session_start").agg(
         F.max("t").alias("session_end"),
-        F.count(F.lit(1)).alias("requests"),
+        F.sum("_calls").alias("requests"),
         F.count_distinct(F.struct("method", "resource_path")).alias("routes"),
         F.count_distinct("apigw_id").alias("gateways"),
     )

@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tollgate.functions import scalars as S
-from tollgate.operators.events import request_view, with_leaves
+from tollgate.operators.events import request_leaves
 from tollgate.operators.joins import sized_broadcast
 from tollgate.operators.stats import count_if, null_safe_join
 from tollgate.plans.duckdb_sql import REQUESTS_CTE, client_sql, leaf_sql
 from tollgate.schemas import DAY_COLUMN, REPOSITORY_ATTRIBUTES
 from tollgate.session import read_table, scratch_dir
-from tollgate.sources.dimensions import KEYS, assert_snapshot_ok
+from tollgate.sources.dimensions import KEYS, check_snapshot
 
 
 def _client():
@@ -142,7 +142,7 @@ def upsert_repository_days(spark: SparkSession, snapshots: DataFrame, days: list
     )
     current = spark.createDataFrame([], schema)
     path = None
-    assert_snapshot_ok(snapshots.where(F.col(DAY_COLUMN).isin(list(days))), "nom_rpst_api_gtwy", "repositories")
+    check_snapshot(snapshots.where(F.col(DAY_COLUMN).isin(list(days))), "nom_rpst_api_gtwy", "repositories")
     for i, day in enumerate(sorted(days)):
         snap = snapshots.where(F.col(DAY_COLUMN) == day)
         merged = merge_snapshot(current, snap)
@@ -181,7 +181,7 @@ def gateway_catalog_asof(spark: SparkSession, tables_dir: str) -> DataFrame:
     traffic row takes the last snapshot seen so far.  A gateway's rows are its
     days, bounded by the calendar.
     """
-    req = with_leaves(request_view(read_table(spark, tables_dir, "log_envelopes")), ["apigw_id"])
+    req = request_leaves(read_table(spark, tables_dir, "log_envelopes"), ["apigw_id"])
     traffic = req.groupBy(DAY_COLUMN, "apigw_id").agg(F.count(F.lit(1)).alias("requests"))
     gws = read_table(spark, tables_dir, "gateways").where(F.col("codApiGtwy").isNotNull())
     snaps = gws.select(
@@ -223,7 +223,7 @@ LEFT JOIN gateways g ON g."codApiGtwy" = t.apigw_id AND g.ano_mes_dia = m.snapsh
 
 def unmatched_repositories(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Traffic per (day, repository name) that has no repository row that day."""
-    req = with_leaves(request_view(read_table(spark, tables_dir, "log_envelopes")), ["repository_name", "client_id"])
+    req = request_leaves(read_table(spark, tables_dir, "log_envelopes"), ["repository_name", "client_id"])
     traffic = req.groupBy(DAY_COLUMN, "repository_name").agg(
         F.count(F.lit(1)).alias("requests"), F.count_distinct(_client()).alias("clients")
     )
@@ -242,7 +242,7 @@ SELECT * FROM t WHERE NOT EXISTS (SELECT 1 FROM repositories r WHERE r.ano_mes_d
 
 def unmatched_gateways(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Traffic per (day, gateway id) with no gateway row that day, and whether it is listed another day."""
-    req = with_leaves(request_view(read_table(spark, tables_dir, "log_envelopes")), ["apigw_id"])
+    req = request_leaves(read_table(spark, tables_dir, "log_envelopes"), ["apigw_id"])
     traffic = req.groupBy(DAY_COLUMN, "apigw_id").agg(F.count(F.lit(1)).alias("requests"))
     gws = read_table(spark, tables_dir, "gateways").select(DAY_COLUMN, F.col("codApiGtwy").alias("apigw_id"))
     unmatched = traffic.join(gws.distinct(), [DAY_COLUMN, "apigw_id"], "left_anti")
@@ -261,21 +261,9 @@ FROM t WHERE NOT EXISTS (SELECT 1 FROM gateways g WHERE g.ano_mes_dia = t.ano_me
 """
 
 
-def _traffic_by_repository(spark: SparkSession, tables_dir: str, leaves: list[str]) -> DataFrame:
-    req = with_leaves(request_view(read_table(spark, tables_dir, "log_envelopes")), ["repository_name"] + leaves)
-    repos = read_table(spark, tables_dir, "repositories").select(
-        F.col(DAY_COLUMN).alias("_rday"), "nom_rpst_api_gtwy", "sigla"
-    )
-    return req.join(
-        sized_broadcast(repos),
-        (req["repository_name"] == repos["nom_rpst_api_gtwy"]) & (req[DAY_COLUMN] == repos["_rday"]),
-        "inner",
-    )
-
-
 def owner_traffic_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests rolled up by directorate > community > system code."""
-    req = with_leaves(request_view(read_table(spark, tables_dir, "log_envelopes")), ["repository_name"])
+    req = request_leaves(read_table(spark, tables_dir, "log_envelopes"), ["repository_name"])
     per_repo = req.groupBy(DAY_COLUMN, "repository_name").agg(F.count(F.lit(1)).alias("_n"))
     repos = read_table(spark, tables_dir, "repositories").select(
         F.col(DAY_COLUMN).alias("_rday"), "nom_rpst_api_gtwy", "sigla"
@@ -308,15 +296,24 @@ FROM j GROUP BY ROLLUP (nom_dret_cmne, nom_cmne, sig)
 def system_reuse_span(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reuse per owning system code over the whole span, across all its repositories' routes.
 
-    A single grouping-sets aggregation over the attached requests gives the
-    per-system clients, routes and active days in one pass; the owners of
-    those days are joined afterwards, at (system, day) grain.
+    Requests are counted per (day, repository, client, route) before any join.
+    A single grouping-sets aggregation over those counts gives the per-system
+    clients, routes and active days in one pass; the owners of those days are
+    joined afterwards, at (system, day) grain.
     """
-    req = _traffic_by_repository(spark, tables_dir, ["client_id", "method", "resource_path"])
-    req = req.where(F.length("client_id") >= S.MIN_CLIENT_ID_LENGTH).withColumn("_route", F.struct("method", "resource_path"))
-    sets = req.groupingSets(
+    keys = ["repository_name", "client_id", "method", "resource_path"]
+    req = request_leaves(read_table(spark, tables_dir, "log_envelopes"), keys)
+    calls = req.where(F.length("client_id") >= S.MIN_CLIENT_ID_LENGTH).groupBy(DAY_COLUMN, *keys).agg(F.count(F.lit(1)).alias("_calls"))
+    repos = read_table(spark, tables_dir, "repositories").select(
+        F.col(DAY_COLUMN).alias("_rday"), "nom_rpst_api_gtwy", "sigla"
+    )
+    owned_calls = calls.join(
+        sized_broadcast(repos),
+        (calls["repository_name"] == repos["nom_rpst_api_gtwy"]) & (calls[DAY_COLUMN] == repos["_rday"]),
+    ).withColumn("_route", F.struct("method", "resource_path"))
+    sets = owned_calls.groupingSets(
         [["sigla", "client_id"], ["sigla", "_route"], ["sigla", DAY_COLUMN]], "sigla", "client_id", "_route", DAY_COLUMN
-    ).agg(F.grouping_id().alias("_set"), F.count(F.lit(1)).alias("_n"))
+    ).agg(F.grouping_id().alias("_set"), F.sum("_calls").alias("_n"))
     # grouping_id bits: client_id 4, _route 2, day 1 (set when the column is aggregated away)
     per = sets.groupBy("sigla").agg(
         F.sum(F.when(F.col("_set") == 3, 1).otherwise(0)).cast("long").alias("clients"),

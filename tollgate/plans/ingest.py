@@ -14,7 +14,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tollgate.operators.events import explode_events, parse_messages, with_folder_day
+from tollgate.operators.events import explode_events, parse_messages, strip_envelope, with_folder_day
 from tollgate.operators.reshape import to_flat, to_nested
 from tollgate.schemas import DAY_COLUMN
 from tollgate.sinks import write_json_table, write_parquet_table, write_partitioned_json
@@ -27,7 +27,7 @@ def parsed_events(spark: SparkSession, landing_root: str, days: Iterable[int] |
     env = with_folder_day(scan_raw_logs(spark, landing_root, prefixes, base))
     if days is not None:
         env = env.where(env[DAY_COLUMN].isin([int(d) for d in days]))
-    return parse_messages(explode_events(env, ["source_file", DAY_COLUMN]))
+    return parse_messages(strip_envelope(explode_events(env), (DAY_COLUMN,)))
 
 
 def flat_rows(spark: SparkSession, landing_root: str, days: Iterable[int] | None, base: str | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tollgate.functions import scalars as S
-from tollgate.operators.events import request_view, with_leaves
+from tollgate.operators.events import request_leaves
 from tollgate.operators.stats import assign_sessions, count_if, null_safe_join
 from tollgate.plans.duckdb_sql import REQUESTS_CTE, client_sql, int_sql, leaf_sql, time_sql
 from tollgate.session import read_table
@@ -14,7 +14,7 @@ from tollgate.session import read_table
 
 def _requests(spark: SparkSession, tables_dir: str, leaves: list[str]) -> DataFrame:
     env = read_table(spark, tables_dir, "log_envelopes")
-    return with_leaves(request_view(env), leaves)
+    return request_leaves(env, leaves)
 
 
 def _client(c: str = "client_id"):
@@ -128,10 +128,12 @@ def error_burst_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int
     errs = req.where(code.between(500, 599)).select(
         "apigw_id", "method", "resource_path", S.parse_request_time("request_time").alias("t")
     ).where(F.col("t").isNotNull())
+    # request times are whole seconds: an outage becomes one row per second and route before any sort
+    errs = errs.groupBy("apigw_id", "t", "method", "resource_path").agg(F.count(F.lit(1)).alias("_errors"))
     sess = assign_sessions(errs, ["apigw_id"], "t", gap_minutes * 60, out="burst_start")
     return sess.groupBy("apigw_id", "burst_start").agg(
         F.max("t").alias("burst_end"),
-        F.count(F.lit(1)).alias("errors"),
+        F.sum("_errors").alias("errors"),
         F.count_distinct(F.struct("method", "resource_path")).alias("routes"),
     )
 

@@ -6,7 +6,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tollgate.functions import scalars as S
-from tollgate.operators.events import is_json_object, leaf, request_view, with_leaves
+from tollgate.operators.events import (
+    explode_events,
+    is_json_object,
+    leaf,
+    request_leaves,
+    request_view,
+    spread_small_input,
+    strip_envelope,
+)
 from tollgate.operators.stats import count_if
 from tollgate.plans.duckdb_sql import REQUESTS_CTE, leaf_sql, time_sql
 from tollgate.schemas import EXPECTED_MESSAGE_KEYS, LEAVES
@@ -63,8 +71,9 @@ def schema_drift_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     with no key; JSON keys are never NULL, so that group counts the messages
     and the whole report is one pass.
     """
-    req = request_view(read_table(spark, tables_dir, "log_envelopes"))
-    top = req.select(F.from_json("message", "map<string,string>").alias("m")).where(F.col("m").isNotNull())
+    events = strip_envelope(explode_events(spread_small_input(read_table(spark, tables_dir, "log_envelopes"))))
+    # out of a one-element generator, like every parsed message, so that the filter doesn't parse it again
+    top = events.select(F.explode(F.array(F.from_json("message", "map<string,string>"))).alias("m")).where(F.col("m").isNotNull())
     entries = F.concat(
         F.transform(F.map_entries("m"), lambda e: F.struct(e["key"].alias("key_name"), e["value"].isNull().alias("is_null"))),
         F.array(F.struct(F.lit(None).cast("string").alias("key_name"), F.lit(False).alias("is_null"))),
@@ -103,7 +112,7 @@ FROM s FULL JOIN e ON s.key_name = e.key_name
 
 def account_owner_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log groups whose envelopes come from an account other than the requests' account."""
-    req = with_leaves(request_view(read_table(spark, tables_dir, "log_envelopes")), ["account"])
+    req = request_leaves(read_table(spark, tables_dir, "log_envelopes"), ["account"])
     bad = req.where(F.col("account").isNotNull() & (F.col("account") != F.col("owner")))
     return bad.groupBy("logGroup", "owner", "account").agg(
         F.count(F.lit(1)).alias("events"),
@@ -132,17 +141,6 @@ def classify_messages(requests: DataFrame) -> DataFrame:
     return requests.withColumn("reason", reason)
 
 
-def quarantine_split(envelopes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean events, quarantined events with reason); together they are all events."""
-    classified = classify_messages(request_view(envelopes)).select(
-        "source_file", "envelope_index", F.col("event_index").cast("int").alias("event_index"),
-        "event_id", "event_ts", "ano_mes_dia", "reason", "message",
-    )
-    clean = classified.where(F.col("reason").isNull()).drop("reason")
-    bad = classified.where(F.col("reason").isNotNull())
-    return clean, bad
-
-
 def quarantine_bad_messages_job(spark: SparkSession, envelopes: DataFrame, out_dir: str) -> tuple[str, str]:
     """Write quarantined events and clean events to their own tables under out_dir.
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tollgate.functions import scalars as S
 from tollgate.operators import reuse as R
-from tollgate.operators.events import request_view, with_folder_day, with_leaves
+from tollgate.operators.events import request_leaves, with_folder_day
 from tollgate.operators.joins import broadcast_if_rows, check_mode
 from tollgate.plans.duckdb_sql import REQUESTS_CTE, client_sql, folder_day_sql, leaf_sql
 from tollgate.schemas import DAY_COLUMN, FACT_COLUMNS
@@ -41,7 +41,7 @@ def fact_requests_from_envelopes(envelopes: DataFrame, first_day: int, last_day:
     """(ano_mes_dia, key, method, resource_path, client_id) of the envelopes of folder days first..last."""
     log_key, _ = _MODE_KEY[check_mode(mode)]
     env = with_folder_day(envelopes).where(F.col(DAY_COLUMN).between(first_day, last_day))
-    req = with_leaves(request_view(env.drop(DAY_COLUMN)), [log_key, "method", "resource_path", "client_id"])
+    req = request_leaves(env.drop(DAY_COLUMN), [log_key, "method", "resource_path", "client_id"])
     return req.select(DAY_COLUMN, F.col(log_key).alias("_key"), "method", "resource_path", "client_id")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollgate.operators import reuse as R
-from tollgate.operators.events import request_view, with_leaves
+from tollgate.operators.events import request_leaves
 from tollgate.plans.duckdb_sql import REQUESTS_CTE, client_sql, leaf_sql
 from tollgate.session import read_table
 
@@ -18,7 +18,7 @@ from tollgate.session import read_table
 def client_requests(envelopes: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Requests of application clients with the route leaves."""
     cols = ["method", "resource_path", "client_id"] + list(extra or [])
-    req = with_leaves(request_view(envelopes), cols)
+    req = request_leaves(envelopes, cols)
     return R.filter_clients(req.select("ano_mes_dia", *cols))
 
 
@@ -75,7 +75,7 @@ def route_reuse_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_clients_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests (exact) and estimated distinct application clients per day and gateway."""
     env = read_table(spark, tables_dir, "log_envelopes")
-    req = with_leaves(request_view(env), ["apigw_id", "client_id"])
+    req = request_leaves(env, ["apigw_id", "client_id"])
     client = F.when(F.length("client_id") >= 10, F.col("client_id"))
     return req.groupBy("ano_mes_dia", "apigw_id").agg(
         F.count(F.lit(1)).alias("requests"),

@@ -1,7 +1,7 @@
 """Traffic, health and latency reports over the delivered requests.
 
 Every report reads the envelope table, explodes each envelope's events once
-and parses each message once (`request_view`); redelivered copies count as
+and parses each message once (`request_leaves`); redelivered copies count as
 requests.  Leaves are text exactly as logged, NULL when missing, JSON null or
 when the message is not JSON.  Integers are read leniently: spaces trimmed,
 digits only, else NULL.
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tollgate.functions import scalars as S
-from tollgate.operators.events import is_json_object, request_view, with_leaves
+from tollgate.operators.events import is_json_object, request_leaves
 from tollgate.operators.reuse import rank_rows
 from tollgate.operators.stats import count_if, null_safe_join, percentiles_from_histogram
 from tollgate.plans.duckdb_sql import REQUESTS_CTE, client_sql, int_sql, leaf_sql, time_sql
@@ -22,7 +22,7 @@ from tollgate.session import read_table
 
 def _requests(spark: SparkSession, tables_dir: str, leaves: list[str]) -> DataFrame:
     env = read_table(spark, tables_dir, "log_envelopes")
-    return with_leaves(request_view(env), leaves)
+    return request_leaves(env, leaves)
 
 
 _GW = leaf_sql("apigw.apigw_id")

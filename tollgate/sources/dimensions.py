@@ -49,19 +49,6 @@ def scan_dimension(spark: SparkSession, path: str, name: str, fmt: str = "parque
     return df.where(pred) if pred is not None else df
 
 
-def repeated_keys(snapshot: DataFrame, key: str, day: str = DAY_COLUMN) -> DataFrame:
-    """(day, key, copies) for every key that occurs more than once on a day."""
-    return snapshot.groupBy(day, key).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
-
-
-def assert_unique_keys(snapshot: DataFrame, key: str, label: str, day: str = DAY_COLUMN) -> None:
-    """Raise before any write when a snapshot repeats a key on a day."""
-    bad = repeated_keys(snapshot, key, day).limit(5).collect()
-    if bad:
-        sample = ", ".join(f"{r[day]}/{r[key]!r} x{r['copies']}" for r in bad)
-        raise ValueError(f"{label}: repeated keys in snapshot ({sample})")
-
-
 def check_snapshot(snapshot: DataFrame, key: str, label: str, day: str = DAY_COLUMN) -> int:
     """Validate a snapshot and return its row count, in one small job.
 
@@ -81,8 +68,3 @@ def check_snapshot(snapshot: DataFrame, key: str, label: str, day: str = DAY_COL
             f"{label}: snapshot not ok, missing or repeated keys ({row['bad']} keys, e.g. {ex[0]}/{ex[1]!r} x{ex[2]})"
         )
     return int(row["rows"] or 0)
-
-
-def assert_snapshot_ok(snapshot: DataFrame, key: str, label: str, day: str = DAY_COLUMN) -> None:
-    """Raise before any write when a snapshot day has NULL or empty keys or repeats a key."""
-    check_snapshot(snapshot, key, label, day)

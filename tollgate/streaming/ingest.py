@@ -13,7 +13,6 @@ already partitioned by day.
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 from tollgate.functions import scalars as S
 from tollgate.plans.ingest import ingest_flat
@@ -52,8 +51,3 @@ def ingest_incremental(
     if query.exception():
         raise RuntimeError(str(query.exception()))
     return touched
-
-
-def read_flat_table(spark: SparkSession, table: str):
-    spark.catalog.refreshTable(table)
-    return spark.table(table).where(F.col("ano_mes_dia").isNotNull())
