@@ -13,7 +13,7 @@ import math
 import pytest
 
 from oracle import duckdb_rows, normalise
-from tollgate.plans import clients, dimensions, inventory, landing, quality, reuse_fact, reuse_reports, traffic
+from tollgate.plans import clients, dimensions, fact_refresh, inventory, landing, quality, reuse_fact, reuse_reports, traffic
 
 CASES = [
     (reuse_reports, "route_reuse_report", "ROUTE_REUSE_SQL"),
@@ -49,6 +49,10 @@ CASES = [
     (inventory, "signing_key_usage", None),
     (inventory, "top_error_messages", None),
     (inventory, "error_burst_sessions", None),
+    (inventory, "clients_on_old_versions", None),
+    (inventory, "duplicate_operations", None),
+    (fact_refresh, "reconcile_reuse_fact", None),
+    (fact_refresh, "refresh_reuse_fact_nightly", None),
     (landing, "landing_manifest_daily", None),
     (landing, "days_to_reprocess", None),
     (landing, "landing_day_summary", None),

@@ -83,6 +83,6 @@ def test_ingest_day_registers_the_nested_table(spark):
     write_raw(f"{base}/landing/2024/03/05/02/f.gz", [envelope([MSG, MSG])], compress=True)
     path = tempfile.mkdtemp(prefix="nested-")
     name = f"nested_{uuid.uuid4().hex[:8]}"
-    out = I.ingest_day(spark, f"{base}/landing", name, path, 20240305, base=base)
+    out = I.ingest_nested(spark, f"{base}/landing", name, path, [20240305], base=base)
     assert out.count() == 2
     assert [r[0] for r in spark.sql(f"SHOW PARTITIONS {name}").collect()] == ["ano_mes_dia=20240305"]

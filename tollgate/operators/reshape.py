@@ -15,6 +15,7 @@ from tollgate.operators.events import MSG, leaf
 from tollgate.schemas import (
     ANALYSIS_VIEW,
     DAY_COLUMN,
+    FIELD_MAP,
     FLAT_ORDER,
     FLAT_SOURCES,
     LEAVES,
@@ -65,6 +66,26 @@ def flatten_logs(nested: DataFrame) -> DataFrame:
     return nested.select(*[F.col(path).alias(view) for path, view in ANALYSIS_VIEW], F.col(DAY_COLUMN))
 
 
+def analysis_rows(nested: DataFrame, layout: str) -> DataFrame:
+    """A nested table of any layout in the analysis view's columns, matched by the leaf they hold.
+
+    Latencies are INT whatever the layout stores.  The shallow layout has no
+    authorizer endpoint id, so that column is NULL there.
+    """
+    stored: dict = {}
+    for path, source, _ in NESTED_LAYOUTS[layout]:
+        stored.setdefault(source, path)
+    cols = []
+    for source, _, view, _, _ in FIELD_MAP:
+        if view is None:
+            continue
+        value = F.col(stored[source]) if source in stored else F.lit(None).cast("string")
+        if source.endswith(".latency"):
+            value = S.lenient_int(value.cast("string"))
+        cols.append(value.alias(view))
+    return nested.select(*cols, F.col(DAY_COLUMN))
+
+
 def to_flat(parsed: DataFrame, day: Column | int | None = None, msg: str = MSG) -> DataFrame:
     """Parsed messages to the 39-column flat table: 30 texts, 8 INTs, 1 timestamp."""
     cols = []

@@ -60,18 +60,22 @@ def ingest_flat(
     return write_parquet_table(spark, rows, table, table_path, DAY_COLUMN, days)
 
 
-def ingest_day(
+def ingest_nested(
     spark: SparkSession,
     landing_root: str,
     table: str,
     table_path: str,
-    day: int,
+    days: Iterable[int],
     layout: str = "canonical",
     base: str | None = None,
 ) -> DataFrame:
-    """One day of raw logs into the nested JSON table, registered in the catalog."""
-    nested = to_nested(parsed_events(spark, landing_root, [day], base), layout=layout)
-    return write_json_table(spark, nested, table, table_path, DAY_COLUMN, [day])
+    """Raw logs of the given days into a nested JSON table, registered in the catalog.
+
+    Returns those days read back through the catalog.
+    """
+    days = [int(d) for d in days]
+    nested = to_nested(parsed_events(spark, landing_root, days, base), layout=layout).hint("rebalance", DAY_COLUMN)
+    return write_json_table(spark, nested, table, table_path, DAY_COLUMN, days)
 
 
 def backfill_nested_days(
@@ -84,6 +88,6 @@ def backfill_nested_days(
 ) -> None:
     """Nested JSON files for a range of days (all when None) in one scan and one
     write, partitioned by the folder day; no catalog entry."""
-    nested = to_nested(parsed_events(spark, landing_root, days, base), layout=layout)
+    nested = to_nested(parsed_events(spark, landing_root, days, base), layout=layout).hint("rebalance", DAY_COLUMN)
     write_partitioned_json(nested, out_path, DAY_COLUMN)
 

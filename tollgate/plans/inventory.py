@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tollgate.functions import scalars as S
@@ -149,3 +149,77 @@ SELECT apigw_id, MIN(t) AS burst_start, MAX(t) AS burst_end, COUNT(*) AS errors,
        COUNT(DISTINCT {{'m': method, 'p': resource_path}}) AS routes
 FROM s GROUP BY apigw_id, sid
 """
+
+
+def clients_on_old_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Old API versions still called although the same route has a newer one, with the clients that stayed behind."""
+    req = _requests(spark, tables_dir, ["method", "resource_path", "client_id"])
+    versioned = r"^/v([0-9]{1,9})(/[\s\S]*)$"
+    req = req.where((F.length("client_id") >= S.MIN_CLIENT_ID_LENGTH) & F.col("resource_path").rlike(versioned)).select(
+        "method",
+        F.regexp_extract("resource_path", versioned, 2).alias("path"),
+        F.regexp_extract("resource_path", versioned, 1).cast("int").alias("version"),
+        "client_id",
+        "ano_mes_dia",
+    )
+    calls = req.groupBy("method", "path", "version", "client_id").agg(
+        F.count(F.lit(1)).alias("_calls"), F.max("ano_mes_dia").alias("_last_day")
+    )
+    newest_of_client = F.max("version").over(Window.partitionBy("method", "path", "client_id"))
+    versions = calls.withColumn("_newest", newest_of_client).groupBy("method", "path", "version").agg(
+        F.count(F.lit(1)).alias("clients"),
+        count_if(F.col("_newest") == F.col("version")).alias("stuck_clients"),
+        F.sum("_calls").alias("requests"),
+        F.max("_last_day").alias("last_day"),
+    )
+    newest = F.max("version").over(Window.partitionBy("method", "path"))
+    return versions.withColumn("_newest", newest).where(F.col("version") < F.col("_newest")).drop("_newest")
+
+
+CLIENTS_ON_OLD_VERSIONS_SQL = REQUESTS_CTE + f"""
+, r AS (SELECT {_METHOD} AS method, {_PATH} AS route, {client_sql()} AS client, ano_mes_dia FROM req),
+v AS (SELECT method, substr(route, strpos(substr(route, 2), '/') + 1) AS path,
+             CAST(substr(route, 3, strpos(substr(route, 2), '/') - 2) AS INTEGER) AS version, client, ano_mes_dia
+      FROM r WHERE client IS NOT NULL AND regexp_matches(route, '^/v[0-9]{{1,9}}/'))
+SELECT method, path, version, COUNT(DISTINCT client) AS clients,
+       COUNT(DISTINCT client) FILTER (WHERE NOT EXISTS (SELECT 1 FROM v n WHERE n.method IS NOT DISTINCT FROM v.method
+             AND n.path = v.path AND n.client = v.client AND n.version > v.version)) AS stuck_clients,
+       COUNT(*) AS requests, MAX(ano_mes_dia) AS last_day
+FROM v WHERE EXISTS (SELECT 1 FROM v n WHERE n.method IS NOT DISTINCT FROM v.method AND n.path = v.path AND n.version > v.version)
+GROUP BY 1, 2, 3
+"""
+
+
+def operation_name(path: str) -> Column:
+    """A route without its version segment, trailing slash and parameter names."""
+    name = F.regexp_replace(F.regexp_replace(path, r"^/v[0-9]+(?=/|\z)", ""), r"/\z", "")
+    return F.regexp_replace(name, r"(?<=/|^)\{[^/]*\}(?=/|\z)", "{}")
+
+
+def duplicate_operations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Operations that several repositories offer separately, candidates for one shared API."""
+    req = _requests(spark, tables_dir, ["method", "resource_path", "repository_name", "client_id"])
+    for c in ("method", "resource_path", "repository_name"):
+        req = req.where(~S.is_missing_text(c))
+    calls = req.groupBy(
+        "method", operation_name("resource_path").alias("operation"), "repository_name", "resource_path", _client().alias("_client")
+    ).agg(F.count(F.lit(1)).alias("_calls"))
+    out = calls.groupBy("method", "operation").agg(
+        F.count_distinct("repository_name").alias("repositories"),
+        F.count_distinct("resource_path").alias("routes"),
+        F.count_distinct("_client").alias("clients"),
+        F.sum("_calls").alias("requests"),
+    )
+    return out.where(F.col("repositories") > 1)
+
+
+DUPLICATE_OPERATIONS_SQL = REQUESTS_CTE + f"""
+, r AS (SELECT {_METHOD} AS method, {_PATH} AS route, {leaf_sql('repository_name')} AS repository, {client_sql()} AS client FROM req),
+o AS (SELECT *, regexp_replace(regexp_replace(route, '^/v[0-9]+(/|$)', '\\1'), '/$', '') AS plain FROM r
+      WHERE coalesce(method, '') NOT IN ('', '-', '(none)') AND coalesce(route, '') NOT IN ('', '-', '(none)')
+        AND coalesce(repository, '') NOT IN ('', '-', '(none)'))
+SELECT method, list_aggregate(list_transform(string_split(plain, '/'),
+           lambda x: CASE WHEN x LIKE '{{%}}' THEN '{{}}' ELSE x END), 'string_agg', '/') AS operation,
+       COUNT(DISTINCT repository) AS repositories, COUNT(DISTINCT route) AS routes, COUNT(DISTINCT client) AS clients, COUNT(*) AS requests
+FROM o GROUP BY 1, 2 HAVING COUNT(DISTINCT repository) > 1
+"""

@@ -94,6 +94,20 @@ def file_manifest(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def compact_and_compare(spark: SparkSession, table: str, table_path: str) -> DataFrame:
+    """Compact every day that has several files; rows, files and bytes per day, before and after."""
+    # read now: compaction replaces these files
+    before = files_per_day(spark, table_path).checkpoint()
+    days = [r[0] for r in before.where(F.col("files") > 1).select("ano_mes_dia").collect()]
+    rows = compact_partitions(spark, table, table_path, days).groupBy("ano_mes_dia").agg(F.count(F.lit(1)).alias("rows"))
+    after = files_per_day(spark, table_path).toDF("ano_mes_dia", "files_after", "bytes_after")
+    return (
+        rows.join(before.toDF("ano_mes_dia", "files_before", "bytes_before"), "ano_mes_dia")
+        .join(after, "ano_mes_dia")
+        .select("ano_mes_dia", "rows", "files_before", "bytes_before", "files_after", "bytes_after")
+    )
+
+
 def files_per_day(spark: SparkSession, path: str) -> DataFrame:
     """Number of data files and bytes per day partition."""
     return file_manifest(spark, path).groupBy("ano_mes_dia").agg(

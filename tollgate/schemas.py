@@ -248,7 +248,7 @@ def _insert_after(rows, prefix, extra):
 
 
 NESTED_SHALLOW = _insert_after(NESTED_SHALLOW, _REQ, _shallow_rsp)
-NESTED_SHALLOW = _insert_after(NESTED_SHALLOW, _TRC, _shallow_itg)
+NESTED_SHALLOW = _insert_after(NESTED_SHALLOW, _RSP, _shallow_itg)
 NESTED_SHALLOW = NESTED_SHALLOW + _shallow_aut
 
 NESTED_LAYOUTS = {

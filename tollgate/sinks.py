@@ -39,11 +39,19 @@ def overwrite_parquet(df: DataFrame, path: str) -> None:
 
 
 def declare_table(spark: SparkSession, name: str, schema: T.StructType, path: str, key: str, fmt: str) -> None:
-    """CREATE TABLE IF NOT EXISTS over a location; refuses a name bound elsewhere."""
+    """CREATE TABLE IF NOT EXISTS over a location; refuses a name bound elsewhere.
+
+    Columns that an existing table lacks are added to it; rows of older files
+    have NULL there, and those files stay as they are.
+    """
     if spark.catalog.tableExists(name):
         location = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").collect()
         if location and location[0]["data_type"].rstrip("/").replace("file:", "") != path.rstrip("/").replace("file:", ""):
             raise ValueError(f"table {name} already points at {location[0]['data_type']}, not {path}")
+        known = {c.lower() for c in spark.table(name).columns}
+        new = T.StructType([f for f in schema.fields if f.name.lower() not in known])
+        if new.fields:
+            spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({_ddl(new)})")
         return
     spark.sql(
         f"CREATE TABLE {name} ({_ddl(schema)}) USING {fmt} PARTITIONED BY ({key}) LOCATION '{path}'"

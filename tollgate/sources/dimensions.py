@@ -15,9 +15,17 @@ from pyspark.sql import types as T
 from tollgate.schemas import DAY_COLUMN, GATEWAY_SCHEMA, OWNER_SCHEMA, REPOSITORY_SCHEMA
 
 SCHEMAS = {"repositories": REPOSITORY_SCHEMA, "gateways": GATEWAY_SCHEMA, "owners": OWNER_SCHEMA}
+JSON_EXPORTS = {"gateways"}
 KEYS = {"repositories": "nom_rpst_api_gtwy", "gateways": "codApiGtwy", "owners": "sig"}
 
 
+# CSV exports keep NULL apart from empty text, and quotes, padding and line breaks as they are.
+CSV_OPTIONS = {
+    "header": True, "quoteAll": True, "escape": '"', "nullValue": "\\N", "emptyValue": "", "multiLine": True,
+    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+}
+
+
 def _with_folder_day(df: DataFrame) -> DataFrame:
     """Takes the snapshot day from a day-partitioned folder where the file itself has none."""
     folder = F.regexp_extract(F.col("_metadata.file_path"), f"/{DAY_COLUMN}=([0-9]+)/", 1)
@@ -49,6 +57,34 @@ def scan_dimension(spark: SparkSession, path: str, name: str, fmt: str = "parque
     return df.where(pred) if pred is not None else df
 
 
+def load_snapshots(spark: SparkSession, exports: dict[str, str], days=None) -> DataFrame:
+    """Rows of day-partitioned snapshot exports (see write_snapshots), one table after another.
+
+    exports maps repositories, gateways or owners to its folder.  The day comes
+    from the folder name, and only the folders of the chosen days are read.
+    Columns that a table lacks are NULL.
+    """
+    out = None
+    for name, path in exports.items():
+        reader = spark.read.schema(SCHEMAS[name])
+        rows = reader.json(path) if name in JSON_EXPORTS else reader.options(**CSV_OPTIONS).csv(path)
+        if days is not None:
+            rows = rows.where(F.col(DAY_COLUMN).isin([int(d) for d in days]))
+        rows = rows.withColumn("table_name", F.lit(name))
+        out = rows if out is None else out.unionByName(rows, allowMissingColumns=True)
+    keys = ["table_name", DAY_COLUMN, "codApiGtwy", "nom_rpst_api_gtwy", "sig"]
+    return out.select(*[c for c in keys if c in out.columns], *[c for c in out.columns if c not in keys])
+
+
+def write_snapshots(snapshot: DataFrame, name: str, path: str) -> None:
+    """A snapshot table as daily exports: gateways as gzip JSON lines, the others as CSV."""
+    writer = snapshot.select(*SCHEMAS[name].names).write.partitionBy(DAY_COLUMN)
+    if name in JSON_EXPORTS:
+        writer.json(path, compression="gzip")
+    else:
+        writer.options(**CSV_OPTIONS).csv(path)
+
+
 def check_snapshot(snapshot: DataFrame, key: str, label: str, day: str = DAY_COLUMN) -> int:
     """Validate a snapshot and return its row count, in one small job.
 
