@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 import random
-import statistics
 
 from pyspark.sql import functions as F
 
+from oracle import duckdb_rows
+from tollgate.operators.events import request_leaves
 from tollgate.operators.graph import connected_components
 from tollgate.operators.stats import assign_sessions, nearest_rank_percentiles
 from tollgate.plans import models as MO
+from tollgate.plans.duckdb_sql import REQUESTS_CTE, int_sql, leaf_sql
+from tollgate.session import read_table
 
 
 def test_sessions_match_brute_force(spark):
@@ -77,33 +81,78 @@ def test_nearest_rank_percentiles_match_brute_force(spark):
             assert got_p == vals[rank - 1]
 
 
-def test_latency_model_matches_pandas(spark):
+def _lower_median(values):
+    return sorted(values)[(len(values) + 1) // 2 - 1]
+
+
+def test_latency_baselines_match_brute_force(spark):
     rnd = random.Random(2)
-    rows = [(m, "/r", rnd.choice([10, 12, 15, 18, 20, 400])) for m in ["GET", "POST"] for _ in range(51)]
-    df = spark.createDataFrame(rows, "method string, resource_path string, latency_ms int")
-    model = {r.method: (r.median, r.mad, r.n) for r in MO.fit_latency_model(df).collect()}
-    for m in ["GET", "POST"]:
-        vals = sorted(v for k, _, v in rows if k == m)
-        med = vals[(len(vals) + 1) // 2 - 1]
-        devs = sorted(abs(v - med) for v in vals)
-        mad = devs[(len(devs) + 1) // 2 - 1]
-        assert model[m] == (med, mad, len(vals))
-    scored = MO.score_latency(df, MO.fit_latency_model(df)).where(F.col("latency_ms") == 400).collect()
-    assert all(r.is_anomaly for r in scored)
-
-
-def test_forecast_is_the_seasonal_mean(spark):
+    rows = [(f, m, "/r", rnd.choice([10, 12, 15, 18, 20, 400])) for f in (0, 1) for m in ["GET", "POST", None] for _ in range(51)]
+    df = spark.createDataFrame(rows, "fold int, method string, resource_path string, latency_ms int")
+    routes, overall = MO.fit_latency_model(df)
+    got = {(r.fold, r.method): r for r in routes.collect()} | {r.fold: r for r in overall.collect()}
+    assert len(got) == 8
+    for key, row in got.items():
+        logs = [math.log1p(v) for f, m, _, v in rows if key in (f, (f, m))]
+        center = _lower_median(logs)
+        assert row.n == len(logs)
+        assert math.isclose(row.median, center) and math.isclose(row.mad, _lower_median([abs(x - center) for x in logs]))
+
+
+def test_rare_and_constant_routes_are_judged_too(spark):
+    # made-up latencies: a busy route, a constant one, and one that the model has never seen
+    busy = [(0, "GET", "/busy", 50 + i % 20) for i in range(200)]
+    constant = [(0, "GET", "/constant", 40)] * 30
+    schema = "fold int, method string, resource_path string, latency_ms int"
+    model = MO.fit_latency_model(spark.createDataFrame(busy + constant, schema))
+    judged = [(0, "GET", r, ms) for r in ("/busy", "/constant", "/new") for ms in (52, 5000)]
+    got = {(r.resource_path, r.latency_ms): r.is_anomaly for r in MO.score_latency(spark.createDataFrame(judged, schema), model).collect()}
+    assert all(got[(r, 5000)] for r in ("/busy", "/constant", "/new"))
+    assert not got[("/busy", 52)] and not got[("/new", 52)]
+
+
+def test_every_request_with_a_latency_is_scored_once(spark, odd):
+    rows = MO.latency_anomaly_model(spark, odd)
+    _, want = duckdb_rows(odd, REQUESTS_CTE + f"SELECT COUNT(*) FROM req WHERE {int_sql(leaf_sql('transaction.response.latency'))} IS NOT NULL")
+    assert rows.count() == want[0][0]
+    assert rows.where(F.col("score").isNull()).count() == 0
+
+
+def test_forecast_covers_the_week_from_all_history(spark):
     start = dt.datetime(2024, 3, 29, 0, 0)
-    rows = []
-    for w in range(1, 4):
-        for h in range(0, 168, 7):
-            rows.append(("gw", start - dt.timedelta(weeks=w) + dt.timedelta(hours=h), w * 10 + h % 5))
+    rows = [("old", start - dt.timedelta(weeks=w) + dt.timedelta(hours=h), w + h % 5) for w in range(1, 7) for h in range(0, 168, 7)]
+    rows += [("new", start - dt.timedelta(hours=24), 4), ("new", start + dt.timedelta(days=900), 1)]  # the last is a wrong clock
     counts = spark.createDataFrame(rows, "apigw_id string, hour timestamp, requests bigint")
-    fc = {r.hour: r.forecast for r in MO.forecast_week(counts, F.lit(start).cast("timestamp"), weeks=3).collect()}
-    for h in range(0, 168, 7):
-        vals = [w * 10 + h % 5 for w in range(1, 4)]
-        assert abs(fc[start + dt.timedelta(hours=h)] - statistics.mean(vals)) < 1e-9
-    assert len(fc) == len(range(0, 168, 7))
+    got = {(r.apigw_id, r.hour): r.forecast for r in MO.forecast_week(counts, F.lit(start).cast("timestamp")).collect()}
+    assert len(got) == 2 * 168
+    for gateway, first in (("old", 6 * 168), ("new", 24)):
+        past = {hour: n for g, hour, n in rows if g == gateway and hour < start}
+        level = sum(past.values()) / first
+        for h in range(168):
+            hour = start + dt.timedelta(hours=h)
+            same = [hour - dt.timedelta(weeks=w) for w in range(1, 8) if hour - dt.timedelta(weeks=w) >= start - dt.timedelta(hours=first)]
+            want = (sum(past.get(x, 0) for x in same) + MO.PRIOR_WEEKS * level) / (len(same) + MO.PRIOR_WEEKS)
+            assert math.isclose(got[(gateway, hour)], want)
+
+
+def test_forecast_beats_the_same_hour_of_the_last_week(spark, sf01):
+    requests = request_leaves(read_table(spark, sf01, "log_envelopes"), ["apigw_id", "request_time"])
+    counts = MO.hourly_counts(requests).cache()
+    start = dt.datetime(2024, 3, 24)
+    forecast = {(r.apigw_id, r.hour): r.forecast for r in MO.forecast_week(counts, F.lit(start).cast("timestamp")).collect()}
+    known = {(r.apigw_id, r.hour): r.requests for r in counts.collect()}
+    ours = sum((value - known.get(key, 0)) ** 2 for key, value in forecast.items())
+    last_week = sum((known.get((g, hour - dt.timedelta(weeks=1)), 0) - known.get((g, hour), 0)) ** 2 for g, hour in forecast)
+    assert ours < last_week
+
+
+def test_clients_with_few_requests_have_no_behaviour_cluster(spark, sf01):
+    rows = MO.client_behavior_clusters(spark, sf01).collect()
+    assert len({r.client_id for r in rows}) == len(rows)
+    assert all((r.cluster == MO.TOO_FEW) == (r.requests < MO.MIN_REQUESTS) for r in rows)
+    shares = [r.share_get + r.share_post + r.share_put + r.share_patch + r.share_delete + r.share_other for r in rows]
+    assert all(math.isclose(x, 1) for x in shares)
+    assert len({r.cluster for r in rows}) > 2
 
 
 def test_route_reuse_plan_reads_one_column_and_stays_in_the_jvm(spark, odd):
