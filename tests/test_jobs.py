@@ -5,6 +5,7 @@ Inputs are small hand-made tables and raw files; every value is made up.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 import uuid
@@ -14,10 +15,15 @@ from pyspark.sql import functions as F
 
 from helpers import envelope, envelope_rows, message, write_raw
 from tollgate.plans import export as X
+from tollgate.plans import fact_refresh as FR
 from tollgate.plans import ingest as I
 from tollgate.plans import maintenance as M
+from tollgate.plans import quality as Q
 from tollgate.plans import reuse_fact as RF
-from tollgate.schemas import REPOSITORY_ATTRIBUTES
+from tollgate.schemas import OWNER_SCHEMA, REPOSITORY_ATTRIBUTES
+from tollgate.sinks import write_parquet_table
+from tollgate.sources import dimensions as D
+from tollgate.sources.tables import scan_parquet_typed
 
 
 def _name(prefix: str) -> str:
@@ -149,7 +155,8 @@ def test_incremental_ingest_restarts_and_late_files(spark):
     assert ingest_incremental(spark, root, table, table_path, checkpoint, base) == [[20240301, 20240302]]
     day2 = sorted(os.listdir(f"{table_path}/ano_mes_dia=20240302"))
     assert ingest_incremental(spark, root, table, table_path, checkpoint, base) == []
-    _landing(root, ("2024", "03", "01", "23"), "late-for-day-1", 4, first_id=20)
+    # one folder deeper than the others; the batch reader takes it too
+    _landing(root, ("2024", "03", "01", "23"), "retry/late-for-day-1", 4, first_id=20)
     assert ingest_incremental(spark, root, table, table_path, checkpoint, base) == [[20240301]]
     assert sorted(os.listdir(f"{table_path}/ano_mes_dia=20240302")) == day2
     spark.catalog.refreshTable(table)
@@ -228,3 +235,67 @@ def _raw_envelopes(spark, root, base):
     from tollgate.sources.raw import scan_raw_logs
 
     return scan_raw_logs(spark, root, None, base)
+
+
+def test_clean_events_reach_the_log_table_and_others_the_quarantine(spark, tmp_path):
+    good, no_route, no_time = _req("app-client-1"), _req("app-client-2", path=""), _req("app-client-3")
+    no_time["transaction"]["request"]["request_time"] = "yesterday"
+    path = "landing/2024/03/01/10/a"
+    name = _name("checked")
+    bad = Q.ingest_with_quarantine(spark, envelope_rows(spark, [(path, envelope([good, no_route, no_time, "cut {"]))]), f"{name}_log", f"{name}_bad", str(tmp_path))
+    assert sorted((r.event_index, r.reason) for r in bad.collect()) == [(1, "missing_route"), (2, "bad_time"), (3, "not_json")]
+    assert [r.cod_idef_clie_gerd for r in spark.table(f"{name}_log").collect()] == ["app-client-1"]
+    again = Q.ingest_with_quarantine(spark, envelope_rows(spark, [(path, envelope([good]))]), f"{name}_log", f"{name}_bad", str(tmp_path))
+    assert again.count() == 0 and spark.table(f"{name}_log").count() == 1
+
+
+def test_new_columns_join_an_existing_table(spark, tmp_path):
+    name, path = _name("widened"), str(tmp_path / "t")
+    write_parquet_table(spark, spark.createDataFrame([(1, 20240301)], "a int, ano_mes_dia int"), name, path, "ano_mes_dia", [20240301])
+    old = sorted(os.listdir(f"{path}/ano_mes_dia=20240301"))
+    write_parquet_table(spark, spark.createDataFrame([("x", 2, 20240302)], "b string, a int, ano_mes_dia int"), name, path, "ano_mes_dia", [20240302])
+    assert sorted((r.a, r.b) for r in spark.table(name).collect()) == [(1, None), (2, "x")]
+    assert sorted(os.listdir(f"{path}/ano_mes_dia=20240301")) == old
+    typed = scan_parquet_typed(spark, path, spark.table(name).schema)
+    assert typed.exceptAll(spark.table(name)).isEmpty()
+
+
+def test_refresh_builds_only_days_with_new_files(spark, tmp_path):
+    repos, owners = _dims(spark, [20240301, 20240302])
+    logs = _logs(spark)
+    early, late = [r[0] for r in logs.select("source_file").distinct().orderBy("source_file").collect()]
+    name, path, record = _name("nightly"), str(tmp_path / "fact"), str(tmp_path / "used")
+
+    def run(day, landed):
+        files = spark.createDataFrame(landed, "path string, landed_at timestamp")
+        fact = FR.refresh_reuse_fact(spark, logs, files, repos, owners, dt.date(2024, 3, day), name, path, record)
+        return {r[0]: r[1] for r in fact.groupBy("ano_mes_dia_tran").agg(F.sum("num_requ_pont_fina_api_gtwy")).collect()}
+
+    landed = [(late, dt.datetime(2024, 3, 2, 5))]
+    assert run(2, landed) == {}
+    assert run(3, landed) == {20240302: 1}
+    files = sorted(os.listdir(f"{path}/ano_mes_dia_tran=20240302"))
+    # the first day's file lands two days late; the run builds that day and its own day before, which is empty
+    landed.append((early, dt.datetime(2024, 3, 3, 5)))
+    assert run(4, landed) == {20240301: 3, 20240302: 1}
+    assert sorted(os.listdir(f"{path}/ano_mes_dia_tran=20240302")) == files
+    assert run(4, landed) == {20240301: 3, 20240302: 1}
+
+
+def test_snapshot_exports_keep_every_text(spark, tmp_path):
+    texts = [None, "", " padded ", 'a "quote", and comma', "two\nlines", "00123", "back\\slash", "ção"]
+    rows = [(f"s{i}", x, "-", None, "", 20240301 + i % 2) for i, x in enumerate(texts)]
+    owners = spark.createDataFrame(rows, OWNER_SCHEMA)
+    D.write_snapshots(owners, "owners", str(tmp_path / "owners"))
+    back = D.load_snapshots(spark, {"owners": str(tmp_path / "owners")}).select(*owners.columns)
+    assert sorted(map(tuple, back.collect())) == rows
+    one = D.load_snapshots(spark, {"owners": str(tmp_path / "owners")}, [20240302])
+    assert one.count() == len(texts) // 2
+    plan = one._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(ano_mes_dia" in plan
+
+
+def test_compaction_compares_files_before_and_after(spark):
+    _, table, path = _flat_table(spark)
+    for r in M.compact_and_compare(spark, table, path).collect():
+        assert r.files_before > r.files_after == 1 and r.bytes_before > 0 and r.bytes_after > 0 and r.rows > 0

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tollgate.functions import scalars as S
@@ -14,11 +14,15 @@ from tollgate.operators.events import (
     request_view,
     spread_small_input,
     strip_envelope,
+    with_folder_day,
+    with_leaves,
 )
+from tollgate.operators.reshape import to_flat
 from tollgate.operators.stats import count_if
 from tollgate.plans.duckdb_sql import REQUESTS_CTE, leaf_sql, time_sql
-from tollgate.schemas import EXPECTED_MESSAGE_KEYS, LEAVES
-from tollgate.session import read_table
+from tollgate.schemas import DAY_COLUMN, EXPECTED_MESSAGE_KEYS, LEAVES
+from tollgate.session import read_table, scratch_dir
+from tollgate.sinks import write_parquet_table
 
 
 def placeholder_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -128,44 +132,47 @@ FROM req WHERE {leaf_sql('aws_account_id')} IS NOT NULL AND {leaf_sql('aws_accou
 """
 
 
-def classify_messages(requests: DataFrame) -> DataFrame:
-    """Add reason: not_json, missing_route, bad_time, or NULL for a clean event."""
-    method = leaf("apigw.http_method")
-    path = leaf("apigw.resource_path")
-    t = S.parse_request_time(leaf("transaction.request.request_time"))
-    reason = (
+def rejection_reason() -> Column:
+    """not_json, missing_route, bad_time, or NULL for a clean event; needs message and the REASON_LEAVES columns."""
+    no_route = (F.coalesce("method", F.lit("")) == "") | (F.coalesce("resource_path", F.lit("")) == "")
+    return (
         F.when(~is_json_object("message"), F.lit("not_json"))
-        .when(method.isNull() | (method == "") | path.isNull() | (path == ""), F.lit("missing_route"))
-        .when(t.isNull(), F.lit("bad_time"))
+        .when(no_route, F.lit("missing_route"))
+        .when(S.parse_request_time("request_time").isNull(), F.lit("bad_time"))
     )
-    return requests.withColumn("reason", reason)
 
 
-def quarantine_bad_messages_job(spark: SparkSession, envelopes: DataFrame, out_dir: str) -> tuple[str, str]:
-    """Write quarantined events and clean events to their own tables under out_dir.
+REASON_LEAVES = ["method", "resource_path", "request_time"]
 
-    The classification is computed once and cut at a checkpoint, so the two
-    writes do not parse the messages twice.
+
+def quarantined_events(envelopes: DataFrame) -> DataFrame:
+    """Events that the log table can't use, with the reason."""
+    return request_leaves(envelopes, REASON_LEAVES).withColumn("reason", rejection_reason()).where(F.col("reason").isNotNull()).select(
+        "source_file", "envelope_index", F.col("event_index").cast("int").alias("event_index"), "event_id", "reason", "message", DAY_COLUMN
+    )
+
+
+def ingest_with_quarantine(spark: SparkSession, envelopes: DataFrame, log_table: str, quarantine_table: str, folder: str) -> DataFrame:
+    """Clean events into the flat log table, the others into the quarantine table, each in its own subfolder.
+
+    A rerun replaces the envelopes' days in both tables.
+
+    Each write reads the envelopes itself, which is cheaper than a stored copy of
+    every event; the quarantine parses three leaves only.  Returns the quarantined events.
     """
-    classified = classify_messages(request_view(envelopes)).select(
-        "source_file", "envelope_index", F.col("event_index").cast("int").alias("event_index"),
-        "event_id", "event_ts", "ano_mes_dia", "reason", "message",
-    ).checkpoint()
-    bad_path, clean_path = f"{out_dir}/quarantine", f"{out_dir}/clean_events"
-    classified.where(F.col("reason").isNotNull()).write.mode("overwrite").partitionBy("ano_mes_dia").parquet(bad_path)
-    classified.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").partitionBy("ano_mes_dia").parquet(clean_path)
-    return bad_path, clean_path
+    days = [r[0] for r in with_folder_day(envelopes).select(DAY_COLUMN).distinct().dropna().collect()]
+    requests = with_leaves(request_view(envelopes), REASON_LEAVES)
+    clean = to_flat(requests.where(rejection_reason().isNull()))
+    write_parquet_table(spark, clean.hint("rebalance", DAY_COLUMN), log_table, f"{folder}/log", DAY_COLUMN, days)
+    return write_parquet_table(spark, quarantined_events(envelopes), quarantine_table, f"{folder}/quarantine", DAY_COLUMN, days)
 
 
 def quarantine_bad_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantined events (one row each) with the reason the ingest rejects them."""
-    from tollgate.session import scratch_dir
-
+    out = scratch_dir(spark, "quarantine")
+    table = out.rsplit("/", 1)[-1].replace("-", "_")
     env = read_table(spark, tables_dir, "log_envelopes")
-    bad_path, _ = quarantine_bad_messages_job(spark, env, scratch_dir(spark, "quarantine"))
-    return spark.read.parquet(bad_path).select(
-        "source_file", "envelope_index", "event_index", "event_id", "reason", "message"
-    )
+    return ingest_with_quarantine(spark, env, f"{table}_log", f"{table}_events", out).drop(DAY_COLUMN)
 
 
 QUARANTINE_BAD_MESSAGES_SQL = REQUESTS_CTE + f"""

@@ -12,7 +12,10 @@ already partitioned by day.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from tollgate.functions import scalars as S
 from tollgate.plans.ingest import ingest_flat
@@ -35,7 +38,10 @@ def ingest_incremental(
     touched: list[list[int]] = []
 
     def run_batch(batch, batch_id: int) -> None:
-        days = sorted(r[0] for r in batch.select(S.folder_day("path").alias("d")).distinct().collect() if r[0] is not None)
+        found = {r["d"]: r["example"] for r in batch.groupBy(S.folder_day("path").alias("d")).agg(F.min("path").alias("example")).collect()}
+        if None in found:
+            warnings.warn(f"files outside a day's folder aren't ingested, such as {found.pop(None)}", stacklevel=2)
+        days = sorted(found)
         if days:
             ingest_flat(spark, landing_root, table, table_path, days, base)
             touched.append(days)

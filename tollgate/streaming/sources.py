@@ -15,8 +15,6 @@ from tollgate.operators.events import explode_events, parse_messages, with_folde
 from tollgate.session import prepare
 from tollgate.sources.raw import parse_envelope_text, split_concatenated_envelopes
 
-# yyyy/MM/dd/HH/file and year=/month=/day=/hour=/file are both five levels deep.
-LANDING_GLOB = "*/*/*/*/*"
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
@@ -25,7 +23,8 @@ def landing_file_stream(spark: SparkSession, landing_root: str, max_files_per_tr
     reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.load(f"{landing_root.rstrip('/')}/{LANDING_GLOB}")
+    # every file below the root, at any depth, as the batch reader takes them
+    return reader.option("recursiveFileLookup", "true").load(landing_root)
 
 
 def envelope_stream(
