@@ -81,8 +81,10 @@ def _brute_force(window: timedelta, slide: timedelta) -> dict:
     return out
 
 
-def _land(root: str) -> None:
+def _land(root: str, names: set | None = None) -> None:
     for i, (name, landed, reqs) in enumerate(FILES):
+        if names is not None and name not in names:
+            continue
         msgs = [
             message(apigw__apigw_id=gw, transaction__request__request_time=t, transaction__response__status=s)
             for gw, t, s in reqs
@@ -115,6 +117,20 @@ def test_restart_counts_each_file_once(spark):
     assert got == _brute_force(timedelta(hours=1), timedelta(hours=1))
 
 
+def test_closed_windows_are_final_and_not_counted_again(spark):
+    root = tempfile.mkdtemp(prefix="landing-")
+    out = f"{spark.conf.get('spark.checkpoint.dir')}/windows-{uuid.uuid4().hex[:10]}"
+    for names in ({"a.json", "b.json"}, {"c.json", "c2.json"}, {"d.json", "e.json"}):
+        _land(root, names)
+        A.run_windowed_counts(request_stream(spark, root, root, 1), out, f"{out}/_checkpoint", "1 hour")
+    rows = A.windowed_totals(spark, out).collect()
+    got = {(r.apigw_id, r.window_start): (r.requests, r.errors_5xx) for r in rows}
+    assert len(got) == len(rows) and got == _brute_force(timedelta(hours=1), timedelta(hours=1))
+    # the hour of 9 March ended over a week before the latest request time, so the first run closed it
+    folds = spark.read.parquet(f"{out}/folds").where("closed = 1")
+    assert folds.where("fold = 1").count() == 1 and folds.count() > 1
+
+
 def test_threshold_orders_equal_landing_times_by_path(spark):
     rows = [
         ("x/b.json", _stamp("2024-03-10 02:00"), _stamp("2024-03-25 00:00")),

@@ -17,8 +17,8 @@ works it out itself from plain DataFrame operations:
 
 Each micro-batch writes its partial counts and its timestamp to its own
 `batch=<id>` folders with overwrite, so a replayed batch rewrites the same
-rows (exactly-once).  No window is held in memory between micro-batches; the
-result is the sum of the partial counts.  Files are taken in landing
+rows (exactly-once).  No window is held in memory between micro-batches; after
+each run their counts are merged, and those of closed windows become final.  Files are taken in landing
 (modification-time) order across micro-batches, so "landed before" means
 "in an earlier micro-batch or earlier in this one".
 
@@ -149,16 +149,59 @@ def run_windowed_counts(requests: DataFrame, out_path: str, checkpoint: str, len
             timed.unpersist()
 
     _run(requests, write, checkpoint)
+    fold_counts(requests.sparkSession, out_path, length)
 
 
-def windowed_totals(spark: SparkSession, out_path: str) -> DataFrame:
-    """Current value of every window: the sum of its partial counts over all batches."""
-    parts = spark.read.parquet(f"{out_path.rstrip('/')}/counts")
+WINDOW_COLUMNS = ["apigw_id", "window_start", "requests", "errors_5xx"]
+_FOLD_SCHEMA = "apigw_id string, window_start timestamp, requests bigint, errors_5xx bigint, fold int, closed int"
+
+
+def _sum_windows(parts: DataFrame) -> DataFrame:
     return parts.groupBy("apigw_id", "window_start").agg(
         F.sum("requests").cast("long").alias("requests"), F.sum("errors_5xx").cast("long").alias("errors_5xx")
     )
 
 
+def _closed_and_open(spark: SparkSession, out_path: str) -> tuple[DataFrame, DataFrame, int]:
+    """(final counts of closed windows, partial counts of the others, last micro-batch that was folded)."""
+    folds = spark.createDataFrame([], _FOLD_SCHEMA)
+    try:
+        folds = spark.read.schema(_FOLD_SCHEMA).parquet(f"{out_path.rstrip('/')}/folds")
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+    last = folds.agg(F.coalesce(F.max("fold"), F.lit(-1))).first()[0]
+    counts = spark.read.parquet(f"{out_path.rstrip('/')}/counts").where(F.col("batch") > last)
+    still_open = folds.where((F.col("fold") == last) & (F.col("closed") == 0))
+    return folds.where("closed = 1").select(WINDOW_COLUMNS), still_open.select(WINDOW_COLUMNS).unionByName(counts.select(WINDOW_COLUMNS)), last
+
+
+def fold_counts(spark: SparkSession, out_path: str, length: str) -> None:
+    """Merge the partial counts of finished micro-batches, so that later runs and reads skip them.
+
+    A window is closed once it ends before the allowed lateness of the latest
+    request time: no later request can count in it, and its total is written for
+    good.  Totals of the other windows are merged again by the next fold.  A fold
+    is one write to its own folder, so one that is cut short leaves no trace.
+    """
+    latest = _read_if_present(spark, f"{out_path.rstrip('/')}/latest")
+    if latest is None:
+        return
+    batch, limit = latest.agg(F.max("batch"), F.unix_micros(F.max("latest") - F.expr(f"INTERVAL {ALLOWED_LATENESS}"))).first()
+    _, parts, last = _closed_and_open(spark, out_path)
+    if batch <= last:
+        return
+    ended = F.col("window_start") + F.expr(f"INTERVAL {length}") <= _micros(limit)
+    totals = _sum_windows(parts).withColumn("closed", F.coalesce(ended, F.lit(False)).cast("int"))
+    totals.write.mode("overwrite").partitionBy("closed").parquet(f"{out_path.rstrip('/')}/folds/fold={batch}")
+
+
+def windowed_totals(spark: SparkSession, out_path: str) -> DataFrame:
+    """Current value of every window: final for closed ones, else the sum of its partial counts."""
+    closed, parts, _ = _closed_and_open(spark, out_path)
+    return closed.unionByName(_sum_windows(parts))
+
+
 def reuse_contributions(requests: DataFrame) -> DataFrame:
     """Per micro-batch: requests per (day, method, route, application client)."""
     req = with_leaves(requests, ["method", "resource_path", "client_id"])
