@@ -113,6 +113,8 @@ def write_archives(records: DataFrame, folder: str, date: datetime | None = None
     runs twice replaces what it wrote before.
     """
     stamp = (date or datetime.now(timezone.utc)).strftime("%Y-%m-%dT%H:%M:%SZ")
+    files, root = pyarrow.fs.FileSystem.from_uri(folder)
+    files.create_dir(root, recursive=True)  # there is a folder to read even when there are no records
 
     def written(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, number, count, file = TaskContext.get().partitionId(), 0, 0, None
