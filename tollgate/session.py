@@ -7,7 +7,6 @@ execution, which coalesces small shuffles and splits skewed ones at run time.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -53,12 +52,9 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def scratch_dir(spark: SparkSession, label: str) -> str:
-    """A new, unique folder under the shared folder for one run's outputs."""
+    """A new, unique path under the shared folder for one run's outputs; the first write makes the folder."""
     base = shared_dir(spark)
-    path = f"{base}/tollgate/{label}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    return f"{base}/tollgate/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def table_path(tables_dir: str, name: str) -> str:
