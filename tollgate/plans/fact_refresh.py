@@ -76,7 +76,7 @@ def refresh_reuse_fact_nightly(spark: SparkSession, tables_dir: str, run_date: d
     return fact
 
 
-# Every file of the logs lands before the default run date or belongs to a day that the fact then lacks.
+# The run for 1 April 2024 counts files that landed before it, of the days before it.
 _SEEN = "landing_files WHERE landed_at < TIMESTAMP '2024-04-01'"
 REFRESH_REUSE_FACT_NIGHTLY_SQL = BACKFILL_REUSE_FACT_GIT_SQL.replace(
     "FROM log_envelopes", f"FROM log_envelopes WHERE source_file IN (SELECT path FROM {_SEEN}) AND {folder_day_sql('source_file')} < 20240401"
