@@ -2,6 +2,7 @@ import os
 import re
 from random import Random
 
+import numpy as np
 from corpus import ODD_TEXTS, documents, prose
 from tollgate.llm import jobs, near_duplicates
 
@@ -51,3 +52,9 @@ def test_whole_tables(spark, tables):
 def test_tables_without_links(spark):
     assert near_duplicates.near_duplicates(documents(spark, ["x"]).limit(0)).count() == 0
     assert [tuple(r) for r in near_duplicates.near_duplicates(documents(spark, [None])).collect()] == [(0, 0, 0, True)]
+
+
+def test_neighbours_in_a_crowded_region_all_meet(spark):
+    alike = near_duplicates.signature(np.arange(1, 200, dtype=np.uint64) << np.uint64(32)).tobytes()
+    classes = spark.createDataFrame([(i, bytearray(alike)) for i in range(9)], "id long, signature binary").coalesce(1)
+    assert near_duplicates.candidate_pairs(classes).count() == 36

@@ -32,7 +32,7 @@ SIMILAR_PERCENT = 75
 TREES = 16
 DEPTH = 8
 LEAST_COMMON_PREFIX = 2
-NEIGHBOURS = 6
+NEIGHBOURS = 8
 
 # Sketches of pairs at the limit agree on 0.8125 of their places on average, with a standard deviation of 0.034.
 SKETCH_AGREEMENT = 0.72
