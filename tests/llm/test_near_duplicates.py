@@ -58,3 +58,12 @@ def test_neighbours_in_a_crowded_region_all_meet(spark):
     alike = near_duplicates.signature(np.arange(1, 200, dtype=np.uint64) << np.uint64(32)).tobytes()
     classes = spark.createDataFrame([(i, bytearray(alike)) for i in range(9)], "id long, signature binary").coalesce(1)
     assert near_duplicates.candidate_pairs(classes).count() == 36
+
+
+def test_pairs_at_the_limit_survive_the_comparison_of_sketches():
+    draw, lost = np.random.default_rng(1), 0
+    for _ in range(4000):
+        values = draw.integers(0, 1 << 63, 800, dtype=np.uint64)
+        one, other = (near_duplicates.sketch(near_duplicates.signature(v)) for v in (values[:700], values[100:]))  # 600 of 800 in common
+        lost += near_duplicates.agreement(one, other) < near_duplicates.SKETCH_AGREEMENT
+    assert lost <= 2

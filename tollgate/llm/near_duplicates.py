@@ -35,7 +35,7 @@ LEAST_COMMON_PREFIX = 2
 NEIGHBOURS = 8
 
 # Sketches of pairs at the limit agree on 0.8125 of their places on average, with a standard deviation of 0.034.
-SKETCH_AGREEMENT = 0.72
+SKETCH_AGREEMENT = 0.66
 
 _VALUES = TREES * DEPTH
 _draw = np.random.default_rng(20240301)
