@@ -54,6 +54,20 @@ def test_tables_without_links(spark):
     assert [tuple(r) for r in near_duplicates.near_duplicates(documents(spark, [None])).collect()] == [(0, 0, 0, True)]
 
 
+def test_copies_that_resemble_only_their_original_are_linked_to_it(spark):
+    base = prose("en", 1000, 3).split()
+    texts = [" ".join(base)]
+    for i in range(1000):  # every copy has 24 made-up words of its own, far apart
+        words = list(base)
+        for k in range(24):
+            words[k * 41 + i % 37] = f"own{i}x{k}"
+        texts.append(" ".join(words))
+    original, one, other = (shingles(texts[i]) for i in (0, 1, 21))
+    assert len(original & one) >= 0.75 * len(original | one) and len(one & other) < 0.7 * len(one | other)
+    found = near_duplicates.near_duplicates(documents(spark, texts))
+    assert [r["doc_id"] for r in found.where("kept").collect()] == [0]
+
+
 def test_neighbours_in_a_crowded_region_all_meet(spark):
     alike = near_duplicates.signature(np.arange(1, 200, dtype=np.uint64) << np.uint64(32)).tobytes()
     classes = spark.createDataFrame([(i, bytearray(alike)) for i in range(9)], "id long, signature binary").coalesce(1)

@@ -12,6 +12,11 @@ of near copies, each class first checks its most similar neighbour and its best
 connected one (usually the text that the others were made from).  That joins
 most of the group; every candidate pair that still lies across two groups is
 then checked as well, so none is left out.
+
+A text with very many near copies has more of them than neighbours in all trees.
+So the best connected classes of each region (the classes with a common prefix
+in some tree) are then compared with everything in that region that is still
+apart from them, in rounds until one adds no link.
 """
 
 from __future__ import annotations
@@ -20,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,6 +42,11 @@ NEIGHBOURS = 8
 # Sketches of pairs at the limit agree on 0.8125 of their places on average, with a standard deviation of 0.034.
 SKETCH_AGREEMENT = 0.66
 
+# A region's classes are dealt to this many parts, and the best connected class of each part is compared with the region in a round.
+PARTS = 4
+# Rows of one region are spread over this many keys in joins.
+SALTS = 16
+
 _VALUES = TREES * DEPTH
 _draw = np.random.default_rng(20240301)
 _FACTORS = _draw.integers(0, 1 << 32, _VALUES, dtype=np.uint32) | np.uint32(1)
@@ -102,8 +112,8 @@ def candidate_pairs(classes: DataFrame) -> DataFrame:
     """Pairs (a, b, likeness) of classes (id, signature) that are neighbours in some tree and have similar sketches.
 
     Rows are dealt to tasks by ranges of the sorted order, so a crowded region
-    is spread over many tasks.  The few neighbours on two sides of a range limit
-    meet in the other trees.
+    is spread over many tasks.  Neighbours on two sides of a range limit meet in
+    the other trees or when their region is compared with its best connected classes.
     """
 
     def planted(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -198,6 +208,47 @@ def first_choices(pairs: DataFrame) -> DataFrame:
     return chosen.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
+def shared_regions(classes: DataFrame) -> DataFrame:
+    """(region, salt, id, sketch) of the classes (id, signature) in every region that has at least two."""
+
+    def placed(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches(rows, 2000):
+            values = np.frombuffer(b"".join(batch.column("signature").to_pylist()), dtype=np.uint32).reshape(-1, _VALUES)
+            prefixes = np.ascontiguousarray(values.reshape(-1, TREES, DEPTH)[:, :, :LEAST_COMMON_PREFIX]).view(np.int64)
+            sketches = pa.array(sketch(values).view(np.int64).tolist(), pa.list_(pa.int64()))
+            for tree in range(TREES):
+                yield pa.RecordBatch.from_arrays([pa.array(prefixes[:, tree, 0]), batch.column("id"), sketches], names=["region", "id", "sketch"])
+
+    row = T.StructType([T.StructField("region", T.LongType()), T.StructField("id", classes.schema["id"].dataType), T.StructField("sketch", T.ArrayType(T.LongType()))])
+    places = classes.select("id", "signature").mapInArrow(placed, row).withColumn("salt", F.pmod(F.xxhash64("id"), F.lit(SALTS)))
+    shared = places.groupBy("region").agg(F.count("*").alias("classes")).where("classes > 1").select("region", _every_salt())
+    return places.join(shared, ["region", "salt"]).select("region", "salt", "id", "sketch")
+
+
+def _every_salt(name: str = "salt") -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long"))).alias(name)
+
+
+def hubs(regions: DataFrame, links: DataFrame) -> DataFrame:
+    """(region, hub, hub_sketch): the class with the most links in each part of each region."""
+    degrees = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("degree"))
+    known = regions.join(degrees, "id", "left").withColumn("part", F.pmod(F.xxhash64("id", F.lit(1)), F.lit(PARTS)))
+    best = known.groupBy("region", "part").agg(F.max(F.struct(F.coalesce("degree", F.lit(0)).alias("degree"), "id", "sketch")).alias("best"))
+    return best.select("region", F.col("best.id").alias("hub"), F.col("best.sketch").alias("hub_sketch"))
+
+
+def pairs_with_hubs(regions: DataFrame, chosen: DataFrame, joined: DataFrame) -> DataFrame:
+    """Pairs (a, b) of a region's hub and a class of the region in another group, if their sketches are alike."""
+    members = regions.join(joined, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    centres = chosen.join(joined.select(F.col("id").alias("hub"), F.col("component").alias("hub_component")), "hub", "left")
+    centres = centres.select(F.col("region").alias("of"), "hub", "hub_sketch", F.coalesce("hub_component", "hub").alias("hub_component"), _every_salt("part"))
+    differ = [F.get("sketch", F.lit(k)).bitwiseXOR(F.get("hub_sketch", F.lit(k))) for k in range(4)]
+    unlike = F.bit_count(differ[0].bitwiseOR(differ[2])) + F.bit_count(differ[1].bitwiseOR(differ[3]))
+    apart = (F.col("region") == F.col("of")) & (F.col("salt") == F.col("part")) & (F.col("component") != F.col("hub_component"))
+    near = members.join(centres, apart & (unlike <= (1 - SKETCH_AGREEMENT) * _VALUES))
+    return near.select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles, component_id and kept for every document (doc_id, text).
 
@@ -218,7 +269,19 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     apart = F.coalesce("a_component", "a") != F.coalesce("b_component", "b")
     rest = pairs.join(chosen, ["a", "b"], "left_anti").join(of("a"), "a", "left").join(of("b"), "b", "left").where(apart).select("a", "b")
     links = links.unionAll(_stored(confirmed(_stored(rest, "other-pairs"), docs), "other-links"))
-    members = classes.select("set_id", "id").join(groups(links), "id", "left").select("set_id", F.coalesce("component", "id").alias("component"))
+    joined = _stored(groups(links), "groups")
+    regions = _stored(shared_regions(classes), "regions")
+    left = regions  # places whose class hasn't been compared with its region yet
+    while True:
+        chosen = _stored(hubs(left, links), "hubs")
+        more = _stored(pairs_with_hubs(regions, chosen, joined), "hub-pairs")
+        more = _stored(confirmed(more, docs), "hub-links")
+        if more.isEmpty():
+            break
+        links = links.unionAll(more)
+        joined = _stored(groups(links), "groups")
+        left = left.join(chosen.select("region", F.col("hub").alias("id")), ["region", "id"], "left_anti")
+    members = classes.select("set_id", "id").join(joined, "id", "left").select("set_id", F.coalesce("component", "id").alias("component"))
     return signed.join(members, "set_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"), (F.coalesce("component", "doc_id") == F.col("doc_id")).alias("kept")
     )
