@@ -39,6 +39,12 @@ def test_lines_of_many_documents_go_and_depleted_documents_with_them(spark):
     assert all(kept[i]["text"] == rows[i][0] for i in range(33, len(rows)))
 
 
+def test_a_notice_is_boilerplate_on_small_and_large_hosts(spark):
+    shared = spark.range(30).select(F.explode(F.array(F.lit("small"), F.lit("large"))).alias("source"), F.col("id").alias("fingerprint"), F.array(F.lit(7).cast("long")).alias("lines"))
+    others = spark.range(100, 50_100).select(F.lit("large").alias("source"), F.col("id").alias("fingerprint"), F.array("id").alias("lines"))
+    assert sorted(tuple(r) for r in quality.boilerplate_lines(shared.unionAll(others)).collect()) == [("large", 7), ("small", 7)]
+
+
 def test_odd_and_empty_tables(spark, tables):
     docs = spark.read.parquet(os.path.join(tables, "documents.parquet"))
     found = jobs.quality_of_documents(spark, tables)

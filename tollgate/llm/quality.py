@@ -27,9 +27,8 @@ SYMBOLS = b"#*$%&|<>"
 MIN_WORDS = 50
 REPEATED_PERCENT = 50
 
-# A line is boilerplate of its host from this many different documents on, and this share of the host's documents.
+# A line is boilerplate of its host from this many different documents on, however large the host is.
 LINE_DOCUMENTS = 20
-LINE_SHARE = 0.001
 # ... if at least this share of the documents that hold it differ from each other.
 DIFFERENT_SHARE = 0.3
 # Documents lose more than this share of their words with their boilerplate lines, or stay.
@@ -118,9 +117,7 @@ def boilerplate_lines(measures: DataFrame) -> DataFrame:
     """(source, line) of the lines that too many different documents of a host share."""
     lines = measures.select("source", "fingerprint", F.explode("lines").alias("line"))
     counts = lines.groupBy("source", "line").agg(F.count("*").alias("documents"), F.count_distinct("fingerprint").alias("different"))
-    common = counts.where((F.col("different") >= LINE_DOCUMENTS) & (F.col("different") >= DIFFERENT_SHARE * F.col("documents")))
-    hosts = measures.groupBy(F.col("source").alias("host")).agg(F.count("*").alias("host_documents"))
-    return common.join(hosts, F.col("source").eqNullSafe(F.col("host"))).where(F.col("different") >= LINE_SHARE * F.col("host_documents")).select("source", "line")
+    return counts.where((F.col("different") >= LINE_DOCUMENTS) & (F.col("different") >= DIFFERENT_SHARE * F.col("documents"))).select("source", "line")
 
 
 def judge(measures: DataFrame) -> DataFrame:
