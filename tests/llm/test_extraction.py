@@ -26,6 +26,16 @@ def test_the_article_stays_and_the_rest_goes():
     ]
 
 
+def test_an_article_in_several_parts_stays_whole():
+    body = "".join(f"<p>Paragraph {i}, of the body, with commas, and more.</p>" for i in range(20))
+    parts = f"<h1>The title</h1><div>{body}</div><section><h2>Note</h2><p>A short one.</p></section><pre>x = 1</pre><blockquote>Quoted</blockquote><div>Plain text</div>"
+    extra = '<ul><li><a href="/1">Another page</a></li></ul><article><p>A reply</p></article>'
+    whole = ["The title", *(f"Paragraph {i}, of the body, with commas, and more." for i in range(20)), "Note", "A short one.", "x = 1", "Quoted", "Plain text"]
+    for tag in ("article", "main"):
+        assert extraction.main_text(f"<body><{tag}>{parts}{extra}</{tag}><div><p>Elsewhere</p></div></body>").split("\n\n") == whole
+    assert extraction.main_text(f"<body><div>{parts}</div></body>").split("\n\n") == [t for t in whole if t not in ("Note", "A short one.")]
+
+
 def test_odd_pages(spark):
     pages = {None: "", "": "", "plain text, no tags": "plain text, no tags", "<p>cut &am": "cut &am", "<script>x": "", "<a href='x'>": "", "<div>" * 3000 + "deep": "deep", "<p>a</p>" * 2 + "<p>a": "a\n\na\n\na", "<b>1 < 2</b> & 3": "1 < 2 & 3"}
     table = spark.createDataFrame([(i, h, "x") for i, h in enumerate(pages)], "page_id long, html string, text string")

@@ -3,7 +3,10 @@
 Every paragraph earns points for its length and its commas and passes them to
 the elements around it, less with each level.  An element's points count by the
 share of its text that isn't links.  The best element holds the article; its
-siblings stay if they score well enough themselves.
+siblings stay if they score well enough themselves or have text of their own
+with few links.  So does everything with few links in the `article` or `main`
+element around it, such as a title or a short section, but not other articles
+in there.
 """
 
 from __future__ import annotations
@@ -48,13 +51,17 @@ def marked(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
 
 
 class Element:
-    __slots__ = ("tag", "parent", "dropped", "points", "length", "link_length", "pieces")
+    __slots__ = ("tag", "parent", "dropped", "points", "length", "link_length", "has_text", "pieces")
 
     def __init__(self, tag: str, parent: Element | None, dropped: bool):
         self.tag, self.parent, self.dropped = tag, parent, dropped
         self.points, self.length, self.link_length = 0.0, 0, 0
+        self.has_text = False
         self.pieces: list[str] = []
 
+    def few_links(self) -> bool:
+        return self.link_length * 4 < self.length
+
     def score(self) -> float:
         return self.points * (1 - self.link_length / self.length) if self.length else 0.0
 
@@ -75,6 +82,7 @@ class PageTree(HTMLParser):
         self.now.pieces = []
         if text and not self.now.dropped:
             self.blocks.append((self.now, text))
+            self.now.has_text = True
             points = 1 + text.count(",") + min(len(text) / 100, 3)
             element, level = self.now, 0
             while element is not None:
@@ -147,13 +155,22 @@ def main_text(html: str | None) -> str:
             element = element.parent
     best = max(holders.values(), key=Element.score)
     enough = SIBLING_SHARE * best.score()
+    around = best
+    while around is not None and around.tag not in ("article", "main"):
+        around = around.parent
     out = []
     for element, text in tree.blocks:
         top = element
         while top is not None and top is not best and top.parent is not best.parent:
             top = top.parent
-        if top is best or top is not None and (top.score() >= enough or top.tag == "p" and top.link_length * 4 < top.length):
+        if top is best or top is not None and (top.score() >= enough or top.has_text and top.few_links()):
             out.append(text)
+        elif around is not None and element.few_links():
+            top = element
+            while top is not None and top is not around and top.tag != "article":
+                top = top.parent
+            if top is around:
+                out.append(text)
     return "\n\n".join(out)
 
 
