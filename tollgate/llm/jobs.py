@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollgate.llm import decontamination, extraction, language, licenses, near_duplicates, packing, quality, sharding, url_filter, warc
+from tollgate.llm import decontamination, extraction, language, licenses, near_duplicates, packing, quality, sharding, simhash, url_filter, warc
 from tollgate.session import read_table, scratch_dir
 
 SHARDS = 16
@@ -79,6 +79,11 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_duplicates.near_duplicates(read_table(spark, tables_dir, "documents"))
 
 
+def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The SimHash of every document and the group of documents that differ from each other in few bits."""
+    return simhash.near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
 def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A stable shard and a place there for every document, and where it would go with one shard more."""
     docs = read_table(spark, tables_dir, "documents")
