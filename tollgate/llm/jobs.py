@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollgate.llm import decontamination, extraction, language, licenses, near_duplicates, packing, quality, sharding, simhash, url_filter, warc
+from tollgate.llm import collocations, decontamination, extraction, language, licenses, near_duplicates, packing, quality, search, sharding, simhash, url_filter, warc
 from tollgate.session import read_table, scratch_dir
 
 SHARDS = 16
@@ -84,6 +84,17 @@ def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return simhash.near_duplicates(read_table(spark, tables_dir, "documents"))
 
 
+def documents_for_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents that rank highest for each benchmark item."""
+    index = search.build_index(read_table(spark, tables_dir, "documents"))
+    return search.search(index, read_table(spark, tables_dir, "benchmark"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The strongest phrases of two or three words in each language."""
+    return collocations.collocations(read_table(spark, tables_dir, "documents"))
+
+
 def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A stable shard and a place there for every document, and where it would go with one shard more."""
     docs = read_table(spark, tables_dir, "documents")
