@@ -1,5 +1,7 @@
 import os
+import time
 
+import pytest
 from tollgate.llm import extraction, jobs
 
 # A made-up page with everything around its article that a reader doesn't want.
@@ -36,6 +38,22 @@ def test_an_article_in_several_parts_stays_whole():
     assert extraction.main_text(f"<body><div>{parts}</div></body>").split("\n\n") == [t for t in whole if t not in ("Note", "A short one.")]
 
 
+@pytest.mark.parametrize("wrapper", ['div class="content sidebar-right"', 'article class="post comments-open"', 'form action="/"', 'div class="layout-sidebar-left"', 'div id="menu-page"'])
+def test_an_article_in_a_marked_wrapper_stays(wrapper):
+    text = [f"Paragraph {i}, of the article, with commas, and some more text to read." for i in range(20)]
+    inner = f'<h1>Title</h1>{"".join(f"<p>{t}</p>" for t in text)}<div class="ad box"><p>Buy, buy, buy, and buy</p></div><input value="x"><button>Send</button>'
+    comments = '<div class="comments"><div>' + "<p>I, a reader, disagree, with this, and that.</p>" * (15 if "menu" in wrapper else 60) + "</div></div>"
+    page = f'<html><body><nav><a href="/">Home</a></nav><{wrapper}>{inner}</{wrapper.split()[0]}>{comments}<form><p>Write to us, today, or tomorrow.</p></form><footer>Imprint</footer></body></html>'
+    assert extraction.main_text(page).split("\n\n") == ["Title", *text]
+
+
+def test_deep_nesting_and_stray_tags_take_time_in_proportion():
+    for page, blocks in (("<div>x" * 100_000, 100_000), ("<div>x" * 20_000 + "</p></i>" * 100_000, 20_000), ("<li>x<div>" * 30_000, 30_000)):
+        began = time.process_time()
+        assert extraction.main_text(page).count("x") == blocks
+        assert time.process_time() - began < 30
+
+
 def test_odd_pages(spark):
     pages = {None: "", "": "", "plain text, no tags": "plain text, no tags", "<p>cut &am": "cut &am", "<script>x": "", "<a href='x'>": "", "<div>" * 3000 + "deep": "deep", "<p>a</p>" * 2 + "<p>a": "a\n\na\n\na", "<b>1 < 2</b> & 3": "1 < 2 & 3"}
     table = spark.createDataFrame([(i, h, "x") for i, h in enumerate(pages)], "page_id long, html string, text string")

@@ -1,5 +1,6 @@
 import os
 
+import numpy as np
 from corpus import ODD_TEXTS, documents, prose
 from tollgate.llm import jobs, language
 
@@ -17,6 +18,34 @@ def test_languages_are_told_apart_and_odd_texts_have_a_defined_result(spark):
     assert [r["score"] for r in odd][:3] == [0, 0, 0]
 
 
+def test_signs_without_letters_have_no_language(spark):
+    model = language.train(documents(spark, [(prose(lang, 9, i), lang, "a") for lang in ("en", "es") for i in range(9)]))
+    found = language.identify(documents(spark, ["½ ²", "①", "Ⅷ 12", "½ a"]), model).orderBy("doc_id").collect()
+    assert [r["lang_pred"] == "und" for r in found] == [True, True, True, False]
+
+
+def brute_force_scores(spectra, labels, landmarks, fresh, ridge=1e-3):
+    """Kernel ridge regression on the exact kernel between texts and landmarks, text by text."""
+    kernel = lambda a, b: len(set(a) & set(b)) / (len(a) * len(b)) ** 0.5
+    among = np.array([[kernel(a, b) for b in landmarks] for a in landmarks])
+    values, vectors = np.linalg.eigh(among)
+    root = vectors @ np.diag(values**-0.5) @ vectors.T
+    features = lambda texts: np.hstack([np.array([[kernel(t, m) for m in landmarks] for t in texts]) @ root, np.ones((len(texts), 1))])
+    target = np.array([[1.0 if label == name else -1.0 for name in sorted(set(labels))] for label in labels])
+    x = features(spectra)
+    free = np.eye(x.shape[1])
+    free[-1, -1] = 0
+    return features(fresh) @ np.linalg.solve(x.T @ x + ridge * len(labels) * free, x.T @ target)
+
+
+def test_scores_agree_with_the_kernel_computed_pair_by_pair():
+    spectrum = language.Spectrum()
+    spectra, labels = zip(*((spectrum.of(language.letters(prose(lang, 8, i))), lang) for i in range(8) for lang in ("en", "es", "de")), strict=True)
+    fresh = [spectrum.of(language.letters(prose(lang, 6, 50))) for lang in ("en", "es", "de")]
+    found = language.fit(list(spectra), list(labels), landmarks=9).scores(fresh)
+    assert np.allclose(found, brute_force_scores(spectra, labels, spectra[:9], fresh), atol=1e-3)
+
+
 def test_without_labels_every_text_is_unknown(spark):
     docs = documents(spark, ["some words"])
     assert language.train(docs) is None

@@ -1,5 +1,6 @@
 import os
 import re
+from collections import Counter, defaultdict
 from random import Random
 
 import numpy as np
@@ -13,15 +14,19 @@ def shingles(text):
 
 
 def expected(texts: dict):
-    """(number of shingles, smallest id reachable) by comparing all pairs."""
+    """(number of shingles, smallest id reachable) by comparing every pair that shares a shingle."""
     sets = {i: shingles(t) for i, t in texts.items()}
-    group = {i: i for i in sets}
+    common = Counter()
+    holders = defaultdict(list)
     for i in sorted(sets):
-        for j in sorted(sets):
-            common = len(sets[i] & sets[j])
-            if i < j and common and 100 * common >= 75 * len(sets[i] | sets[j]) and group[i] != group[j]:
-                low, high = sorted((group[i], group[j]))
-                group = {k: low if g == high else g for k, g in group.items()}
+        for shingle in sets[i]:
+            common.update((j, i) for j in holders[shingle])
+            holders[shingle].append(i)
+    group = {i: i for i in sets}
+    for (i, j), n in common.items():
+        if 100 * n >= 75 * (len(sets[i]) + len(sets[j]) - n) and group[i] != group[j]:
+            low, high = sorted((group[i], group[j]))
+            group = {k: low if g == high else g for k, g in group.items()}
     return {i: (len(sets[i]), group[i]) for i in sets}
 
 
@@ -41,12 +46,9 @@ def test_groups_agree_with_all_pairs(spark):
 
 
 def test_whole_tables(spark, tables):
-    docs = dict(tuple(r) for r in spark.read.parquet(os.path.join(tables, "documents.parquet")).where("doc_id < 400").select("doc_id", "text").collect())
-    found = {r["doc_id"]: r for r in jobs.near_duplicate_documents(spark, tables).collect()}
-    truth = expected(docs)
-    assert all(found[i]["n_shingles"] == n for i, (n, _) in truth.items())
-    joined = [i for i, (_, group) in truth.items() if group != i]
-    assert all(found[i]["component_id"] == found[truth[i][1]]["component_id"] for i in joined)
+    docs = dict(tuple(r) for r in spark.read.parquet(os.path.join(tables, "documents.parquet")).select("doc_id", "text").collect())
+    found = jobs.near_duplicate_documents(spark, tables).collect()
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == expected(docs)
 
 
 def test_tables_without_links(spark):
@@ -54,24 +56,37 @@ def test_tables_without_links(spark):
     assert [tuple(r) for r in near_duplicates.near_duplicates(documents(spark, [None])).collect()] == [(0, 0, 0, True)]
 
 
-def test_copies_that_resemble_only_their_original_are_linked_to_it(spark):
+def test_copies_that_resemble_only_their_original_are_linked_to_it(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "FAR", 8)
     base = prose("en", 1000, 3).split()
     texts = [" ".join(base)]
-    for i in range(1000):  # every copy has 24 made-up words of its own, far apart
-        words = list(base)
-        for k in range(24):
-            words[k * 41 + i % 37] = f"own{i}x{k}"
+    for i in range(1000):  # every copy has 24 made-up words of its own at random places
+        draw, words = Random(i), list(base)
+        for k in draw.sample(range(len(words)), 24):
+            words[k] = f"own{i}x{k}"
         texts.append(" ".join(words))
     original, one, other = (shingles(texts[i]) for i in (0, 1, 21))
     assert len(original & one) >= 0.75 * len(original | one) and len(one & other) < 0.7 * len(one | other)
-    found = near_duplicates.near_duplicates(documents(spark, texts))
-    assert [r["doc_id"] for r in found.where("kept").collect()] == [0]
+    docs = documents(spark, texts)
+    assert [r["doc_id"] for r in near_duplicates.near_duplicates(docs).where("kept").collect()] == [0]
+    regions = near_duplicates.crowded_regions
+    monkeypatch.setattr(near_duplicates, "crowded_regions", lambda classes: regions(classes).limit(0))
+    assert near_duplicates.near_duplicates(docs).where("kept").count() > 1  # the forest alone doesn't reach them all
 
 
-def test_neighbours_in_a_crowded_region_all_meet(spark):
+def test_neighbours_in_a_crowded_region_all_meet_across_batches_but_not_within_groups(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "FAR", 30)
     alike = near_duplicates.signature(np.arange(1, 200, dtype=np.uint64) << np.uint64(32)).tobytes()
-    classes = spark.createDataFrame([(i, bytearray(alike)) for i in range(9)], "id long, signature binary").coalesce(1)
-    assert near_duplicates.candidate_pairs(classes).count() == 36
+    batch = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        classes = spark.createDataFrame([(i, i, bytearray(alike)) for i in range(31)], "id long, component long, signature binary").coalesce(1)
+        assert near_duplicates.candidate_pairs(classes).count() == 31 * 30 // 2
+        assert near_duplicates.candidate_pairs(classes.withColumn("component", classes.id % 2)).count() == 16 * 15
+        closest = near_duplicates.candidate_pairs(classes, closest=True)
+        assert closest.count() < 100 and {i for r in closest.collect() for i in (r["a"], r["b"])} == set(range(31))
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch)
 
 
 def test_pairs_at_the_limit_survive_the_comparison_of_sketches():

@@ -37,8 +37,9 @@ _STEPS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], dtype=np.uint32)
 
 
 def letters(text: str | None) -> str:
-    """Lower-cased letters of a text with one space between words; empty if it has none."""
-    return _NOT_LETTERS.sub(" ", (text or "").lower()).strip()
+    """Lower-cased words of a text with one space between them; empty if it has no letter."""
+    plain = _NOT_LETTERS.sub(" ", (text or "").lower()).strip()
+    return plain if any(map(str.isalpha, plain)) else ""  # signs such as ½ count as parts of words
 
 
 class Spectrum:
@@ -145,14 +146,16 @@ def train(labelled: DataFrame) -> Model | None:
     return fit([np.flatnonzero(np.unpackbits(np.frombuffer(r["bits"], dtype=np.uint8))) for r in rows], [r["lang"] for r in rows])
 
 
-def identify(docs: DataFrame, model: Model | None, keep: list[str] | None = None) -> DataFrame:
-    """Adds lang_pred and score (0 to 1) to `docs`, judging each whole `text`.
+def identify(docs: DataFrame, model: Model | None, keep: list[str] | None = None, names: tuple[str, str] = ("lang_pred", "score")) -> DataFrame:
+    """Adds the predicted language and its score (0 to 1) to `docs`, judging each whole `text`.
 
     Texts that are NULL or have no letter are `und` with score 0, and so is
     every text when there is no model.  `keep` names the columns to return
-    (all by default); columns already called lang_pred or score are replaced.
+    (all by default), `names` the two new ones; columns that are already called
+    so, in capital or small letters, are replaced.
     """
-    kept = [c for c in (keep if keep is not None else docs.columns) if c not in ("lang_pred", "score")]
+    taken = {name.lower() for name in names}
+    kept = [c for c in (keep if keep is not None else docs.columns) if c.lower() not in taken]
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def judged(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,14 +163,14 @@ def identify(docs: DataFrame, model: Model | None, keep: list[str] | None = None
         for batch in batches(rows, 256):
             plain = [letters(text) for text in batch.column(0).to_pylist()]
             own = [i for i, text in enumerate(plain) if text and known]
-            names, scores = [UNKNOWN] * len(plain), np.zeros(len(plain))
+            found_names, scores = [UNKNOWN] * len(plain), np.zeros(len(plain))
             if own:
                 found = known.scores([spectrum.of(plain[i]) for i in own])
                 best = found.argmax(axis=1)
                 scores[own] = np.clip((1 + found[np.arange(len(own)), best]) / 2, 0, 1)
                 for i, k in zip(own, best, strict=True):
-                    names[i] = known.languages[k]
-            yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(names), pa.array(scores)], names=[*kept, "lang_pred", "score"])
+                    found_names[i] = known.languages[k]
+            yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(found_names, pa.string()), pa.array(scores)], names=[*kept, *names])
 
-    fields = [*(docs.schema[c] for c in kept), T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())]
-    return map_texts(docs.select(F.col("text").alias("_judged"), *kept), judged, T.StructType(fields))
+    fields = [*(docs.schema[c] for c in kept), T.StructField(names[0], T.StringType()), T.StructField(names[1], T.DoubleType())]
+    return map_texts(docs.select(F.col("text"), *kept), judged, T.StructType(fields))

@@ -7,16 +7,17 @@ the depth at which two documents meet adapts to how crowded their region is.
 Neighbours whose sketches look alike become candidates, and a candidate pair is
 a link only after its full shingle sets have been compared.
 
-Documents with equal sets are one class from the start.  Within a large group
-of near copies, each class first checks its most similar neighbour and its best
-connected one (usually the text that the others were made from).  That joins
-most of the group; every candidate pair that still lies across two groups is
-then checked as well, so none is left out.
-
-A text with very many near copies has more of them than neighbours in all trees.
-So the best connected classes of each region (the classes with a common prefix
-in some tree) are then compared with everything in that region that is still
-apart from them, in rounds until one adds no link.
+Documents with equal sets are one class from the start.  The forest is read
+twice.  First each class is compared in full with the most alike of its close
+neighbours in every tree, which joins most of a large group with few pairs.
+The second reading looks much further along each order, but lists only pairs
+that lie across two groups.
+
+A text may have more near copies than the second reading reaches, and these may
+resemble nothing else.  So in regions (the classes with a common prefix in some
+tree) that are larger and hold several groups, the best connected classes are
+compared with everything that is still apart from them, in rounds until one adds
+no link.
 """
 
 from __future__ import annotations
@@ -25,27 +26,28 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tollgate.llm.groups import SALTS, linked_groups, look_up, stored
 from tollgate.llm.texts import WordHashes, batches, column_bytes, map_texts, shingle_set
-from tollgate.operators.graph import connected_components
 from tollgate.session import scratch_dir
 
 SIMILAR_PERCENT = 75
 TREES = 16
 DEPTH = 8
 LEAST_COMMON_PREFIX = 2
-NEIGHBOURS = 8
+
+# How many places before and after a class the two readings of the forest look.
+CLOSE = 8
+FAR = 256
 
 # Sketches of pairs at the limit agree on 0.8125 of their places on average, with a standard deviation of 0.034.
 SKETCH_AGREEMENT = 0.66
 
 # A region's classes are dealt to this many parts, and the best connected class of each part is compared with the region in a round.
 PARTS = 4
-# Rows of one region are spread over this many keys in joins.
-SALTS = 16
 
 _VALUES = TREES * DEPTH
 _draw = np.random.default_rng(20240301)
@@ -108,13 +110,66 @@ def shingle_classes(docs: DataFrame, path: str | None = None) -> DataFrame:
     return docs.sparkSession.read.schema(fields).parquet(path)
 
 
-def candidate_pairs(classes: DataFrame) -> DataFrame:
-    """Pairs (a, b, likeness) of classes (id, signature) that are neighbours in some tree and have similar sketches.
-
-    Rows are dealt to tasks by ranges of the sorted order, so a crowded region
-    is spread over many tasks.  Neighbours on two sides of a range limit meet in
-    the other trees or when their region is compared with its best connected classes.
+class Places:
+    """A run of neighbouring rows of the forest."""
+
+    def __init__(self, rows: pa.Table):
+        self.rows = rows.combine_chunks()
+        self.ids, self.components = (self.rows.column(n).combine_chunks() for n in ("id", "component"))
+        self.groups = self.components.dictionary_encode().indices.to_numpy()
+        prefix = np.frombuffer(b"".join(self.rows.column("key").to_pylist()), dtype=">u4").reshape(-1, DEPTH)[:, :LEAST_COMMON_PREFIX]
+        trees = self.rows.column("tree").to_numpy()
+        new = np.ones(len(trees), dtype=bool)
+        new[1:] = (trees[1:] != trees[:-1]) | (prefix[1:] != prefix[:-1]).any(axis=1)
+        self.regions = np.cumsum(new)
+        self.marks = np.frombuffer(b"".join(self.rows.column("sketch").to_pylist()), dtype=np.uint64).reshape(len(trees), -1)
+
+    def alike(self, step: int, first: int, last: int) -> tuple[np.ndarray, np.ndarray]:
+        """Places from `first` to `last` whose class resembles the one `step` places before in another group, and how much."""
+        at = np.arange(max(first, step), last)
+        at = at[(self.regions[at] == self.regions[at - step]) & (self.groups[at] != self.groups[at - step])]
+        likeness = agreement(self.marks[at], self.marks[at - step])
+        near = likeness >= SKETCH_AGREEMENT
+        return at[near], likeness[near]
+
+    def pairs(self, one: np.ndarray, other: np.ndarray) -> pa.RecordBatch:
+        one, other = pa.array(one), pa.array(other)
+        return pa.RecordBatch.from_arrays([self.ids.take(one), self.ids.take(other), self.components.take(one), self.components.take(other)], names=["a", "b", "a_component", "b_component"])
+
+    def closest(self, first: int, last: int, reach: int) -> Iterator[pa.RecordBatch]:
+        """Each place with the most alike one before or after it."""
+        best, partner = np.zeros(len(self.groups)), np.full(len(self.groups), -1)
+        for step in range(1, reach + 1):
+            at, likeness = self.alike(step, 0, len(self.groups))
+            for own, other in ((at, at - step), (at - step, at)):
+                better = likeness > best[own]
+                best[own[better]], partner[own[better]] = likeness[better], other[better]
+        own = first + np.flatnonzero(partner[first:last] >= 0)
+        yield self.pairs(own, partner[own])
+
+    def across(self, first: int, last: int, reach: int) -> Iterator[pa.RecordBatch]:
+        """Each place with all alike ones before it."""
+        for step in range(1, reach + 1):
+            at = np.arange(max(first, step), last)
+            if not (self.regions[at] == self.regions[at - step]).any():
+                return
+            at, _ = self.alike(step, first, last)
+            if len(at):
+                yield self.pairs(at, at - step)
+
+
+def candidate_pairs(classes: DataFrame, closest: bool = False) -> DataFrame:
+    """Pairs of classes (id, component, signature) in different groups that are neighbours in some tree and have similar sketches.
+
+    Returns a, b and their groups, a_component and b_component, all pairs up to
+    FAR places apart, or with `closest` only the most alike one up to CLOSE
+    places apart for each class and tree.  Rows are dealt to tasks by ranges of
+    the sorted order, so a crowded region is spread over many tasks.  Neighbours
+    on two sides of a range limit meet in the other trees.
     """
+    reach = CLOSE if closest else FAR
+    kind = classes.schema["id"].dataType
+    row = T.StructType([T.StructField("tree", T.IntegerType()), T.StructField("key", T.BinaryType()), *(T.StructField(n, kind) for n in ("id", "component")), T.StructField("sketch", T.BinaryType())])
 
     def planted(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches(rows, 2000):
@@ -123,93 +178,79 @@ def candidate_pairs(classes: DataFrame) -> DataFrame:
             sketches = pa.array([s.tobytes() for s in sketch(values)], pa.binary())
             for tree in range(TREES):
                 order = pa.array([k.tobytes() for k in np.ascontiguousarray(keys[:, tree])], pa.binary())
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(values), tree, dtype=np.int32)), order, batch.column("id"), sketches], names=["tree", "key", "id", "sketch"])
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(values), tree, dtype=np.int32)), order, batch.column("id"), batch.column("component"), sketches], names=row.names)
 
     def neighbours(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
+        held, done = None, 0  # rows of the batch before, and how many of them are finished
         for batch in rows:
-            table = pa.Table.from_batches([batch]) if held is None else pa.concat_tables([held, pa.Table.from_batches([batch])])
-            table = table.combine_chunks()
-            ids = table.column("id").combine_chunks()
-            trees = table.column("tree").to_numpy()
-            keys = np.frombuffer(b"".join(table.column("key").to_pylist()), dtype=">u4").reshape(-1, DEPTH)[:, :LEAST_COMMON_PREFIX]
-            marks = np.frombuffer(b"".join(table.column("sketch").to_pylist()), dtype=np.uint64).reshape(len(keys), -1)
-            old = 0 if held is None else held.num_rows
-            for step in range(1, NEIGHBOURS + 1):
-                second = np.arange(max(old, step), len(keys))  # pairs whose later row is new
-                first = second - step
-                same = (trees[first] == trees[second]) & (keys[first] == keys[second]).all(axis=1)
-                first, second = first[same], second[same]
-                likeness = agreement(marks[first], marks[second])
-                near = likeness >= SKETCH_AGREEMENT
-                yield pa.RecordBatch.from_arrays([ids.take(pa.array(first[near])), ids.take(pa.array(second[near])), pa.array(likeness[near])], names=["a", "b", "likeness"])
-            held = table.slice(max(0, len(keys) - NEIGHBOURS))
+            places = Places(pa.Table.from_batches([batch]) if held is None else pa.concat_tables([held, pa.Table.from_batches([batch])]))
+            size = len(places.groups)
+            last = max(done, size - reach)  # the rest may have neighbours in the next batch
+            yield from (places.closest if closest else places.across)(done, last, reach)
+            kept = max(0, last - reach)
+            held, done = places.rows.slice(kept), last - kept
+        if held is not None:
+            places = Places(held)
+            yield from (places.closest if closest else places.across)(done, len(places.groups), reach)
 
-    kind = classes.schema["id"].dataType
-    row = T.StructType([T.StructField("tree", T.IntegerType()), T.StructField("key", T.BinaryType()), T.StructField("id", kind), T.StructField("sketch", T.BinaryType())])
-    pair = T.StructType([T.StructField("a", kind), T.StructField("b", kind), T.StructField("likeness", T.DoubleType())])
-    forest = classes.select("id", "signature").mapInArrow(planted, row)
-    found = forest.repartitionByRange("tree", "key", "id").sortWithinPartitions("tree", "key", "id").mapInArrow(neighbours, pair)
-    return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "likeness").groupBy("a", "b").agg(F.max("likeness").alias("likeness"))
+    forest = classes.select("id", "component", "signature").mapInArrow(planted, row)
+    found = forest.repartitionByRange("tree", "key", "id").sortWithinPartitions("tree", "key", "id").mapInArrow(neighbours, _pair_fields(kind))
+    return _ordered(found).distinct()
+
+
+def _pair_fields(kind: T.DataType) -> T.StructType:
+    return T.StructType([T.StructField(n, kind) for n in ("a", "b", "a_component", "b_component")])
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs (a, b) of documents whose full shingle sets are similar enough."""
+def _ordered(pairs: DataFrame) -> DataFrame:
+    """The same pairs with the smaller id first."""
+    turned = F.col("a") > F.col("b")
+    swap = lambda one, other: F.when(turned, F.col(other)).otherwise(F.col(one)).alias(one)
+    return pairs.select(swap("a", "b"), swap("b", "a"), swap("a_component", "b_component"), swap("b_component", "a_component"))
+
+
+def shingle_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Stores and returns the full shingle sets of some documents: id and shingles (sorted 64-bit hashes)."""
     fields = T.StructType([T.StructField("id", docs.schema["doc_id"].dataType), T.StructField("shingles", T.BinaryType())])
 
     def sets(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches(rows, 1000):
-            own = [np.unique((shingle_set(text, hashes) >> np.uint64(32)).astype(np.uint32)).tobytes() for text in column_bytes(batch, "text")]
+            own = [shingle_set(text, hashes).tobytes() for text in column_bytes(batch, "text")]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(own, pa.binary())], names=fields.names)
 
+    wanted = docs.select("doc_id", "text").join(ids.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
+    return stored(map_texts(wanted, sets, fields), "shingle-sets").dropDuplicates(["id"])
+
+
+def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Stores and returns the pairs whose full shingle sets are similar enough."""
+
     def similar(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches(rows, 1000):
             keep = []
             for one, other in zip(batch.column("one").to_pylist(), batch.column("other").to_pylist(), strict=True):
-                sizes = (len(one) + len(other)) // 4
-                both = np.concatenate([np.frombuffer(one, dtype=np.uint32), np.frombuffer(other, dtype=np.uint32)])
+                both = np.concatenate([np.frombuffer(one, dtype=np.uint64), np.frombuffer(other, dtype=np.uint64)])
                 both.sort()
                 common = int(np.count_nonzero(both[1:] == both[:-1]))
-                keep.append(100 * common >= SIMILAR_PERCENT * (sizes - common))
-            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
+                keep.append(100 * common >= SIMILAR_PERCENT * (len(both) - common))
+            yield pa.RecordBatch.from_arrays(batch.columns[:4], names=names).filter(pa.array(keep, pa.bool_()))
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    own = map_texts(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi"), sets, fields)
-    path = scratch_dir(docs.sparkSession, "shingle-sets")
-    own.write.mode("append").parquet(path)
-    own = docs.sparkSession.read.schema(fields).parquet(path).dropDuplicates(["id"])
-    full = pairs.select("a", "b").join(own.select(F.col("id").alias("a"), F.col("shingles").alias("one")), "a")
-    full = full.join(own.select(F.col("id").alias("b"), F.col("shingles").alias("other")), "b").select("a", "b", "one", "other")
-    return full.mapInArrow(similar, T.StructType([T.StructField("a", fields["id"].dataType), T.StructField("b", fields["id"].dataType)]))
+    names = ["a", "b", "a_component", "b_component"]
+    full = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("one")), "a")
+    full = full.join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("other")), "b").select(*names, "one", "other")
+    return stored(full.mapInArrow(similar, _pair_fields(sets.schema["id"].dataType)), "links")
 
 
-def groups(links: DataFrame) -> DataFrame:
-    """(id, component) of all linked classes; the component is the smallest id reachable."""
-    both = links.select(F.explode(F.array(F.struct(F.col("a").alias("src"), F.col("b").alias("dst")), F.struct(F.col("b").alias("src"), F.col("a").alias("dst")), F.struct(F.col("a").alias("src"), F.col("a").alias("dst")), F.struct(F.col("b").alias("src"), F.col("b").alias("dst")))).alias("e"))
-    return connected_components(both.select("e.src", "e.dst")).where("side = 'src'").select(F.col("node").alias("id"), "component")
+def merged(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """The classes (id, component) after their groups have been joined along new links."""
+    moved = linked_groups(links.select(F.col("a_component").alias("a"), F.col("b_component").alias("b")))
+    moved = look_up(classes, "component", moved.select(F.col("id").alias("component"), F.col("component").alias("_to")))
+    return stored(moved.select("id", F.coalesce("_to", "component").alias("component")), "groups")
 
 
-def _stored(rows: DataFrame, label: str) -> DataFrame:
-    path = scratch_dir(rows.sparkSession, label)
-    rows.write.mode("append").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-def first_choices(pairs: DataFrame) -> DataFrame:
-    """For each class, the pair with its most similar neighbour and the pair with its best connected one."""
-    ends = pairs.groupBy("a").agg(F.sum("likeness").alias("degree")).unionAll(pairs.groupBy("b").agg(F.sum("likeness").alias("degree")))
-    degrees = ends.groupBy("a").agg(F.sum("degree").alias("degree"))
-    known = pairs.join(degrees.select("a", F.col("degree").alias("a_degree")), "a").join(degrees.select(F.col("a").alias("b"), F.col("degree").alias("b_degree")), "b")
-    known = _stored(known, "pair-degrees")
-    sides = known.select("a", "b", "likeness", F.col("b_degree").alias("degree")).unionAll(known.select("b", "a", "likeness", "a_degree"))
-    best = sides.groupBy("a").agg(F.max(F.struct("likeness", "degree", "b")).alias("near"), F.max(F.struct("degree", "likeness", "b")).alias("hub"))
-    chosen = best.select("a", F.explode(F.array("near.b", "hub.b")).alias("b"))
-    return chosen.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-
-
-def shared_regions(classes: DataFrame) -> DataFrame:
-    """(region, salt, id, sketch) of the classes (id, signature) in every region that has at least two."""
+def crowded_regions(classes: DataFrame) -> DataFrame:
+    """(region, salt, id, sketch) of the classes (id, component, signature) in regions that hold several groups and more classes than the forest compares."""
 
     def placed(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches(rows, 2000):
@@ -217,16 +258,13 @@ def shared_regions(classes: DataFrame) -> DataFrame:
             prefixes = np.ascontiguousarray(values.reshape(-1, TREES, DEPTH)[:, :, :LEAST_COMMON_PREFIX]).view(np.int64)
             sketches = pa.array(sketch(values).view(np.int64).tolist(), pa.list_(pa.int64()))
             for tree in range(TREES):
-                yield pa.RecordBatch.from_arrays([pa.array(prefixes[:, tree, 0]), batch.column("id"), sketches], names=["region", "id", "sketch"])
-
-    row = T.StructType([T.StructField("region", T.LongType()), T.StructField("id", classes.schema["id"].dataType), T.StructField("sketch", T.ArrayType(T.LongType()))])
-    places = classes.select("id", "signature").mapInArrow(placed, row).withColumn("salt", F.pmod(F.xxhash64("id"), F.lit(SALTS)))
-    shared = places.groupBy("region").agg(F.count("*").alias("classes")).where("classes > 1").select("region", _every_salt())
-    return places.join(shared, ["region", "salt"]).select("region", "salt", "id", "sketch")
-
+                yield pa.RecordBatch.from_arrays([pa.array(prefixes[:, tree, 0]), batch.column("id"), batch.column("component"), sketches], names=row.names)
 
-def _every_salt(name: str = "salt") -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long"))).alias(name)
+    kind = classes.schema["id"].dataType
+    row = T.StructType([T.StructField("region", T.LongType()), T.StructField("id", kind), T.StructField("component", kind), T.StructField("sketch", T.ArrayType(T.LongType()))])
+    places = classes.select("id", "component", "signature").mapInArrow(placed, row)
+    crowded = places.groupBy("region").agg(F.count("*").alias("n"), F.min("component").alias("one"), F.max("component").alias("other")).where((F.col("n") > FAR + 1) & (F.col("one") != F.col("other")))
+    return look_up(places, "region", crowded.select("region"), "inner").select("region", F.pmod(F.xxhash64("id"), F.lit(SALTS)).alias("salt"), "id", "sketch")
 
 
 def hubs(regions: DataFrame, links: DataFrame) -> DataFrame:
@@ -237,16 +275,15 @@ def hubs(regions: DataFrame, links: DataFrame) -> DataFrame:
     return best.select("region", F.col("best.id").alias("hub"), F.col("best.sketch").alias("hub_sketch"))
 
 
-def pairs_with_hubs(regions: DataFrame, chosen: DataFrame, joined: DataFrame) -> DataFrame:
-    """Pairs (a, b) of a region's hub and a class of the region in another group, if their sketches are alike."""
-    members = regions.join(joined, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    centres = chosen.join(joined.select(F.col("id").alias("hub"), F.col("component").alias("hub_component")), "hub", "left")
-    centres = centres.select(F.col("region").alias("of"), "hub", "hub_sketch", F.coalesce("hub_component", "hub").alias("hub_component"), _every_salt("part"))
+def pairs_with_hubs(regions: DataFrame, chosen: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs of a region's hub and a class of the region in another group, if their sketches are alike."""
+    members = regions.join(groups, "id")
+    every_salt = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long"))).alias("salt")
+    centres = chosen.join(groups.select(F.col("id").alias("hub"), F.col("component").alias("hub_component")), "hub").select("*", every_salt)
     differ = [F.get("sketch", F.lit(k)).bitwiseXOR(F.get("hub_sketch", F.lit(k))) for k in range(4)]
     unlike = F.bit_count(differ[0].bitwiseOR(differ[2])) + F.bit_count(differ[1].bitwiseOR(differ[3]))
-    apart = (F.col("region") == F.col("of")) & (F.col("salt") == F.col("part")) & (F.col("component") != F.col("hub_component"))
-    near = members.join(centres, apart & (unlike <= (1 - SKETCH_AGREEMENT) * _VALUES))
-    return near.select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
+    near = members.join(centres, ["region", "salt"]).where((F.col("component") != F.col("hub_component")) & (unlike <= (1 - SKETCH_AGREEMENT) * _VALUES))
+    return _ordered(near.select(F.col("id").alias("a"), F.col("hub").alias("b"), F.col("component").alias("a_component"), F.col("hub_component").alias("b_component"))).distinct()
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -260,28 +297,30 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     signed = shingle_classes(docs)
     classes = signed.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("id"), F.first("signature").alias("signature"))
-    classes = _stored(classes, "shingle-classes")
-    pairs = _stored(candidate_pairs(classes), "candidate-pairs")
-    chosen = _stored(first_choices(pairs), "first-choices")
-    links = _stored(confirmed(chosen, docs), "links")
-    first = groups(links)
-    of = lambda side: first.select(F.col("id").alias(side), F.col("component").alias(f"{side}_component"))
-    apart = F.coalesce("a_component", "a") != F.coalesce("b_component", "b")
-    rest = pairs.join(chosen, ["a", "b"], "left_anti").join(of("a"), "a", "left").join(of("b"), "b", "left").where(apart).select("a", "b")
-    links = links.unionAll(_stored(confirmed(_stored(rest, "other-pairs"), docs), "other-links"))
-    joined = _stored(groups(links), "groups")
-    regions = _stored(shared_regions(classes), "regions")
+    classes = stored(classes, "shingle-classes")
+
+    pairs = stored(candidate_pairs(classes.withColumn("component", F.col("id")), closest=True), "closest-pairs")
+    alike = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().withColumn("component", F.col("id"))
+    sets = shingle_sets(docs, alike)
+    links = confirmed(pairs, sets)
+    groups = merged(alike, links)
+
+    # all others resemble nothing
+    known = classes.select("id", "signature")
+    more = confirmed(stored(candidate_pairs(known.join(groups, "id")), "pairs-across-groups"), sets)
+    links, groups = links.unionAll(more), merged(groups, more)
+
+    regions = stored(crowded_regions(known.join(groups, "id")), "regions")
     left = regions  # places whose class hasn't been compared with its region yet
-    while True:
-        chosen = _stored(hubs(left, links), "hubs")
-        more = _stored(pairs_with_hubs(regions, chosen, joined), "hub-pairs")
-        more = _stored(confirmed(more, docs), "hub-links")
+    while not left.isEmpty():
+        chosen = stored(hubs(left, links), "hubs")
+        more = confirmed(stored(pairs_with_hubs(regions, chosen, groups), "hub-pairs"), sets)
         if more.isEmpty():
             break
-        links = links.unionAll(more)
-        joined = _stored(groups(links), "groups")
+        links, groups = links.unionAll(more), merged(groups, more)
         left = left.join(chosen.select("region", F.col("hub").alias("id")), ["region", "id"], "left_anti")
-    members = classes.select("set_id", "id").join(joined, "id", "left").select("set_id", F.coalesce("component", "id").alias("component"))
+
+    members = classes.select("set_id", "id").join(groups, "id", "left").select("set_id", F.coalesce("component", "id").alias("component"))
     return signed.join(members, "set_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"), (F.coalesce("component", "doc_id") == F.col("doc_id")).alias("kept")
     )

@@ -2,10 +2,13 @@
 
 Plain measures of each text find the broken ones.  Lines that many different
 documents of a host share (menus, notices, slogans) are removed, and documents
-that consist mostly of such lines are rejected.  Copies of a document are not
-evidence of boilerplate: documents are told apart by a min-hash of their word
-shingles, which near copies mostly have in common, so a widely copied text keeps
-its lines.
+that consist mostly of such lines are rejected.
+
+Near copies of one text share most lines too, but are no evidence of boilerplate.
+What tells them apart is the text around the shared lines.  In a copy it is made
+of variants of lines that the others have; in another document it is new.  A line
+and its variant mostly have one of three min-hashes of their word triples in
+common.  Only documents with new text of their own count towards a line's limit.
 """
 
 from __future__ import annotations
@@ -16,11 +19,12 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tollgate.llm.texts import WordHashes, batches, column_bytes, map_texts, window_hashes
+from tollgate.llm.groups import stored
+from tollgate.llm.texts import WordHashes, batches, column_bytes, free_names, map_texts, window_hashes
 from tollgate.session import scratch_dir
 
 SYMBOLS = b"#*$%&|<>"
@@ -29,8 +33,12 @@ REPEATED_PERCENT = 50
 
 # A line is boilerplate of its host from this many different documents on, however large the host is.
 LINE_DOCUMENTS = 20
-# ... if at least this share of the documents that hold it differ from each other.
-DIFFERENT_SHARE = 0.3
+# ... which have so many words of their own (a date or a signature doesn't make another document),
+OWN_WORDS = 10
+# ... and not as large a share of them in variants of lines that others have, as near copies do.
+COPIED_SHARE = 0.5
+# Some copies vary too much to be recognised; in a large group of them, those alone don't make its lines boilerplate.
+DIFFERENT_SHARE = 0.1
 # Documents lose more than this share of their words with their boilerplate lines, or stay.
 DEPLETED_SHARE = 0.5
 
@@ -44,6 +52,27 @@ def _line_hash(line: bytes) -> int:
     return xxhash.xxh3_64_intdigest(normal) - (1 << 63) if normal else 0
 
 
+_MARK_STEPS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], dtype=np.uint64)
+_NO_MARK = np.iinfo(np.int64).max
+MARKS = [f"mark_{k}" for k in range(len(_MARK_STEPS))]
+
+
+def line_marks(words: np.ndarray, sizes: list[int]) -> np.ndarray:
+    """Min-hashes of the word triples within each line, one row per hash function; _NO_MARK for lines under three words.
+
+    `words` are the hashes of all words, `sizes` the number of words of each line (at least one).
+    """
+    triples = np.full(len(words), _NO_MARK)
+    ends = np.cumsum(sizes)
+    out = []
+    for step in _MARK_STEPS:
+        if len(words) >= 3:
+            triples[:-2] = (window_hashes(words, 3) * step >> np.uint64(1)).view(np.int64)
+        triples[ends - 1] = triples[np.maximum(ends - 2, 0)] = _NO_MARK  # these would run into the next line
+        out.append(np.minimum.reduceat(triples, ends - sizes))
+    return np.array(out)
+
+
 def repeated_words(words: np.ndarray, size: int = 3) -> int:
     """How many words lie in runs of `size` words that occur more than once in the text."""
     if len(words) < size:
@@ -60,9 +89,9 @@ def measure(docs: DataFrame, path: str | None = None) -> DataFrame:
     """Stores and returns the measures of every document (doc_id, text, source).
 
     One row per document: row (a number of its own), doc_id, text_hash, source,
-    n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, fingerprint,
-    and the hash and number of words of each different normalised line.  NULL
-    and empty texts count 0 everywhere.
+    n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, and for each
+    different normalised line its hash, number of words and min-hashes.  NULL and
+    empty texts count 0 everywhere.
     """
     fields = T.StructType(
         [
@@ -70,9 +99,8 @@ def measure(docs: DataFrame, path: str | None = None) -> DataFrame:
             T.StructField("doc_id", docs.schema["doc_id"].dataType),
             T.StructField("text_hash", T.LongType()),
             T.StructField("source", docs.schema["source"].dataType),
-            *(T.StructField(n, T.LongType()) for n in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "fingerprint")),
-            T.StructField("lines", T.ArrayType(T.LongType())),
-            T.StructField("line_words", T.ArrayType(T.LongType())),
+            *(T.StructField(n, T.LongType()) for n in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")),
+            *(T.StructField(n, T.ArrayType(T.LongType())) for n in ("lines", "line_words", *MARKS)),
         ]
     )
 
@@ -85,11 +113,15 @@ def measure(docs: DataFrame, path: str | None = None) -> DataFrame:
                 words = text.split()
                 tokens = hashes.of(words)
                 full = [line for line in text.split(b"\n") if line.split()]
+                sizes = [len(line.split()) for line in full]
                 by_line: dict[int, int] = {}
-                for line in full:
+                places: dict[int, int] = {}
+                for place, line in enumerate(full):
                     key = _line_hash(line)
                     if key:
-                        by_line[key] = by_line.get(key, 0) + len(line.split())
+                        by_line[key] = by_line.get(key, 0) + sizes[place]
+                        places.setdefault(key, place)
+                marks = line_marks(tokens, sizes)[:, list(places.values())] if places else np.zeros((len(MARKS), 0), dtype=np.int64)
                 out.append(
                     (
                         len(words),
@@ -97,12 +129,12 @@ def measure(docs: DataFrame, path: str | None = None) -> DataFrame:
                         len(text) - len(text.translate(None, SYMBOLS)),
                         len(full) - len(set(full)),
                         repeated_words(tokens),
-                        int(window_hashes(tokens, 5).min().view(np.int64)) if len(tokens) else 0,
                         list(by_line),
                         list(by_line.values()),
+                        *marks,
                     )
                 )
-            columns = [pa.array(v, t) for v, t in zip(zip(*out, strict=True), [pa.int64()] * 6 + [pa.list_(pa.int64())] * 2, strict=True)]
+            columns = [pa.array(v, t) for v, t in zip(zip(*out, strict=True), [pa.int64()] * 5 + [pa.list_(pa.int64())] * (2 + len(MARKS)), strict=True)]
             own = [pa.array(np.arange(number, number + batch.num_rows)), *(batch.column(n) for n in ("doc_id", "text_hash", "source"))]
             number += batch.num_rows
             yield pa.RecordBatch.from_arrays([*own, *columns], names=fields.names)
@@ -113,24 +145,53 @@ def measure(docs: DataFrame, path: str | None = None) -> DataFrame:
     return docs.sparkSession.read.schema(fields).parquet(path)
 
 
+def _of_host(*columns: str) -> Column:
+    """One number for a value within a host; rows without source are a host of their own."""
+    return F.xxhash64(F.col("source").isNull(), "source", *columns)
+
+
+def shared_lines(measures: DataFrame) -> DataFrame:
+    """Stores and returns every occurrence of the lines that at least LINE_DOCUMENTS different texts of a host hold.
+
+    One row per document and line: row, text_hash, place (host and line), hash
+    and words.
+    """
+    lines = measures.select("row", "text_hash", "source", F.explode(F.arrays_zip("lines", "line_words")).alias("l")).select(
+        _of_host("l.lines").alias("place"), "row", "text_hash", F.col("l.lines").alias("hash"), F.col("l.line_words").alias("words")
+    )
+    frequent = lines.groupBy("place").agg(F.count_distinct("text_hash").alias("texts")).where(F.col("texts") >= LINE_DOCUMENTS)
+    return stored(lines.join(frequent.select("place"), "place"), "shared-lines")
+
+
+def different_documents(measures: DataFrame, shared: DataFrame) -> DataFrame:
+    """(row) of the documents that hold shared lines and have new text beside them."""
+    held = measures.join(shared.groupBy("row").agg(F.collect_set("hash").alias("common")), "row")
+    lines = held.select("row", "source", "common", F.explode(F.arrays_zip("lines", "line_words", *MARKS)).alias("l"))
+    is_shared = F.array_contains("common", F.col("l.lines"))
+    marks = F.explode(F.filter(F.array(*(F.col(f"l.{m}") for m in MARKS)), lambda m: m != _NO_MARK)).alias("mark")
+    known = lines.where(is_shared).select("source", marks).select(_of_host("mark").alias("mark")).distinct()
+    own = lines.where(~is_shared)
+    variants = own.select("row", "source", F.col("l.lines").alias("hash"), F.col("l.line_words").alias("words"), marks)
+    variants = variants.select("row", "hash", "words", _of_host("mark").alias("mark")).join(known, "mark", "left_semi").dropDuplicates(["row", "hash"])
+    copied = variants.groupBy("row").agg(F.sum("words").alias("copied_words"))
+    rest = own.groupBy("row").agg(F.sum("l.line_words").alias("own_words")).join(copied, "row", "left")
+    copied_words = F.coalesce("copied_words", F.lit(0))
+    return rest.where((F.col("own_words") - copied_words >= OWN_WORDS) & (copied_words < COPIED_SHARE * F.col("own_words"))).select("row")
+
+
 def boilerplate_lines(measures: DataFrame) -> DataFrame:
-    """(source, line) of the lines that too many different documents of a host share."""
-    lines = measures.select("source", "fingerprint", F.explode("lines").alias("line"))
-    counts = lines.groupBy("source", "line").agg(F.count("*").alias("documents"), F.count_distinct("fingerprint").alias("different"))
-    return counts.where((F.col("different") >= LINE_DOCUMENTS) & (F.col("different") >= DIFFERENT_SHARE * F.col("documents"))).select("source", "line")
+    """The occurrences of shared lines (as in `shared_lines`) that too many different documents of a host hold."""
+    shared = shared_lines(measures)
+    votes = shared.join(different_documents(measures, shared), "row", "left_semi")
+    different = votes.groupBy("place").agg(F.count_distinct("text_hash").alias("different")).where(F.col("different") >= LINE_DOCUMENTS)
+    texts = shared.groupBy("place").agg(F.count_distinct("text_hash").alias("texts"))
+    common = different.join(texts, "place").where(F.col("different") >= DIFFERENT_SHARE * F.col("texts"))
+    return shared.join(common.select("place"), "place")
 
 
 def judge(measures: DataFrame) -> DataFrame:
     """Adds base_failed, boilerplate (the line hashes to remove, NULL if none) and kept to the measures."""
-    lines = measures.select("row", "source", F.explode(F.arrays_zip("lines", "line_words")).alias("l")).select(
-        "row", F.col("source").alias("of"), F.col("l.lines").alias("hash"), F.col("l.line_words").alias("words")
-    )
-    common = boilerplate_lines(measures)
-    lost = (
-        lines.join(common, (F.col("hash") == F.col("line")) & F.col("of").eqNullSafe(F.col("source")))
-        .groupBy("row")
-        .agg(F.sum("words").alias("lost_words"), F.collect_list("hash").alias("boilerplate"))
-    )
+    lost = boilerplate_lines(measures).groupBy("row").agg(F.sum("words").alias("lost_words"), F.collect_list("hash").alias("boilerplate"))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > REPEATED_PERCENT * F.col("n_words"))
     depleted = F.coalesce(F.col("lost_words") > DEPLETED_SHARE * F.col("n_words"), F.lit(False))
     return measures.join(lost, "row", "left").withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & ~depleted)
@@ -141,21 +202,22 @@ def cleaned(docs: DataFrame) -> DataFrame:
 
     Rows that repeat another one share its verdict.
     """
+    key, text_hash, passed, lines = free_names(docs, "id", "hash", "passed", "lines")
     verdicts = judge(measure(docs)).where(~F.col("kept") | F.col("boilerplate").isNotNull())
-    verdicts = verdicts.groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).agg(F.bool_and("kept").alias("_kept"), F.first("boilerplate").alias("_lines"))
-    judged = docs.join(verdicts, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")), "left").where(F.coalesce("_kept", F.lit(True)))
+    verdicts = verdicts.groupBy(F.col("doc_id").alias(key), F.col("text_hash").alias(text_hash)).agg(F.bool_and("kept").alias(passed), F.first("boilerplate").alias(lines))
+    same = F.col("doc_id").eqNullSafe(F.col(key)) & (F.xxhash64("text") == F.col(text_hash))
+    judged = docs.join(verdicts, same, "left").where(F.coalesce(passed, F.lit(True)))
 
     names = docs.columns
 
     def shortened(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
             texts = batch.column("text").to_pylist()
-            for i, lines in enumerate(batch.column("_lines").to_pylist()):
-                if lines:
-                    gone = set(lines)
+            for i, gone in enumerate(batch.column(lines).to_pylist()):
+                if gone:
                     texts[i] = "\n".join(line for line in texts[i].split("\n") if _line_hash(line.encode("utf-8")) not in gone)
-            columns = [pa.array(texts, f.type) if f.name == "text" else batch.column(f.name) for f in batch.schema if f.name != "_lines"]
+            columns = [pa.array(texts, f.type) if f.name == "text" else batch.column(f.name) for f in batch.schema if f.name != lines]
             yield pa.RecordBatch.from_arrays(columns, names=names)
 
-    out = map_texts(judged.select(*docs.columns, "_lines"), shortened, docs.schema)
+    out = map_texts(judged.select(*docs.columns, lines), shortened, docs.schema)
     return out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else out

@@ -9,11 +9,12 @@ across Python processes.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 SHINGLE_WORDS = 5
@@ -67,11 +68,38 @@ def shingle_set(text: bytes | None, hashes: WordHashes, size: int = SHINGLE_WORD
     return np.unique(window_hashes(hashes.of((text or b"").lower().split()), size))
 
 
+def free_names(rows: DataFrame, *names: str) -> tuple[str, ...]:
+    """The names, each with as many underscores in front as it takes to differ from all columns of `rows`."""
+    taken = {c.lower() for c in rows.columns}
+    out = []
+    for name in names:
+        while name.lower() in taken:
+            name = f"_{name}"
+        out.append(name)
+    return tuple(out)
+
+
+@contextmanager
+def caller_settings(spark: SparkSession) -> Iterator[None]:
+    """Puts the session's limits on Arrow batches back to what they were, after jobs that ran inside."""
+    before = {key: spark.conf.get(key, None) for key in BATCH_LIMITS}
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def map_texts(rows: DataFrame, function, fields: StructType | str) -> DataFrame:
     """`mapInArrow` for rows that hold whole texts.
 
     Lowers the session's limits on Arrow batches where they are higher, since
-    each task holds a few batches outside Spark's own memory.
+    each task holds a few batches outside Spark's own memory.  They count when
+    the rows are computed, so only the caller knows when to put them back (see
+    `caller_settings`).
     """
     conf = rows.sparkSession.conf
     for key, most in BATCH_LIMITS.items():
