@@ -1,8 +1,11 @@
 """From raw documents to packed training sequences, one stage after another.
 
 Every stage reads what the one before it kept.  The filtering stages return
-the columns of `documents`; the last one returns token pieces with their place
-in the training sequences.
+the columns of `documents`, further ones included; the last one returns token
+pieces with their place in the training sequences.  A document whose text is
+NULL, empty or has no letter goes in the first stage.  Rows that repeat a doc_id
+are expected to repeat its text, and share its fate; equal texts under several
+ids are near copies, of which the smallest id stays.
 """
 
 from __future__ import annotations
@@ -10,15 +13,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollgate.llm import decontamination, jobs, language, near_duplicates, packing, quality
+from tollgate.llm import decontamination, jobs, language, near_duplicates, packing, quality, texts
 from tollgate.session import read_table, scratch_dir
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops documents in no recognisable language; labels those that had no `lang`."""
     model = language.train(docs.where(~jobs.held_out()))
-    judged = language.identify(docs, model).where(F.col("lang_pred") != language.UNKNOWN)
-    return judged.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    found, score = texts.free_names(docs, "found", "certainty")
+    judged = language.identify(docs, model, names=(found, score)).where(F.col(found) != language.UNKNOWN)
+    return judged.withColumn("lang", F.coalesce("lang", found)).select(docs.columns)
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -57,8 +61,9 @@ STAGES = [
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All stages over the documents of a folder of tables; each result is stored in the shared folder."""
     docs = read_table(spark, tables_dir, "documents")
-    for name, stage in STAGES:
-        path = scratch_dir(spark, f"corpus-{name}")
-        stage(spark, docs, tables_dir).write.mode("append").parquet(path)
-        docs = spark.read.parquet(path)
+    with texts.caller_settings(spark):
+        for name, stage in STAGES:
+            path = scratch_dir(spark, f"corpus-{name}")
+            stage(spark, docs, tables_dir).write.mode("append").parquet(path)
+            docs = spark.read.parquet(path)
     return docs
