@@ -26,7 +26,7 @@ def test_parse_request_time(spark):
     assert got[2:] == [None, None, None]
 
 
-def test_folder_day_and_hour(spark):
+def test_folder_day(spark):
     paths = [
         "landing/apigw-access-logs/2024/03/01/08/a.json",
         "landing/apigw-access-logs/year=2024/month=03/day=02/hour=23/b",
@@ -34,7 +34,6 @@ def test_folder_day_and_hour(spark):
         "landing/no-date-here/d",
     ]
     assert _one(spark, S.folder_day, paths) == [20240301, 20240302, 20230631, None]
-    assert _one(spark, S.folder_hour, paths) == [8, 23, 0, None]
     assert _one(spark, S.is_kv_layout, paths) == [False, True, False, False]
 
 

@@ -257,7 +257,7 @@ def test_new_columns_join_an_existing_table(spark, tmp_path):
     assert sorted((r.a, r.b) for r in spark.table(name).collect()) == [(1, None), (2, "x")]
     assert sorted(os.listdir(f"{path}/ano_mes_dia=20240301")) == old
     typed = scan_parquet_typed(spark, path, spark.table(name).schema)
-    assert typed.exceptAll(spark.table(name)).isEmpty()
+    assert typed.count() == 2 and typed.exceptAll(spark.table(name)).isEmpty()
 
 
 def test_refresh_builds_only_days_with_new_files(spark, tmp_path):
@@ -283,12 +283,12 @@ def test_refresh_builds_only_days_with_new_files(spark, tmp_path):
 
 
 def test_snapshot_exports_keep_every_text(spark, tmp_path):
-    texts = [None, "", " padded ", 'a "quote", and comma', "two\nlines", "00123", "back\\slash", "ção"]
+    texts = [None, "", " padded ", 'a "quote", and comma', "two\nlines", "00123", "back\\slash", "ção", "\\N", "\\\\N", "\\N\n", "N"]
     rows = [(f"s{i}", x, "-", None, "", 20240301 + i % 2) for i, x in enumerate(texts)]
     owners = spark.createDataFrame(rows, OWNER_SCHEMA)
     D.write_snapshots(owners, "owners", str(tmp_path / "owners"))
     back = D.load_snapshots(spark, {"owners": str(tmp_path / "owners")}).select(*owners.columns)
-    assert sorted(map(tuple, back.collect())) == rows
+    assert sorted(map(tuple, back.collect())) == sorted(rows)
     one = D.load_snapshots(spark, {"owners": str(tmp_path / "owners")}, [20240302])
     assert one.count() == len(texts) // 2
     plan = one._jdf.queryExecution().executedPlan().toString()

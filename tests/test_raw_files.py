@@ -91,8 +91,6 @@ def test_prefix_matches_both_layouts(spark):
     assert RAW.scan_raw_logs(spark, root, ["2024/03/01"]).count() == 5
     assert RAW.scan_raw_logs(spark, root, ["2024/03/01/07"]).count() == 3
     assert RAW.scan_raw_logs(spark, root, ["2024/03/03"]).count() == 0
-    days = {r[0] for r in RAW.with_day_from_path(RAW.scan_raw_logs(spark, root)).select("ano_mes_dia").collect()}
-    assert days == {20240301, 20240302}
 
 
 def test_splitter_unit():

@@ -1,63 +1,51 @@
-"""Table scans, source-file tagging and small bookkeeping aggregates (made-up rows)."""
+"""Typed reads of Parquet folders and dimension exports (made-up rows)."""
 
 from __future__ import annotations
 
-import tempfile
+import datetime as dt
 
 from pyspark.sql import functions as F
 
-from tollgate.operators import files as FI
+from tollgate.plans import landing
+from tollgate.schemas import FLAT_SCHEMA
 from tollgate.sources import dimensions as D
-from tollgate.sources import tables as TB
-
-
-def _day_table(spark):
-    path = tempfile.mkdtemp(prefix="days-")
-    df = spark.createDataFrame([(1, "a", 20240301), (2, "b", 20240302), (3, "c", 20240302)], "x int, y string, ano_mes_dia int")
-    df.write.mode("overwrite").partitionBy("ano_mes_dia").parquet(path)
-    return path
-
-
-def test_partition_reads_keep_or_drop_the_day(spark):
-    path = _day_table(spark)
-    part = f"{path}/ano_mes_dia=20240302"
-    assert TB.scan_parquet(spark, part).columns == ["x", "y"]
-    assert TB.scan_parquet(spark, part, base_path=path).select("ano_mes_dia").distinct().collect()[0][0] == 20240302
-    typed = TB.scan_parquet_typed(spark, path, spark.createDataFrame([], "x int, z string, ano_mes_dia int").schema)
-    assert typed.where("z IS NOT NULL").count() == 0 and typed.count() == 3
-
-
-def test_scan_table_prunes_partitions(spark):
-    path = _day_table(spark)
-    name = "days_" + path.rsplit("-", 1)[-1]
-    spark.sql(f"CREATE TABLE {name} (x int, y string, ano_mes_dia int) USING parquet PARTITIONED BY (ano_mes_dia) LOCATION '{path}'")
-    spark.catalog.recoverPartitions(name)
-    df = TB.scan_table(spark, name, "ano_mes_dia = 20240302")
-    assert df.count() == 2
-    assert "PartitionFilters: [isnotnull(ano_mes_dia" in df._jdf.queryExecution().executedPlan().toString()
-
-
-def test_source_files_days_and_counts(spark):
-    path = _day_table(spark)
-    df = TB.with_source_file(spark.read.parquet(path))
-    files = FI.distinct_source_files(df).collect()
-    assert len(files) >= 2 and all(r.file_name.endswith(".parquet") for r in files)
-    assert sorted(r[0] for r in FI.distinct_days(df).collect()) == [20240301, 20240302]
-    assert FI.count_envelopes(df).collect()[0][0] == 3
-    assert [r.x for r in FI.preview(df, 2, [F.col("x").desc()]).collect()] == [3, 2]
-
-
-def test_csv_and_json_dimensions(spark):
-    base = tempfile.mkdtemp(prefix="dims-")
-    repos = spark.createDataFrame(
-        [("repo-a", "sa1", "vm", "mtls", "S", "openapi", "d", "h", "p", 20240301),
-         ("repo-a", "sa1", "vm", "mtls", "S", "openapi", "d", "h", "p", 20240302)],
-        D.SCHEMAS["repositories"],
-    )
-    repos.write.mode("overwrite").option("header", True).csv(f"{base}/repos/csv")
-    gws = spark.createDataFrame([("gw00000001", "repo-a", "sa1", "vm", "mtls", None, "openapi", "d", "h", "p", 20240301)], D.SCHEMAS["gateways"])
-    gws.write.mode("overwrite").option("compression", "gzip").json(f"{base}/gws/json")
-    got = D.scan_dimension(spark, f"{base}/repos", "repositories", "csv", days=[20240302]).collect()
-    assert len(got) == 1 and got[0].ano_mes_dia == 20240302 and got[0].sigla == "sa1"
-    g = D.scan_dimension(spark, f"{base}/gws", "gateways", "json").collect()
-    assert g[0].codApiGtwy == "gw00000001" and g[0].ind_pssu_docu_api is None
+from tollgate.sources.tables import scan_parquet_typed
+
+
+def test_folders_of_different_writers_read_alike(spark, tmp_path):
+    path = str(tmp_path / "flat")
+    names = "qtd_temp_rspa_tran_api_gtwy", "dat_hor_tran_requ_gtwy", "cod_requ_api"
+    texts = [("007", "05/Mar/2024:23:10:00 -0300", "a"), ("48.5", "-", "b"), ("", None, "-"), (" 9 ", "05/Mar/2024:23:10:00 +0000", "")]
+    spark.createDataFrame(texts, ", ".join(f"{n} string" for n in names)).write.parquet(f"{path}/ano_mes_dia=20240301")
+    longs = spark.createDataFrame([("c", 12, 1 << 40), ("d", None, 5)], "cod_requ_api string, QTD_TEMP_RSPA_TRAN_API_GTWY long, num_tama_pyld_rspa_api long")
+    longs.write.parquet(f"{path}/ano_mes_dia=20240302")
+    found = scan_parquet_typed(spark, path)
+    assert found.schema.simpleString() == FLAT_SCHEMA.simpleString()
+    rows = {tuple(r) for r in found.select(*names, "num_tama_pyld_rspa_api", "ano_mes_dia").collect()}
+    assert rows == {
+        (7, dt.datetime(2024, 3, 6, 2, 10), "a", None, 20240301),
+        (None, None, "b", None, 20240301),
+        (None, None, "-", None, 20240301),
+        (9, dt.datetime(2024, 3, 5, 23, 10), "", None, 20240301),
+        (12, None, "c", None, 20240302),
+        (None, None, "d", 5, 20240302),
+    }
+    assert scan_parquet_typed(spark, path, days=[20240302]).count() == 2
+
+
+def test_dimension_files_of_any_format(spark, tmp_path):
+    repos = spark.createDataFrame([(f"repo-{d}", "sa1", "vm", "mtls", "S", "openapi", "d", "h", "p", d) for d in (20240301, 20240302)], D.SCHEMAS["repositories"])
+    repos.write.option("header", True).csv(str(tmp_path / "repos"))
+    repos.write.parquet(str(tmp_path / "parquet"))
+    for path, fmt in (("repos", None), ("parquet", "parquet")):
+        assert [tuple(r) for r in D.scan_dimension(spark, str(tmp_path / path), "repositories", fmt, days=[20240302]).collect()] == [tuple(r) for r in repos.where("ano_mes_dia = 20240302").collect()]
+    gateways = spark.createDataFrame([("gw00000001", "repo-a", "sa1", "vm", "mtls", None, "openapi", "d", "h", "p", 20240301)], D.SCHEMAS["gateways"])
+    gateways.write.json(str(tmp_path / "gateways"), compression="gzip")
+    assert [tuple(r) for r in D.scan_dimension(spark, str(tmp_path / "gateways"), "gateways").collect()] == [tuple(r) for r in gateways.collect()]
+
+
+def test_preview_shows_requests_of_one_day(spark, sf001):
+    rows = landing.preview_requests(spark, sf001, n=7)
+    everything = landing.preview_requests(spark, sf001, n=1_000_000)
+    assert rows.count() == 7 < everything.count()
+    assert rows.exceptAll(everything).isEmpty()

@@ -52,12 +52,6 @@ def folder_day(path) -> Column:
     return F.when(digits != "", digits.cast("int"))
 
 
-def folder_hour(path) -> Column:
-    """Hour of a landing path's folder as INT, NULL when the path has none."""
-    h = F.regexp_extract(_col(path), FOLDER_PATTERN, 4)
-    return F.when(h != "", h.cast("int"))
-
-
 def is_kv_layout(path) -> Column:
     """True for year=/month=/day=/hour= folders."""
     return _col(path).rlike(KV_FOLDER_PATTERN)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tollgate.functions import scalars as S
-from tollgate.schemas import ENVELOPE_SCHEMA, LEAVES, struct_from_paths
+from tollgate.schemas import LEAVES, struct_from_paths
 
 MSG = "msg"
 
@@ -60,13 +60,6 @@ def leaf(path: str, msg: str | Column = MSG) -> Column:
     return c
 
 
-def parse_envelopes(text: DataFrame, column: str = "envelope") -> DataFrame:
-    """JSON envelope text to the six envelope columns (other columns kept)."""
-    others = [c for c in text.columns if c != column]
-    parsed = text.select(*others, F.from_json(F.col(column), ENVELOPE_SCHEMA).alias("_e"))
-    return parsed.select(*others, "_e.*")
-
-
 def with_folder_day(envelopes: DataFrame, path_col: str = "source_file") -> DataFrame:
     """Stamp each envelope with the yyyyMMdd day of its landing folder."""
     return envelopes.withColumn("ano_mes_dia", S.folder_day(path_col))

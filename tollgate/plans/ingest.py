@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tollgate.operators.events import explode_events, parse_messages, strip_envelope, with_folder_day
 from tollgate.operators.reshape import to_flat, to_nested
+from tollgate.plans.erasure import without_erased
+from tollgate.plans.replacement import finish_replacements
 from tollgate.schemas import DAY_COLUMN
 from tollgate.sinks import write_json_table, write_parquet_table, write_partitioned_json
 from tollgate.sources.raw import day_prefixes, scan_raw_logs
@@ -50,11 +52,12 @@ def ingest_flat(
     ones), so each day lands as a few right-sized files for one shuffle of
     the ingested rows.  With rebalance=False every task writes its own files
     for the days it read: no shuffle, many small files for compaction to
-    merge later.
+    merge later.  Requests of erased clients are left out.
     Returns those days read back through the catalog.
     """
     days = [int(d) for d in days]
-    rows = flat_rows(spark, landing_root, days, base)
+    finish_replacements(spark, table, table_path)
+    rows = without_erased(flat_rows(spark, landing_root, days, base), table_path)
     if rebalance:
         rows = rows.hint("rebalance", DAY_COLUMN)
     return write_parquet_table(spark, rows, table, table_path, DAY_COLUMN, days)

@@ -3,10 +3,9 @@
 `compact_partitions` rewrites chosen day partitions in place.  The rows of
 those days are redistributed with a `rebalance` on the day, so adaptive
 execution cuts each day into advisory-size pieces: a small day becomes one
-file, a large day a few, and no task receives a whole large day.  The
-rewrite uses dynamic partition overwrite: only the chosen days are replaced,
-and the old files are retired by the commit itself, after every task has
-finished reading, so an error leaves the old files in place.
+file, a large day a few, and no task receives a whole large day.  A copy of the
+rows stays beside the table until the days have been replaced, so a run that
+dies at any moment loses nothing (see `replacement`).
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollgate.functions import scalars as S
-from tollgate.sinks import register_partitions
+from tollgate.plans.replacement import finish_replacements, replace_days
 
 
 def _norm(path: str) -> str:
@@ -58,21 +57,9 @@ def compact_partitions(
 
     Returns the whole table read after compaction.
     """
+    finish_replacements(spark, table or None, table_path, key)
     days = sorted({int(d) for d in days})
-    source = spark.read.parquet(table_path).where(F.col(key).isin(days))
-    # The new files go to a staging folder; the old ones are replaced only at
-    # job commit, after every task (and every retried task) has finished
-    # reading them, so the day's rows are written once, with no copy.
-    (
-        source.hint("rebalance", key)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(key)
-        .parquet(table_path)
-    )
-    if table:
-        register_partitions(spark, table, key, days)
-        spark.catalog.refreshTable(table)
+    replace_days(spark, spark.read.parquet(table_path).where(F.col(key).isin(days)), table or None, table_path, days, key=key)
     return spark.read.parquet(table_path)
 
 

@@ -151,21 +151,17 @@ def backfill_reuse_fact(
     path: str,
 ) -> DataFrame:
     """One job for a range of days; equal to running each day alone, since every
-    group and join carries the day.  Replaces only the range's days."""
-    fact = reuse_fact(envelopes, catalogue, owners, first_day, last_day, mode)
-    days = _day_range(first_day, last_day)
-    out = write_parquet_table(spark, fact, table, path, FACT_KEY, days)
-    return out
-
-
-def _day_range(first_day: int, last_day: int) -> list[int]:
-    d = _dt.datetime.strptime(str(first_day), "%Y%m%d").date()
-    end = _dt.datetime.strptime(str(last_day), "%Y%m%d").date()
-    out = []
-    while d <= end:
-        out.append(int(d.strftime("%Y%m%d")))
-        d += _dt.timedelta(days=1)
-    return out
+    group and join carries the day.
+
+    Replaces the range's days, as the landing folders name them (a 31 June is a
+    day like any other), and empties days that the table has and the logs lack.
+    """
+    fact = reuse_fact(envelopes, catalogue, owners, first_day, last_day, mode).hint("rebalance", FACT_KEY)
+    days = with_folder_day(envelopes.select("source_file")).select(DAY_COLUMN).distinct()
+    if spark.catalog.tableExists(table):
+        days = days.union(spark.table(table).select(FACT_KEY).distinct())
+    in_range = [r[0] for r in days.where(F.col(DAY_COLUMN).between(first_day, last_day)).distinct().collect()]
+    return write_parquet_table(spark, fact, table, path, FACT_KEY, in_range)
 
 
 def _latest_log_day(envelopes: DataFrame) -> int:

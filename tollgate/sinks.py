@@ -33,11 +33,6 @@ def write_partitioned_json(df: DataFrame, path: str, key: str = "ano_mes_dia", m
     write_partitioned(df, path, key, fmt="json", mode=mode)
 
 
-def overwrite_parquet(df: DataFrame, path: str) -> None:
-    """Replace one directory with df as Parquet."""
-    df.write.mode("overwrite").parquet(path)
-
-
 def declare_table(spark: SparkSession, name: str, schema: T.StructType, path: str, key: str, fmt: str) -> None:
     """CREATE TABLE IF NOT EXISTS over a location; refuses a name bound elsewhere.
 

@@ -8,7 +8,7 @@ snapshots are stored partitioned by day and is pushed to the scan otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,51 +26,43 @@ CSV_OPTIONS = {
 }
 
 
-def _with_folder_day(df: DataFrame) -> DataFrame:
-    """Takes the snapshot day from a day-partitioned folder where the file itself has none."""
-    folder = F.regexp_extract(F.col("_metadata.file_path"), f"/{DAY_COLUMN}=([0-9]+)/", 1)
-    day = F.coalesce(F.col(DAY_COLUMN), F.when(folder != "", folder.cast("int")))
-    return df.select(*(day.alias(c) if c == DAY_COLUMN else c for c in df.columns))
+def _texts(df: DataFrame, change) -> DataFrame:
+    return df.select(*(change(F.col(f.name)).alias(f.name) if isinstance(f.dataType, T.StringType) else f.name for f in df.schema))
 
 
-def scan_csv_dimension(spark: SparkSession, path: str, schema: T.StructType, predicate=None) -> DataFrame:
-    """Recursive CSV read with a header row and a declared schema."""
-    df = _with_folder_day(spark.read.schema(schema).option("header", True).option("recursiveFileLookup", True).csv(path))
-    return df.where(predicate) if predicate is not None else df
+def _escape_null_mark(text: Column) -> Column:
+    """A text that reads like the mark for NULL gets one more backslash in front."""
+    return F.regexp_replace(text, r"^(\\+N)\z", r"\\$1")
 
 
-def scan_json_dimension(spark: SparkSession, path: str, schema: T.StructType, predicate=None) -> DataFrame:
-    """Recursive (gzip) JSON read with a declared schema."""
-    df = _with_folder_day(spark.read.schema(schema).option("recursiveFileLookup", True).json(path))
-    return df.where(predicate) if predicate is not None else df
+def _unescape_null_mark(text: Column) -> Column:
+    return F.regexp_replace(text, r"^\\(\\+N)\z", "$1")
 
 
-def scan_dimension(spark: SparkSession, path: str, name: str, fmt: str = "parquet", days=None) -> DataFrame:
-    """A named snapshot table, optionally restricted to snapshot days."""
-    schema = SCHEMAS[name]
-    pred = F.col(DAY_COLUMN).isin(list(days)) if days is not None else None
-    if fmt == "csv":
-        return scan_csv_dimension(spark, path, schema, pred)
-    if fmt == "json":
-        return scan_json_dimension(spark, path, schema, pred)
-    df = spark.read.parquet(path).select(*[f.name for f in schema.fields])
-    return df.where(pred) if pred is not None else df
+def scan_dimension(spark: SparkSession, path: str, name: str, fmt: str | None = None, days=None) -> DataFrame:
+    """A snapshot table from its exports: repositories, gateways or owners.
+
+    Exports are CSV (as `write_snapshots` makes them), JSON lines or Parquet; by
+    default JSON for gateways and CSV for the others.  In day-partitioned
+    folders the day comes from the folder's name, and only files of the chosen
+    `days` are opened.
+    """
+    schema, fmt = SCHEMAS[name], fmt or ("json" if name in JSON_EXPORTS else "csv")
+    reader = spark.read.schema(schema)
+    rows = _texts(reader.options(**CSV_OPTIONS).csv(path), _unescape_null_mark) if fmt == "csv" else reader.format(fmt).load(path)
+    rows = rows.select(*schema.names)
+    return rows.where(F.col(DAY_COLUMN).isin([int(d) for d in days])) if days is not None else rows
 
 
 def load_snapshots(spark: SparkSession, exports: dict[str, str], days=None) -> DataFrame:
-    """Rows of day-partitioned snapshot exports (see write_snapshots), one table after another.
+    """Rows of several snapshot tables, one after another; see `scan_dimension`.
 
-    exports maps repositories, gateways or owners to its folder.  The day comes
-    from the folder name, and only the folders of the chosen days are read.
-    Columns that a table lacks are NULL.
+    exports maps repositories, gateways or owners to its folder.  Columns that a
+    table lacks are NULL.
     """
     out = None
     for name, path in exports.items():
-        reader = spark.read.schema(SCHEMAS[name])
-        rows = reader.json(path) if name in JSON_EXPORTS else reader.options(**CSV_OPTIONS).csv(path)
-        if days is not None:
-            rows = rows.where(F.col(DAY_COLUMN).isin([int(d) for d in days]))
-        rows = rows.withColumn("table_name", F.lit(name))
+        rows = scan_dimension(spark, path, name, days=days).withColumn("table_name", F.lit(name))
         out = rows if out is None else out.unionByName(rows, allowMissingColumns=True)
     keys = ["table_name", DAY_COLUMN, "codApiGtwy", "nom_rpst_api_gtwy", "sig"]
     return out.select(*[c for c in keys if c in out.columns], *[c for c in out.columns if c not in keys])
@@ -78,11 +70,11 @@ def load_snapshots(spark: SparkSession, exports: dict[str, str], days=None) -> D
 
 def write_snapshots(snapshot: DataFrame, name: str, path: str) -> None:
     """A snapshot table as daily exports: gateways as gzip JSON lines, the others as CSV."""
-    writer = snapshot.select(*SCHEMAS[name].names).write.partitionBy(DAY_COLUMN)
+    rows = snapshot.select(*SCHEMAS[name].names)
     if name in JSON_EXPORTS:
-        writer.json(path, compression="gzip")
+        rows.write.partitionBy(DAY_COLUMN).json(path, compression="gzip")
     else:
-        writer.options(**CSV_OPTIONS).csv(path)
+        _texts(rows, _escape_null_mark).write.partitionBy(DAY_COLUMN).options(**CSV_OPTIONS).csv(path)
 
 
 def check_snapshot(snapshot: DataFrame, key: str, label: str, day: str = DAY_COLUMN) -> int:

@@ -195,7 +195,3 @@ def day_prefixes(days: Iterable[int]) -> list[str]:
         s = f"{int(d):08d}"
         out.append(f"{s[:4]}/{s[4:6]}/{s[6:]}")
     return out
-
-
-def with_day_from_path(envelopes: DataFrame) -> DataFrame:
-    return envelopes.withColumn("ano_mes_dia", S.folder_day("source_file"))

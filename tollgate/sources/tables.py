@@ -1,8 +1,9 @@
-"""Reads of catalog tables and Parquet folders.
+"""The flat log table read straight from its files, whoever wrote them.
 
-Predicates on the partition column prune partitions (`PartitionFilters` in
-the plan); a partition folder read directly keeps its day column only when
-the table root is given as basePath.
+Writers have stored its columns with other types (every field as text, or
+integers as BIGINT) and in other orders.  A folder's files share one writer, so
+each folder is read with its files' own schema, and columns are matched by name
+and turned into the declared types.
 """
 
 from __future__ import annotations
@@ -11,29 +12,48 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-
-def scan_table(spark: SparkSession, name: str, predicate: str | Column | None = None) -> DataFrame:
-    """A catalog table, restricted to the partitions the predicate selects."""
-    df = spark.table(name)
-    return df.where(predicate) if predicate is not None else df
-
-
-def scan_parquet(spark: SparkSession, path: str, base_path: str | None = None) -> DataFrame:
-    """A table or one partition with the files' own schema; base_path keeps the partition column."""
-    reader = spark.read
-    if base_path:
-        reader = reader.option("basePath", base_path)
-    return reader.parquet(path)
-
-
-def scan_parquet_typed(spark: SparkSession, path: str, schema: T.StructType, base_path: str | None = None) -> DataFrame:
-    """Parquet read under a declared schema (columns absent from the files come back NULL)."""
-    reader = spark.read.schema(schema)
-    if base_path:
-        reader = reader.option("basePath", base_path)
-    return reader.parquet(path)
-
-
-def with_source_file(df: DataFrame, column: str = "source_file") -> DataFrame:
-    """Tag each row with the file it was read from, taken at the scan."""
-    return df.withColumn(column, F.col("_metadata.file_path"))
+from tollgate.functions import scalars as S
+from tollgate.schemas import DAY_COLUMN, FLAT_SCHEMA
+
+
+def day_folders(spark: SparkSession, path: str, key: str = DAY_COLUMN) -> dict[int, str]:
+    """The day partitions of a table folder."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    found = where.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(where)
+    names = [str(f.getPath()) for f in found if f.isDirectory()]
+    return {int(n.rsplit("=", 1)[1]): n for n in names if n.rsplit("/", 1)[1].startswith(f"{key}=")}
+
+
+def conformed(column: str, stored: T.DataType, wanted: T.DataType) -> Column:
+    """A column in its declared type; texts follow the rules for message fields."""
+    if stored == wanted:
+        return F.col(column)
+    if isinstance(stored, T.StringType) and isinstance(wanted, T.IntegerType):
+        return S.lenient_int(column)
+    if isinstance(stored, T.StringType) and isinstance(wanted, T.TimestampType):
+        return S.parse_request_time(column)
+    return F.col(column).try_cast(wanted)
+
+
+def scan_parquet_typed(spark: SparkSession, path: str, schema: T.StructType = FLAT_SCHEMA, key: str = DAY_COLUMN, days=None) -> DataFrame:
+    """A day-partitioned Parquet folder under a declared schema, without a catalog; no file is rewritten.
+
+    Columns that a folder lacks are NULL there, and others are left out.  Values
+    that don't fit the declared type are NULL.  `days` limits the folders read.
+    """
+    by_types: dict[str, tuple[T.StructType, list[str]]] = {}
+    for day, folder in sorted(day_folders(spark, path, key).items()):
+        if days is None or day in days:
+            own = spark.read.parquet(folder).schema
+            kinds = str(sorted((f.name.lower(), f.dataType.simpleString()) for f in own))
+            by_types.setdefault(kinds, (own, []))[1].append(folder)
+    out = spark.createDataFrame([], schema)
+    for own, folders in by_types.values():
+        rows = spark.read.schema(own).option("basePath", path).parquet(*folders)
+        stored = {f.name.lower(): f.dataType for f in own} | {key.lower(): rows.schema[key].dataType}
+        columns = [
+            (conformed(f.name, stored[f.name.lower()], f.dataType) if f.name.lower() in stored else F.lit(None).cast(f.dataType)).alias(f.name)
+            for f in schema
+        ]
+        out = out.unionAll(rows.select(*columns))
+    return out
