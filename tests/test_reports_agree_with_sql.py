@@ -13,7 +13,7 @@ import math
 import pytest
 
 from oracle import duckdb_rows, normalise
-from tollgate.plans import clients, dimensions, fact_refresh, inventory, landing, quality, reuse_fact, reuse_reports, traffic
+from tollgate.plans import clients, dimensions, fact_refresh, inventory, landing, quality, reuse_fact, reuse_reports, traffic, usage, whole_messages
 
 CASES = [
     (reuse_reports, "route_reuse_report", "ROUTE_REUSE_SQL"),
@@ -73,6 +73,11 @@ CASES = [
     (dimensions, "unmatched_gateways", None),
     (dimensions, "owner_traffic_rollup", None),
     (dimensions, "system_reuse_span", None),
+    (usage, "routes_used_together", None),
+    (usage, "call_sequences", None),
+    (usage, "peak_concurrency_by_gateway", None),
+    (usage, "traffic_by_repository_version", None),
+    (whole_messages, "keep_whole_messages", None),
 ]
 
 

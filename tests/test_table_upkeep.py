@@ -84,7 +84,7 @@ def test_an_erasure_that_died_is_completed_by_the_next(spark, flat, monkeypatch)
 def test_a_compaction_that_dies_loses_no_day(spark, flat, monkeypatch, after):
     before = flat.rows()
 
-    def dies(spark, rows, table, table_path, days, key):
+    def dies(spark, rows, table, table_path, days, key, **options):
         if after == "removal":  # the old day is gone and the new one isn't there yet
             shutil.rmtree(f"{table_path}/ano_mes_dia={days[0]}")
         raise RuntimeError("stopped")

@@ -10,11 +10,10 @@ from __future__ import annotations
 from collections.abc import Iterable
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollgate.plans.replacement import finish_replacements, replace_days
+from tollgate.plans.replacement import finish_replacements, path_exists, replace_days
 from tollgate.schemas import DAY_COLUMN
 
 CLIENT = "cod_idef_clie_gerd"
@@ -28,12 +27,8 @@ def _same_case(client: str | Column) -> Column:
 
 def erased_clients(spark: SparkSession, table_path: str) -> DataFrame | None:
     """(erased): all ids erased from a table so far; None if there never were any."""
-    try:
-        return spark.read.schema("erased string").parquet(f"{table_path.rstrip('/')}/{LIST}").distinct()
-    except AnalysisException as missing:
-        if missing.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
+    path = f"{table_path.rstrip('/')}/{LIST}"
+    return spark.read.schema("erased string").parquet(path).distinct() if path_exists(spark, path) else None
 
 
 def without_erased(rows: DataFrame, table_path: str) -> DataFrame:

@@ -26,7 +26,8 @@ def _file_system(spark: SparkSession, path: str):
     return where, where.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there."""
     where, files = _file_system(spark, path)
     return files.exists(where)
 
@@ -36,11 +37,11 @@ def sized_files(rows: DataFrame, key: str = DAY_COLUMN) -> DataFrame:
     return rows.hint("rebalance", key)
 
 
-def _write(spark: SparkSession, rows: DataFrame, table: str | None, table_path: str, days: list[int], key: str) -> None:
+def _write(spark: SparkSession, rows: DataFrame, table: str | None, table_path: str, days: list[int], key: str, **options) -> None:
     if table:
-        write_parquet_table(spark, rows, table, table_path, key, days)
+        write_parquet_table(spark, rows, table, table_path, key, days, **options)
     else:
-        write_partitioned(rows, table_path, key, compression="snappy")
+        write_partitioned(rows, table_path, key, compression="snappy", **options)
 
 
 def replace_days(
@@ -51,18 +52,20 @@ def replace_days(
     days: Iterable[int],
     arrange: Callable[[DataFrame], DataFrame] = sized_files,
     key: str = DAY_COLUMN,
+    **options,
 ) -> None:
     """Replaces the table's `days` by `rows`, which may read the table itself.
 
-    `arrange` deals the rows to files.  A day without rows becomes empty if the
-    table is in the catalog; `table` may be None for plain folders.
+    `arrange` deals the rows to files, and `options` go to the Parquet writer.  A
+    day without rows becomes empty if the table is in the catalog; `table` may be
+    None for plain folders.
     """
     days = sorted({int(d) for d in days})
     if not days:
         return
     copy = f"{table_path.rstrip('/')}/{COPIES}/{uuid.uuid4().hex}"
     rows.write.partitionBy(key).parquet(copy)
-    _write(spark, arrange(spark.read.schema(rows.schema).parquet(copy)), table, table_path, days, key)
+    _write(spark, arrange(spark.read.schema(rows.schema).parquet(copy)), table, table_path, days, key, **options)
     where, files = _file_system(spark, copy)
     files.delete(where, True)
 
@@ -73,12 +76,12 @@ def finish_replacements(spark: SparkSession, table: str | None, table_path: str,
     Unfinished copies are ignored: their days still have all old files.
     """
     folder = f"{table_path.rstrip('/')}/{COPIES}"
-    if not _exists(spark, folder):
+    if not path_exists(spark, folder):
         return []
     where, files = _file_system(spark, folder)
     restored: list[int] = []
     for copy in sorted(str(status.getPath()) for status in files.listStatus(where)):
-        if _exists(spark, f"{copy}/_SUCCESS") and not _exists(spark, f"{copy}/_RESTORED"):
+        if path_exists(spark, f"{copy}/_SUCCESS") and not path_exists(spark, f"{copy}/_RESTORED"):
             rows = spark.read.parquet(copy) if any(key in str(s.getPath()) for s in files.listStatus(_file_system(spark, copy)[0])) else None
             days = [r[0] for r in rows.select(key).distinct().collect()] if rows is not None else []
             if days:

@@ -86,9 +86,9 @@ def write_table(
     return spark.table(name).where(F.col(key).isin(days))
 
 
-def write_parquet_table(spark: SparkSession, df: DataFrame, name: str, path: str, key: str, days: Iterable) -> DataFrame:
+def write_parquet_table(spark: SparkSession, df: DataFrame, name: str, path: str, key: str, days: Iterable, **options) -> DataFrame:
     """Partitioned Parquet (Snappy) with catalog update: the fact and the flat table."""
-    return write_table(spark, df, name, path, key, days, fmt="parquet", compression="snappy")
+    return write_table(spark, df, name, path, key, days, fmt="parquet", compression="snappy", **options)
 
 
 def write_json_table(spark: SparkSession, df: DataFrame, name: str, path: str, key: str, days: Iterable) -> DataFrame:

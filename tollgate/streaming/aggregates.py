@@ -43,7 +43,7 @@ from tollgate.operators.stats import count_if
 ALLOWED_LATENESS = "7 days"
 
 
-def _run(frame: DataFrame, write, checkpoint: str) -> None:
+def run_stream(frame: DataFrame, write, checkpoint: str) -> None:
     query = frame.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception():
@@ -102,7 +102,7 @@ def window_counts(timed: DataFrame, length: str, slide: str | None = None) -> Da
     )
 
 
-def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
     except AnalysisException as exc:
@@ -117,9 +117,9 @@ def _latest_of_earlier_batches(spark: SparkSession, latest_path: str, batch_id:
     Each batch records the running latest, so the previous batch's record is
     enough; the whole folder is read only when that record is missing.
     """
-    previous = _read_if_present(spark, f"{latest_path}/batch={batch_id - 1}") if batch_id > 0 else None
+    previous = read_if_present(spark, f"{latest_path}/batch={batch_id - 1}") if batch_id > 0 else None
     if previous is None:
-        everything = _read_if_present(spark, latest_path)
+        everything = read_if_present(spark, latest_path)
         if everything is None:
             return None
         previous = everything.where(F.col("batch") < batch_id)
@@ -148,7 +148,7 @@ def run_windowed_counts(requests: DataFrame, out_path: str, checkpoint: str, len
         finally:
             timed.unpersist()
 
-    _run(requests, write, checkpoint)
+    run_stream(requests, write, checkpoint)
     fold_counts(requests.sparkSession, out_path, length)
 
 
@@ -184,7 +184,7 @@ def fold_counts(spark: SparkSession, out_path: str, length: str) -> None:
     good.  Totals of the other windows are merged again by the next fold.  A fold
     is one write to its own folder, so one that is cut short leaves no trace.
     """
-    latest = _read_if_present(spark, f"{out_path.rstrip('/')}/latest")
+    latest = read_if_present(spark, f"{out_path.rstrip('/')}/latest")
     if latest is None:
         return
     batch, limit = latest.agg(F.max("batch"), F.unix_micros(F.max("latest") - F.expr(f"INTERVAL {ALLOWED_LATENESS}"))).first()
@@ -215,7 +215,7 @@ def run_reuse_contributions(requests: DataFrame, out_path: str, checkpoint: str)
     def write(batch: DataFrame, batch_id: int) -> None:
         reuse_contributions(batch).write.mode("overwrite").parquet(f"{out_path.rstrip('/')}/batch={batch_id}")
 
-    _run(requests, write, checkpoint)
+    run_stream(requests, write, checkpoint)
 
 
 def reuse_from_contributions(spark: SparkSession, out_path: str) -> DataFrame:
