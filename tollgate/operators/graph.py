@@ -18,6 +18,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Nodes with one label are spread over this many tasks.
+SALTS = 16
+
 
 def connected_components(edges: DataFrame, work_dir: str | None = None) -> DataFrame:
     """edges(src, dst) -> (side, node, component); component = smallest src id in it."""
@@ -31,10 +34,11 @@ def connected_components(edges: DataFrame, work_dir: str | None = None) -> DataF
     while changed:
         dst_labels = edges.join(labels, "src").groupBy("dst").agg(F.min("label").alias("label"))
         hop = edges.join(dst_labels, "dst").groupBy("src").agg(F.min("label").alias("label"))
-        # pointer jumping: a label is itself a src node; take its label too
-        jumped = hop.join(
-            hop.select(F.col("src").alias("label"), F.col("label").alias("_l2")), "label", "left"
-        ).select("src", F.least("label", F.coalesce("_l2", "label")).alias("label"))
+        # pointer jumping: a label is itself a src node; take its label too.  Most nodes of a large
+        # component share a label, so the few labels that moved are looked up by (label, salt).
+        moved = hop.where("label != src").select(F.col("src").alias("label"), F.col("label").alias("_l2"), F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("_salt"))
+        salted = hop.withColumn("_salt", F.pmod(F.hash("src"), F.lit(SALTS)))
+        jumped = salted.join(moved, ["label", "_salt"], "left").select("src", F.least("label", F.coalesce("_l2", "label")).alias("label"))
         jumped = jumped.checkpoint()
         changed = jumped.join(labels.withColumnRenamed("label", "_old"), "src").where(F.col("label") != F.col("_old")).count()
         labels = jumped

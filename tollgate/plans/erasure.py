@@ -13,8 +13,9 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollgate.plans.replacement import finish_replacements, path_exists, replace_days
+from tollgate.plans.replacement import finish_replacements, replace_days
 from tollgate.schemas import DAY_COLUMN
+from tollgate.session import path_exists
 
 CLIENT = "cod_idef_clie_gerd"
 LIST = "_privacy/erased_clients"

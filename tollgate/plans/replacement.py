@@ -16,22 +16,12 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from tollgate.schemas import DAY_COLUMN
+from tollgate.session import file_system, path_exists
 from tollgate.sinks import register_partitions, write_parquet_table, write_partitioned
 
 COPIES = "_replacing"
 
 
-def _file_system(spark: SparkSession, path: str):
-    where = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return where, where.getFileSystem(spark._jsc.hadoopConfiguration())
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder is there."""
-    where, files = _file_system(spark, path)
-    return files.exists(where)
-
-
 def sized_files(rows: DataFrame, key: str = DAY_COLUMN) -> DataFrame:
     """Deals rows so that each day becomes few files of the advisory size."""
     return rows.hint("rebalance", key)
@@ -66,7 +56,7 @@ def replace_days(
     copy = f"{table_path.rstrip('/')}/{COPIES}/{uuid.uuid4().hex}"
     rows.write.partitionBy(key).parquet(copy)
     _write(spark, arrange(spark.read.schema(rows.schema).parquet(copy)), table, table_path, days, key, **options)
-    where, files = _file_system(spark, copy)
+    where, files = file_system(spark, copy)
     files.delete(where, True)
 
 
@@ -78,11 +68,11 @@ def finish_replacements(spark: SparkSession, table: str | None, table_path: str,
     folder = f"{table_path.rstrip('/')}/{COPIES}"
     if not path_exists(spark, folder):
         return []
-    where, files = _file_system(spark, folder)
+    where, files = file_system(spark, folder)
     restored: list[int] = []
     for copy in sorted(str(status.getPath()) for status in files.listStatus(where)):
         if path_exists(spark, f"{copy}/_SUCCESS") and not path_exists(spark, f"{copy}/_RESTORED"):
-            rows = spark.read.parquet(copy) if any(key in str(s.getPath()) for s in files.listStatus(_file_system(spark, copy)[0])) else None
+            rows = spark.read.parquet(copy) if any(key in str(s.getPath()) for s in files.listStatus(file_system(spark, copy)[0])) else None
             days = [r[0] for r in rows.select(key).distinct().collect()] if rows is not None else []
             if days:
                 _write(spark, sized_files(rows, key), None, table_path, days, key)
@@ -90,5 +80,5 @@ def finish_replacements(spark: SparkSession, table: str | None, table_path: str,
                     register_partitions(spark, table, key, days)
                     spark.catalog.refreshTable(table)
                 restored += days
-            files.create(_file_system(spark, f"{copy}/_RESTORED")[0]).close()
+            files.create(file_system(spark, f"{copy}/_RESTORED")[0]).close()
     return sorted(set(restored))

@@ -57,6 +57,18 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
     return f"{base}/tollgate/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def file_system(spark: SparkSession, path: str):
+    """(path, file system) of the cluster for a folder or file, for listing, checking and removing."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where, where.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there."""
+    where, files = file_system(spark, path)
+    return files.exists(where)
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from tollgate.functions import scalars as S
 from tollgate.schemas import ENVELOPE_SCHEMA
-from tollgate.session import prepare
+from tollgate.session import path_exists, prepare
 
 ANCHOR = '{"messageType"'
 SPLIT_SCHEMA = "source_file string, position int, envelope string"
@@ -136,16 +136,11 @@ def landing_folders(spark: SparkSession, root: str, prefixes: Iterable[str] | No
     root = root.rstrip("/")
     if prefixes is None:
         return [root]
-    jvm = spark._jvm
-    conf = spark._jsc.hadoopConfiguration()
     out = []
     for prefix in prefixes:
         parts = [p for p in re.split(r"[/-]", prefix.strip("/")) if p]
         kv = "/".join(f"{k}={v}" for k, v in zip(["year", "month", "day", "hour"], parts))
-        for folder in (f"{root}/{'/'.join(parts)}", f"{root}/{kv}"):
-            p = jvm.org.apache.hadoop.fs.Path(folder)
-            if p.getFileSystem(conf).exists(p):
-                out.append(folder)
+        out += [folder for folder in (f"{root}/{'/'.join(parts)}", f"{root}/{kv}") if path_exists(spark, folder)]
     return out
 
 

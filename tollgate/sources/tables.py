@@ -14,13 +14,13 @@ from pyspark.sql import types as T
 
 from tollgate.functions import scalars as S
 from tollgate.schemas import DAY_COLUMN, FLAT_SCHEMA
+from tollgate.session import file_system
 
 
 def day_folders(spark: SparkSession, path: str, key: str = DAY_COLUMN) -> dict[int, str]:
     """The day partitions of a table folder."""
-    where = spark._jvm.org.apache.hadoop.fs.Path(path)
-    found = where.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(where)
-    names = [str(f.getPath()) for f in found if f.isDirectory()]
+    where, files = file_system(spark, path)
+    names = [str(f.getPath()) for f in files.listStatus(where) if f.isDirectory()]
     return {int(n.rsplit("=", 1)[1]): n for n in names if n.rsplit("/", 1)[1].startswith(f"{key}=")}
 
 

@@ -18,7 +18,8 @@ works it out itself from plain DataFrame operations:
 Each micro-batch writes its partial counts and its timestamp to its own
 `batch=<id>` folders with overwrite, so a replayed batch rewrites the same
 rows (exactly-once).  No window is held in memory between micro-batches; after
-each run their counts are merged, and those of closed windows become final.  Files are taken in landing
+each run their counts are merged and removed, and those of closed windows become
+final.  Files are taken in landing
 (modification-time) order across micro-batches, so "landed before" means
 "in an earlier micro-batch or earlier in this one".
 
@@ -31,7 +32,6 @@ adds that day's contributions.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -39,6 +39,7 @@ from tollgate.functions import scalars as S
 from tollgate.operators.events import with_leaves
 from tollgate.operators.joins import sized_broadcast
 from tollgate.operators.stats import count_if
+from tollgate.session import file_system, path_exists
 
 ALLOWED_LATENESS = "7 days"
 
@@ -103,12 +104,7 @@ def window_counts(timed: DataFrame, length: str, slide: str | None = None) -> Da
 
 
 def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as exc:
-        if exc.getCondition() == "PATH_NOT_FOUND":
-            return None
-        raise
+    return spark.read.parquet(path) if path_exists(spark, path) else None
 
 
 def _latest_of_earlier_batches(spark: SparkSession, latest_path: str, batch_id: int) -> int | None:
@@ -134,9 +130,11 @@ def run_windowed_counts(requests: DataFrame, out_path: str, checkpoint: str, len
     """
     counts_path = f"{out_path.rstrip('/')}/counts"
     latest_path = f"{out_path.rstrip('/')}/latest"
+    written: list[int] = []
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        written.append(batch_id)
         timed = timed_requests(batch).persist()
         try:
             earlier = _latest_of_earlier_batches(spark, latest_path, batch_id)
@@ -149,10 +147,15 @@ def run_windowed_counts(requests: DataFrame, out_path: str, checkpoint: str, len
             timed.unpersist()
 
     run_stream(requests, write, checkpoint)
-    fold_counts(requests.sparkSession, out_path, length)
+    spark = requests.sparkSession
+    fold_counts(spark, out_path, length)
+    for batch_id in written:  # merged now, and never read again
+        where, files = file_system(spark, f"{counts_path}/batch={batch_id}")
+        files.delete(where, True)
 
 
 WINDOW_COLUMNS = ["apigw_id", "window_start", "requests", "errors_5xx"]
+_COUNT_SCHEMA = "apigw_id string, window_start timestamp, requests bigint, errors_5xx bigint, batch int"
 _FOLD_SCHEMA = "apigw_id string, window_start timestamp, requests bigint, errors_5xx bigint, fold int, closed int"
 
 
@@ -164,14 +167,10 @@ def _sum_windows(parts: DataFrame) -> DataFrame:
 
 def _closed_and_open(spark: SparkSession, out_path: str) -> tuple[DataFrame, DataFrame, int]:
     """(final counts of closed windows, partial counts of the others, last micro-batch that was folded)."""
-    folds = spark.createDataFrame([], _FOLD_SCHEMA)
-    try:
-        folds = spark.read.schema(_FOLD_SCHEMA).parquet(f"{out_path.rstrip('/')}/folds")
-    except AnalysisException as exc:
-        if exc.getCondition() != "PATH_NOT_FOUND":
-            raise
+    folder = f"{out_path.rstrip('/')}/folds"
+    folds = spark.read.schema(_FOLD_SCHEMA).parquet(folder) if path_exists(spark, folder) else spark.createDataFrame([], _FOLD_SCHEMA)
     last = folds.agg(F.coalesce(F.max("fold"), F.lit(-1))).first()[0]
-    counts = spark.read.parquet(f"{out_path.rstrip('/')}/counts").where(F.col("batch") > last)
+    counts = spark.read.schema(_COUNT_SCHEMA).parquet(f"{out_path.rstrip('/')}/counts").where(F.col("batch") > last)
     still_open = folds.where((F.col("fold") == last) & (F.col("closed") == 0))
     return folds.where("closed = 1").select(WINDOW_COLUMNS), still_open.select(WINDOW_COLUMNS).unionByName(counts.select(WINDOW_COLUMNS)), last
 
