@@ -10,8 +10,8 @@ a link only after its full shingle sets have been compared.
 Documents with equal sets are one class from the start.  The forest is read
 twice.  First each class is compared in full with the most alike of its close
 neighbours in every tree, which joins most of a large group with few pairs.
-The second reading looks much further along each order, but lists only pairs
-that lie across two groups.
+The second reading looks further along each order, but lists only pairs that lie
+across two groups.
 
 A text may have more near copies than the second reading reaches, and these may
 resemble nothing else.  So in regions (the classes with a common prefix in some
@@ -41,7 +41,7 @@ LEAST_COMMON_PREFIX = 2
 
 # How many places before and after a class the two readings of the forest look.
 CLOSE = 8
-FAR = 256
+FAR = 16
 
 # Sketches of pairs at the limit agree on 0.8125 of their places on average, with a standard deviation of 0.034.
 SKETCH_AGREEMENT = 0.66
@@ -210,7 +210,10 @@ def _ordered(pairs: DataFrame) -> DataFrame:
 
 
 def shingle_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Stores and returns the full shingle sets of some documents: id and shingles (sorted 64-bit hashes)."""
+    """Stores and returns the full shingle sets of some documents: id and shingles (sorted 64-bit hashes).
+
+    Rows that repeat a doc_id are all returned; their pairs are merely compared again.
+    """
     fields = T.StructType([T.StructField("id", docs.schema["doc_id"].dataType), T.StructField("shingles", T.BinaryType())])
 
     def sets(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -220,7 +223,7 @@ def shingle_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(own, pa.binary())], names=fields.names)
 
     wanted = docs.select("doc_id", "text").join(ids.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
-    return stored(map_texts(wanted, sets, fields), "shingle-sets").dropDuplicates(["id"])
+    return stored(map_texts(wanted, sets, fields), "shingle-sets")
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -300,7 +303,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     classes = stored(classes, "shingle-classes")
 
     pairs = stored(candidate_pairs(classes.withColumn("component", F.col("id")), closest=True), "closest-pairs")
-    alike = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().withColumn("component", F.col("id"))
+    alike = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().withColumn("component", F.col("id")), "alike-classes")
     sets = shingle_sets(docs, alike)
     links = confirmed(pairs, sets)
     groups = merged(alike, links)

@@ -160,12 +160,12 @@ def shared_lines(measures: DataFrame) -> DataFrame:
         _of_host("l.lines").alias("place"), "row", "text_hash", F.col("l.lines").alias("hash"), F.col("l.line_words").alias("words")
     )
     frequent = lines.groupBy("place").agg(F.count_distinct("text_hash").alias("texts")).where(F.col("texts") >= LINE_DOCUMENTS)
-    return stored(lines.join(frequent.select("place"), "place"), "shared-lines")
+    return stored(lines.join(stored(frequent.select("place"), "frequent-lines"), "place"), "shared-lines")
 
 
 def different_documents(measures: DataFrame, shared: DataFrame) -> DataFrame:
     """(row) of the documents that hold shared lines and have new text beside them."""
-    held = measures.join(shared.groupBy("row").agg(F.collect_set("hash").alias("common")), "row")
+    held = measures.join(stored(shared.groupBy("row").agg(F.collect_set("hash").alias("common")), "lines-in-common"), "row")
     lines = held.select("row", "source", "common", F.explode(F.arrays_zip("lines", "line_words", *MARKS)).alias("l"))
     is_shared = F.array_contains("common", F.col("l.lines"))
     marks = F.explode(F.filter(F.array(*(F.col(f"l.{m}") for m in MARKS)), lambda m: m != _NO_MARK)).alias("mark")
@@ -193,6 +193,7 @@ def judge(measures: DataFrame) -> DataFrame:
     """Adds base_failed, boilerplate (the line hashes to remove, NULL if none) and kept to the measures."""
     lost = boilerplate_lines(measures).groupBy("row").agg(F.sum("words").alias("lost_words"), F.collect_list("hash").alias("boilerplate"))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > REPEATED_PERCENT * F.col("n_words"))
+    lost = stored(lost, "lost-lines")
     depleted = F.coalesce(F.col("lost_words") > DEPLETED_SHARE * F.col("n_words"), F.lit(False))
     return measures.join(lost, "row", "left").withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & ~depleted)
 
@@ -205,6 +206,7 @@ def cleaned(docs: DataFrame) -> DataFrame:
     key, text_hash, passed, lines = free_names(docs, "id", "hash", "passed", "lines")
     verdicts = judge(measure(docs)).where(~F.col("kept") | F.col("boilerplate").isNotNull())
     verdicts = verdicts.groupBy(F.col("doc_id").alias(key), F.col("text_hash").alias(text_hash)).agg(F.bool_and("kept").alias(passed), F.first("boilerplate").alias(lines))
+    verdicts = stored(verdicts, "verdicts")  # a small table whose size is known spares the texts a shuffle
     same = F.col("doc_id").eqNullSafe(F.col(key)) & (F.xxhash64("text") == F.col(text_hash))
     judged = docs.join(verdicts, same, "left").where(F.coalesce(passed, F.lit(True)))
 
