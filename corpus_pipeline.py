@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollgate.llm import decontamination, jobs, language, near_duplicates, packing, quality, texts
+from tollgate.llm import decontamination, groups, jobs, language, near_duplicates, packing, quality, texts
 from tollgate.session import read_table, scratch_dir
 
 
@@ -32,7 +32,7 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keeps one document of each group of near copies."""
-    copies = near_duplicates.near_duplicates(docs).where(~F.col("kept")).select("doc_id")
+    copies = groups.stored(near_duplicates.near_duplicates(docs).where(~F.col("kept")).select("doc_id"), "copies")
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
@@ -40,7 +40,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     """Drops documents that repeat too much of the benchmark."""
     index = decontamination.build_index(docs)
     found = decontamination.contamination(index, decontamination.search(index, read_table(spark, tables_dir, "benchmark")))
-    return docs.join(found.where(jobs.is_contaminated()).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    contaminated = groups.stored(found.where(jobs.is_contaminated()).select("doc_id"), "contaminated")
+    return docs.join(contaminated, "doc_id", "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
