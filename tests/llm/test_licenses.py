@@ -23,6 +23,13 @@ def test_notices_are_found_wherever_they_stand(spark):
     assert licenses.scan(documents(spark, texts).limit(0), table).count() == 0
 
 
+def test_a_full_text_counts_as_its_own_license_only(spark):
+    texts = {"AGPL-3.0": [t for name, t in licenses.TEMPLATES if name == "AGPL-3.0"], "ISC": [t for name, t in licenses.TEMPLATES if name == "ISC"]}
+    docs = documents(spark, [f"{prose('en', 40, i)}\n{part}\n{prose('en', 40, i + 9)}" for i, part in enumerate(t for parts in texts.values() for t in parts)])
+    table = spark.createDataFrame(licenses.TEMPLATES, "license string, text string")
+    assert {r["license"] for r in licenses.scan(docs, table).collect()} == set(texts)  # neither GPL-3.0 nor 0BSD, which these resemble
+
+
 def test_whole_tables(spark, tables):
     found = {r["doc_id"] for r in jobs.license_notices(spark, tables).collect()}
     templates = [set(shingles(t)) for _, t in licenses.TEMPLATES]
