@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tollgate.llm.groups import stored
 from tollgate.llm.texts import batches, map_texts
 
 DICTIONARY_FRAME = 0x184D2A5D
@@ -47,9 +48,11 @@ def with_revisits(pages: DataFrame, id: str = "page_id", url: str = "url", html:
     """
     payload = F.encode(F.coalesce(F.col(html), F.lit("")), "UTF-8")
     records = pages.select(F.col(id).alias("id"), F.col(url).alias("url"), payload.alias("payload")).withColumn("digest", F.sha2("payload", 256))
-    shared = records.where(F.octet_length("payload") >= LEAST_REVISIT_BYTES).groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    refers_to = F.when(F.col("first") != F.col("id"), F.col("first"))
-    return records.join(shared, "digest", "left").select("id", "url", "payload", "digest", refers_to.alias("refers_to"))
+    sizes = records.where(F.octet_length("payload") >= LEAST_REVISIT_BYTES).select("id", "digest")
+    shared = sizes.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1").select("digest", "first")
+    # payloads meet only the ids that refer to others, by their own id, so equal ones don't all go to one task
+    revisits = stored(sizes.join(stored(shared, "shared-payloads"), "digest").where("first != id").select("id", "digest", F.col("first").alias("refers_to")).distinct(), "revisits")
+    return records.join(revisits, ["id", "digest"], "left").select("id", "url", "payload", "digest", "refers_to")
 
 
 def record_bytes(id: object, url: str | None, payload: bytes, digest: str, refers_to: object, date: str) -> bytes:
