@@ -1,3 +1,4 @@
+import os
 import zlib
 from collections import defaultdict
 from random import Random
@@ -6,7 +7,7 @@ import numpy as np
 from corpus import ODD_TEXTS, documents, prose
 from tokenizers import Tokenizer
 from tollgate.llm import packing
-from tollgate.llm.jobs import tokenizer_file
+from tollgate.llm.jobs import packed_documents, tokenizer_file
 
 
 def test_pieces_hold_the_tokenizer_s_ids_and_fill_sequences_without_gaps(spark):
@@ -48,3 +49,18 @@ def test_sequences_are_nearly_full():
 
 def test_empty_input_packs_to_nothing(spark):
     assert packing.pack(packing.token_pieces(documents(spark, ["x"]).limit(0), tokenizer_file())).count() == 0
+
+
+def test_whole_tables(spark, tables):
+    docs = spark.read.parquet(os.path.join(tables, "documents.parquet")).select("doc_id", "text").collect()
+    tokenizer = Tokenizer.from_file(tokenizer_file())
+    ids = {r["doc_id"]: tokenizer.encode(r["text"] or "", add_special_tokens=False).ids + [0] for r in docs}
+    wanted = {(d, k, at, len(part), zlib.crc32(np.array(part, "<u4").tobytes())) for d, own in ids.items() for k, at in enumerate(range(0, len(own), 2048)) for part in [own[at : at + 2048]]}
+    rows = packed_documents(spark, tables).collect()
+    assert {tuple(r[n] for n in ("doc_id", "piece", "start", "length", "ids_crc32")) for r in rows} == wanted and len(rows) == len(wanted)
+    places = defaultdict(list)
+    for r in rows:
+        places[r["sequence_id"]].append((r["offset"], r["length"]))
+    for own in places.values():
+        own.sort()
+        assert [at for at, _ in own] == [sum(n for _, n in own[:k]) for k in range(len(own))] and sum(n for _, n in own) <= 2048

@@ -1,5 +1,10 @@
+import math
+import os
+import struct
+import zlib
 from collections import Counter
 
+import xxhash
 from pyspark.sql import functions as F
 from tollgate.llm import jobs, sharding
 
@@ -33,3 +38,25 @@ def test_whole_table(spark, tables):
     assert found.where("grown_shard != shard and grown_shard != 16").count() == 0
     assert found.where("size = 1 and text_crc32 != 0").count() == 0
     assert found.groupBy("shard").agg((F.count("*") != F.max("slot") + 1).alias("gap"), (F.countDistinct("slot") != F.count("*")).alias("twice")).where("gap or twice").count() == 0
+
+
+def drawn_shard(key, weights):
+    """The shard with the smallest draw, each draw computed from the key's text by itself."""
+    base = xxhash.xxh64_intdigest(str(key).encode(), seed=42)
+    draws = []
+    for shard, weight in enumerate(weights):
+        own = xxhash.xxh64_intdigest(struct.pack("<i", shard), seed=xxhash.xxh64_intdigest(struct.pack("<Q", base), seed=42))
+        draws.append((-math.log(((own >> 11) + 0.5) / 2**53) / weight, shard))
+    return min(draws)[1]
+
+
+def test_whole_tables_agree_with_drawing_shard_by_shard(spark, tables):
+    docs = {r["doc_id"]: (r["text"] or "").encode() for r in spark.read.parquet(os.path.join(tables, "documents.parquet")).select("doc_id", "text").collect()}
+    found = jobs.sharded_documents(spark, tables).collect()
+    assert sorted(r["doc_id"] for r in found) == sorted(docs)
+    for r in found:
+        text = docs[r["doc_id"]]
+        assert (r["size"], r["text_crc32"], r["shard"], r["grown_shard"]) == (len(text) + 1, zlib.crc32(text), drawn_shard(r["doc_id"], [1] * 16), drawn_shard(r["doc_id"], [1] * 17))
+    for shard in range(16):
+        slots = sorted(r["slot"] for r in found if r["shard"] == shard)
+        assert slots == list(range(len(slots)))
