@@ -169,7 +169,7 @@ def different_documents(measures: DataFrame, shared: DataFrame) -> DataFrame:
     lines = held.select("row", "source", "common", F.explode(F.arrays_zip("lines", "line_words", *MARKS)).alias("l"))
     is_shared = F.array_contains("common", F.col("l.lines"))
     marks = F.explode(F.filter(F.array(*(F.col(f"l.{m}") for m in MARKS)), lambda m: m != _NO_MARK)).alias("mark")
-    known = lines.where(is_shared).select("source", marks).select(_of_host("mark").alias("mark")).distinct()
+    known = stored(lines.where(is_shared).select("source", marks).select(_of_host("mark").alias("mark")).distinct(), "known-marks")
     own = lines.where(~is_shared)
     variants = own.select("row", "source", F.col("l.lines").alias("hash"), F.col("l.line_words").alias("words"), marks)
     variants = variants.select("row", "hash", "words", _of_host("mark").alias("mark")).join(known, "mark", "left_semi").dropDuplicates(["row", "hash"])

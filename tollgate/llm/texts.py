@@ -22,7 +22,7 @@ SHINGLE_WORDS = 5
 # Words a worker remembers before it starts over; bounds its memory, not the text.
 REMEMBERED_WORDS = 200_000
 
-BATCH_LIMITS = {"spark.sql.execution.arrow.maxRecordsPerBatch": 2000, "spark.sql.execution.arrow.maxBytesPerBatch": 16 << 20}
+BATCH_LIMITS = {"spark.sql.execution.arrow.maxRecordsPerBatch": 1000, "spark.sql.execution.arrow.maxBytesPerBatch": 8 << 20}
 
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], dtype=np.uint64)
 
@@ -106,7 +106,12 @@ def map_texts(rows: DataFrame, function, fields: StructType | str) -> DataFrame:
         now = conf.get(key, None)
         if now is None or not now.isdigit() or not 0 < int(now) <= most:
             conf.set(key, str(most))
-    return rows.mapInArrow(function, fields)
+
+    def with_memory_returned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()  # workers live on, idle, beside those of other jobs
+
+    return rows.mapInArrow(with_memory_returned, fields)
 
 
 def batches(rows: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
