@@ -100,6 +100,8 @@ def test_a_compaction_that_dies_loses_no_day(spark, flat, monkeypatch, after):
     assert flat.rows() == before
     assert replacement.finish_replacements(spark, flat.table, flat.path) == []
     assert spark.table(flat.table).count() == before.total()
+    with pytest.warns(UserWarning, match="may hold erased rows"):
+        erasure.erase_clients(spark, flat.table, flat.path, [PERSON])
 
 
 def test_damaged_days_are_found_and_rebuilt(spark, flat):

@@ -7,13 +7,14 @@ files again brings nothing back.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterable
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollgate.plans.replacement import finish_replacements, replace_days
+from tollgate.plans.replacement import copies, finish_replacements, replace_days
 from tollgate.schemas import DAY_COLUMN
 from tollgate.session import path_exists
 
@@ -43,6 +44,8 @@ def erase_clients(spark: SparkSession, table: str, table_path: str, ids: Iterabl
 
     Only those days are rewritten.  The ids are listed before any row goes, so a
     run that was cut short is completed by running it again, with or without ids.
+    Warns of hidden copies from other runs that were cut short, since they may
+    hold rows of these clients.
     """
     finish_replacements(spark, table, table_path)
     asked = ids.toDF("erased") if isinstance(ids, DataFrame) else spark.createDataFrame([(i,) for i in ids], "erased string")
@@ -57,4 +60,6 @@ def erase_clients(spark: SparkSession, table: str, table_path: str, ids: Iterabl
     rows = spark.read.parquet(table_path)
     days = [r[0] for r in rows.join(listed, _same_case(CLIENT) == F.col("erased"), "left_semi").select(DAY_COLUMN).distinct().collect()]
     replace_days(spark, without_erased(rows.where(F.col(DAY_COLUMN).isin(days)), table_path), table, table_path, days)
+    if left := copies(spark, table_path):
+        warnings.warn(f"remove these copies by hand, they may hold erased rows: {', '.join(left)}", stacklevel=2)
     return sorted(days)

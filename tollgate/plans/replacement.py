@@ -60,19 +60,26 @@ def replace_days(
     files.delete(where, True)
 
 
-def finish_replacements(spark: SparkSession, table: str | None, table_path: str, key: str = DAY_COLUMN) -> list[int]:
-    """Writes the days of runs that were cut short again from their copies; returns those days.
-
-    Unfinished copies are ignored: their days still have all old files.
-    """
+def copies(spark: SparkSession, table_path: str) -> list[str]:
+    """Folders with copies that runs left behind when they were cut short."""
     folder = f"{table_path.rstrip('/')}/{COPIES}"
     if not path_exists(spark, folder):
         return []
     where, files = file_system(spark, folder)
+    return sorted(str(status.getPath()) for status in files.listStatus(where))
+
+
+def finish_replacements(spark: SparkSession, table: str | None, table_path: str, key: str = DAY_COLUMN) -> list[int]:
+    """Writes the days of runs that were cut short again from their copies; returns those days.
+
+    Unfinished copies are ignored: their days still have all old files.  Used
+    copies stay, marked `_RESTORED`, and can be removed by hand.
+    """
     restored: list[int] = []
-    for copy in sorted(str(status.getPath()) for status in files.listStatus(where)):
+    for copy in copies(spark, table_path):
+        where, files = file_system(spark, copy)
         if path_exists(spark, f"{copy}/_SUCCESS") and not path_exists(spark, f"{copy}/_RESTORED"):
-            rows = spark.read.parquet(copy) if any(key in str(s.getPath()) for s in files.listStatus(file_system(spark, copy)[0])) else None
+            rows = spark.read.parquet(copy) if any(key in str(s.getPath()) for s in files.listStatus(where)) else None
             days = [r[0] for r in rows.select(key).distinct().collect()] if rows is not None else []
             if days:
                 _write(spark, sized_files(rows, key), None, table_path, days, key)
