@@ -22,7 +22,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tollgate.llm.groups import stored
 from tollgate.llm.texts import WordHashes, batches, column_bytes, map_texts
