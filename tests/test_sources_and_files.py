@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from tollgate.plans import landing
 from tollgate.schemas import FLAT_SCHEMA
 from tollgate.sources import dimensions as D

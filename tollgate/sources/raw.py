@@ -29,7 +29,6 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollgate.functions import scalars as S
 from tollgate.schemas import ENVELOPE_SCHEMA
 from tollgate.session import path_exists, prepare
 
