@@ -165,12 +165,17 @@ def _sum_windows(parts: DataFrame) -> DataFrame:
     )
 
 
+def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows below a folder; none if it isn't there, as when its last file has been removed."""
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+
+
 def _closed_and_open(spark: SparkSession, out_path: str) -> tuple[DataFrame, DataFrame, int]:
     """(final counts of closed windows, partial counts of the others, last micro-batch that was folded)."""
-    folder = f"{out_path.rstrip('/')}/folds"
-    folds = spark.read.schema(_FOLD_SCHEMA).parquet(folder) if path_exists(spark, folder) else spark.createDataFrame([], _FOLD_SCHEMA)
+    base = out_path.rstrip("/")
+    folds = _read_or_empty(spark, f"{base}/folds", _FOLD_SCHEMA)
     last = folds.agg(F.coalesce(F.max("fold"), F.lit(-1))).first()[0]
-    counts = spark.read.schema(_COUNT_SCHEMA).parquet(f"{out_path.rstrip('/')}/counts").where(F.col("batch") > last)
+    counts = _read_or_empty(spark, f"{base}/counts", _COUNT_SCHEMA).where(F.col("batch") > last)
     still_open = folds.where((F.col("fold") == last) & (F.col("closed") == 0))
     return folds.where("closed = 1").select(WINDOW_COLUMNS), still_open.select(WINDOW_COLUMNS).unionByName(counts.select(WINDOW_COLUMNS)), last
 
