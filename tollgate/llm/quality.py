@@ -164,19 +164,22 @@ def shared_lines(measures: DataFrame) -> DataFrame:
 
 
 def different_documents(measures: DataFrame, shared: DataFrame) -> DataFrame:
-    """(row) of the documents that hold shared lines and have new text beside them."""
-    held = measures.join(stored(shared.groupBy("row").agg(F.collect_set("hash").alias("common")), "lines-in-common"), "row")
-    lines = held.select("row", "source", "common", F.explode(F.arrays_zip("lines", "line_words", *MARKS)).alias("l"))
-    is_shared = F.array_contains("common", F.col("l.lines"))
+    """(row) of the documents that have new text beside any shared lines.
+
+    Lines stay in their tasks while the shared ones and their min-hashes are few;
+    only sums per document are shuffled.
+    """
+    places = stored(shared.select("place").distinct().withColumn("is_shared", F.lit(True)), "shared-places")
+    lines = measures.select("row", "source", F.explode(F.arrays_zip("lines", "line_words", *MARKS)).alias("l"))
+    lines = lines.withColumn("place", _of_host("l.lines")).join(places, "place", "left")
     marks = F.explode(F.filter(F.array(*(F.col(f"l.{m}") for m in MARKS)), lambda m: m != _NO_MARK)).alias("mark")
-    known = stored(lines.where(is_shared).select("source", marks).select(_of_host("mark").alias("mark")).distinct(), "known-marks")
-    own = lines.where(~is_shared)
-    variants = own.select("row", "source", F.col("l.lines").alias("hash"), F.col("l.line_words").alias("words"), marks)
-    variants = variants.select("row", "hash", "words", _of_host("mark").alias("mark")).join(known, "mark", "left_semi").dropDuplicates(["row", "hash"])
-    copied = variants.groupBy("row").agg(F.sum("words").alias("copied_words"))
-    rest = own.groupBy("row").agg(F.sum("l.line_words").alias("own_words")).join(copied, "row", "left")
-    copied_words = F.coalesce("copied_words", F.lit(0))
-    return rest.where((F.col("own_words") - copied_words >= OWN_WORDS) & (copied_words < COPIED_SHARE * F.col("own_words"))).select("row")
+    known = stored(lines.where("is_shared").select("source", marks).select(_of_host("mark").alias("mark")).distinct(), "known-marks")
+    own = lines.where("is_shared is null").select("row", F.col("l.line_words").alias("words"), *(_of_host(f"l.{m}").alias(m) for m in MARKS))
+    for mark in MARKS:
+        own = own.join(known.select(F.col("mark").alias(mark), F.lit(True).alias(f"known_{mark}")), mark, "left")
+    copied = F.coalesce(*(f"known_{m}" for m in MARKS)).isNotNull()
+    rest = own.groupBy("row").agg(F.sum("words").alias("own_words"), F.sum(F.when(copied, F.col("words")).otherwise(0)).alias("copied_words"))
+    return rest.where((F.col("own_words") - F.col("copied_words") >= OWN_WORDS) & (F.col("copied_words") < COPIED_SHARE * F.col("own_words"))).select("row")
 
 
 def boilerplate_lines(measures: DataFrame) -> DataFrame:
