@@ -105,13 +105,14 @@ def scan(docs: DataFrame, templates: DataFrame, id: str = "doc_id", text: str =
     or shorter texts.
     """
     known = shingles(templates, "text", "license").withColumnRenamed("shingles", "template").where(F.size("template") > 0)
-    spans = known.select("license", "template", F.explode(F.sequence(F.lit(0), F.greatest(F.size("template") - PIECE, F.lit(0)), F.lit(PIECE))).alias("at"))
-    pieces = spans.select("license", "template", "at", _bands().alias("band")).select(
-        "license", "template", "at", F.array_min(F.transform(F.slice("template", F.col("at") + 1, PIECE), lambda h: h.bitwiseXOR(F.col("band")))).alias("least")
+    known = known.withColumn("key", F.xxhash64("license", "template")).dropDuplicates(["key"])
+    spans = known.select("key", "template", F.explode(F.sequence(F.lit(0), F.greatest(F.size("template") - PIECE, F.lit(0)), F.lit(PIECE))).alias("at"))
+    pieces = spans.select("key", "template", "at", _bands().alias("band")).select(
+        "key", "at", F.array_min(F.transform(F.slice("template", F.col("at") + 1, PIECE), lambda h: h.bitwiseXOR(F.col("band")))).alias("least")
     )
-    pieces = pieces.select("license", "template", "at", "least").distinct()
+    pieces = pieces.select("key", "at", "least").distinct()
     if pieces.count() <= BROADCAST_PIECES:
-        pieces = F.broadcast(pieces)
+        pieces, known = F.broadcast(pieces), F.broadcast(known)
 
     rows = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
     hashes = shingles(rows, "text", "id")
@@ -121,12 +122,13 @@ def scan(docs: DataFrame, templates: DataFrame, id: str = "doc_id", text: str =
         "id", "start", F.coalesce(F.least(*(F.col(f"_{k}").bitwiseXOR(F.col("band")) for k in range(WINDOW))), F.lit(0)).alias("least")
     )
     place = F.greatest(F.col("start") - F.col("at") - WINDOW, F.lit(0))
-    found = _stored(least.join(pieces, "least").select("id", "license", "template", place.alias("first")).distinct(), "license-candidates")
+    found = _stored(least.join(pieces, "least").select("id", "key", place.alias("first")).distinct(), "license-candidates")
 
     # only texts with candidates are hashed again, to compare the templates in full
-    again = shingles(rows.join(found.select("id").distinct(), "id", "left_semi"), "text", "id")
+    ids = _stored(found.select("id").distinct(), "license-documents")  # small, so that texts needn't be shuffled to meet them
+    again = shingles(rows.join(ids, "id", "left_semi"), "text", "id")
     stretch = F.slice("shingles", F.col("first") + 1, 2 * F.size("template") + 2 * WINDOW)
-    checked = again.join(found, "id").select(
+    checked = again.join(found, "id").join(known, "key").select(
         "id",
         "license",
         (F.size(F.array_intersect("template", stretch)) / F.size(F.array_distinct("template"))).alias("containment"),
