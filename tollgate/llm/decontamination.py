@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tollgate.llm.texts import WordHashes, batches, column_bytes, map_texts
+from tollgate.llm.texts import SEGMENT_FILES, WordHashes, batches, column_bytes, map_texts
 from tollgate.session import scratch_dir
 
 WINDOW_WORDS = 13
@@ -85,7 +85,7 @@ def build_index(docs: DataFrame, path: str | None = None, segment_words: int = S
         ]
     )
     path = path or scratch_dir(docs.sparkSession, "positional-index")
-    map_texts(docs.select("doc_id", "text"), segments, fields).write.mode("append").parquet(path)
+    map_texts(docs.select("doc_id", "text"), segments, fields).write.mode("append").options(**SEGMENT_FILES).parquet(path)
     return docs.sparkSession.read.schema(fields).parquet(path)
 
 
