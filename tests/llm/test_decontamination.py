@@ -1,6 +1,7 @@
 import os
 import re
 
+import pyarrow.parquet as pq
 from corpus import ODD_TEXTS, documents, prose
 from tollgate.llm import decontamination, jobs
 
@@ -49,6 +50,14 @@ def test_proximity_finds_reordered_terms_in_one_document_only(spark):
     assert [r["doc_id"] for r in decontamination.search(index, item, slack=2).collect()] == [0]
 
 
+def test_each_segment_is_read_alone(spark, tmp_path):
+    """Row groups of many segments don't fit the memory of a task that reads them."""
+    texts = documents(spark, [prose("en", 60, i) for i in range(9)]).coalesce(1)
+    index = decontamination.build_index(texts, str(tmp_path / "index"), segment_words=100)
+    groups = [pq.ParquetFile(f).metadata for f in (tmp_path / "index").glob("*.parquet")]
+    assert index.count() == sum(g.num_row_groups for g in groups) > 1
+
+
 def test_empty_tables(spark):
     items = spark.createDataFrame([], "item_id long, text string")
     index = decontamination.build_index(documents(spark, ["a b"]))
