@@ -4,6 +4,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from corpus import ODD_TEXTS, documents, prose
 from tollgate.llm import jobs, search
@@ -46,6 +47,14 @@ def test_rankings_agree_with_scoring_every_document(spark, monkeypatch):
     assert [tuple(r) for r in search.search(index, table.where("item_id = 1"), results=1).collect()] == [r for r in truth if r[:2] == (1, 1)]
 
 
+def test_each_segment_is_read_alone(spark, tmp_path, monkeypatch):
+    """Row groups of many segments don't fit the memory of a task that reads them."""
+    monkeypatch.setattr(search, "SEGMENT_WORDS", 100)
+    index = search.build_index(documents(spark, [prose("en", 60, i) for i in range(9)]).coalesce(1), str(tmp_path / "index"))
+    groups = [pq.ParquetFile(f).metadata for f in (tmp_path / "index").glob("*.parquet")]
+    assert index.segments.count() == sum(g.num_row_groups for g in groups) > 1
+
+
 def test_tables_without_terms(spark):
     items = spark.createDataFrame([(1, "a")], "item_id long, text string")
     assert search.search(search.build_index(documents(spark, ["a"]).limit(0)), items).count() == 0
