@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 
@@ -86,3 +87,4 @@ def test_ingest_day_registers_the_nested_table(spark):
     out = I.ingest_nested(spark, f"{base}/landing", name, path, [20240305], base=base)
     assert out.count() == 2
     assert [r[0] for r in spark.sql(f"SHOW PARTITIONS {name}").collect()] == ["ano_mes_dia=20240305"]
+    assert {os.path.splitext(f)[1] for _, _, names in os.walk(path) for f in names if f.startswith("part-")} == {".gz"}  # its JSON takes about ten times the room

@@ -29,8 +29,8 @@ def write_partitioned(df: DataFrame, path: str, key: str, fmt: str = "parquet",
 
 
 def write_partitioned_json(df: DataFrame, path: str, key: str = "ano_mes_dia", mode: str = "overwrite") -> None:
-    """JSON partitioned by day, with no catalog entry."""
-    write_partitioned(df, path, key, fmt="json", mode=mode)
+    """JSON (gzip) partitioned by day, with no catalog entry."""
+    write_partitioned(df, path, key, fmt="json", mode=mode, compression="gzip")
 
 
 def declare_table(spark: SparkSession, name: str, schema: T.StructType, path: str, key: str, fmt: str) -> None:
@@ -92,8 +92,8 @@ def write_parquet_table(spark: SparkSession, df: DataFrame, name: str, path: str
 
 
 def write_json_table(spark: SparkSession, df: DataFrame, name: str, path: str, key: str, days: Iterable) -> DataFrame:
-    """Partitioned JSON with catalog update: the nested log table."""
-    return write_table(spark, df, name, path, key, days, fmt="json")
+    """Partitioned JSON (gzip) with catalog update: the nested log table."""
+    return write_table(spark, df, name, path, key, days, fmt="json", compression="gzip")
 
 
 def create_external_table(spark: SparkSession, name: str, schema: T.StructType, path: str, key: str, fmt: str = "json") -> DataFrame:
