@@ -13,7 +13,7 @@ from helpers import envelope, message, write_raw
 from pyspark.sql import functions as F
 
 from tollgate.plans import erasure, maintenance, repair, replacement
-from tollgate.plans.ingest import ingest_flat
+from tollgate.plans.ingest import ingest_flat, parsed_events
 
 DAYS = [20240301, 20240302, 20240303]
 PERSON, APP = "123456789", "App-Client-0001"  # made-up client ids
@@ -120,3 +120,17 @@ def test_damaged_days_are_found_and_rebuilt(spark, flat):
     assert repair.repair_flat_table(spark, flat.root, flat.table, flat.path, flat.base).where("repaired").count() == 0
     erasure.erase_clients(spark, flat.table, flat.path, [PERSON])
     assert repair.repair_flat_table(spark, flat.root, flat.table, flat.path, flat.base).where("repaired").count() == 0
+
+
+def test_landing_files_get_parquet_files_of_their_own(spark):
+    """Without rebalancing; a task takes one file of each day, so there are no more tasks than files in a day."""
+    flat = Flat(spark)
+    rows = flat.rows()
+    write_raw(f"{flat.root}/2024/03/02/11/empty", [], compress=True)
+    own = tempfile.mkdtemp(prefix="flat-apart-")
+    ingest_flat(spark, flat.root, f"t_{uuid.uuid4().hex[:10]}", own, DAYS, flat.base, rebalance=False)
+    assert {r[0]: r[1] for r in maintenance.files_per_day(spark, own).collect()} == {DAYS[0]: 7, DAYS[1]: 7, DAYS[2]: 4}
+    assert Counter(map(tuple, spark.read.parquet(own).collect())) == rows
+    assert parsed_events(spark, flat.root, DAYS, flat.base, apart=True).rdd.getNumPartitions() == 8
+    no_days = tempfile.mkdtemp(prefix="flat-apart-")
+    assert ingest_flat(spark, flat.root, f"t_{uuid.uuid4().hex[:10]}", no_days, [20240401], flat.base, rebalance=False).count() == 0

@@ -12,23 +12,55 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from tollgate.operators.events import explode_events, parse_messages, strip_envelope, with_folder_day
+from tollgate.operators.joins import broadcast_if_rows
 from tollgate.operators.reshape import to_flat, to_nested
 from tollgate.plans.erasure import without_erased
 from tollgate.plans.replacement import finish_replacements
 from tollgate.schemas import DAY_COLUMN
 from tollgate.sinks import write_json_table, write_parquet_table, write_partitioned_json
-from tollgate.sources.raw import day_prefixes, scan_raw_logs
+from tollgate.sources.raw import day_prefixes, raw_file_names, scan_raw_logs
 
+# Landing files that one task reads before their envelopes are dealt again.
+FILES_READ_PER_TASK = 2000
 
-def parsed_events(spark: SparkSession, landing_root: str, days: Iterable[int] | None, base: str | None = None) -> DataFrame:
-    """Parsed requests of the raw files of the given folder days (all days when None)."""
+# Tasks move their own files when they end, instead of all being moved one by one after the last has ended.  A
+# day's files are still put in place together.
+_MANY_FILES = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
+
+
+def one_file_per_day_and_task(envelopes: DataFrame, names: DataFrame) -> DataFrame:
+    """The envelopes, dealt so that no partition has those of two files (source_file, listed in `names`) of one day.
+
+    The first partition has the first file of every day, the second one the second,
+    and so on.  A task that writes by day then gives each file one of its own.
+    """
+    own = Window.partitionBy(DAY_COLUMN).orderBy("source_file")
+    numbers = with_folder_day(names).select("source_file", (F.row_number().over(own) - 1).alias("_number")).checkpoint()
+    files, most = numbers.agg(F.count(F.lit(1)), F.max("_number")).first()
+    if not files:
+        return envelopes
+    read = envelopes.coalesce(max(envelopes.sparkSession.sparkContext.defaultParallelism, files // FILES_READ_PER_TASK))
+    dealt = read.join(broadcast_if_rows(numbers, files), "source_file")
+    return dealt.repartitionById(most + 1, F.col("_number")).drop("_number")
+
+
+def parsed_events(
+    spark: SparkSession, landing_root: str, days: Iterable[int] | None, base: str | None = None, apart: bool = False
+) -> DataFrame:
+    """Parsed requests of the raw files of the given folder days (all days when None).
+
+    With `apart`, no partition has requests of two files of one day.
+    """
     prefixes = day_prefixes(days) if days is not None else None
     env = with_folder_day(scan_raw_logs(spark, landing_root, prefixes, base))
     if days is not None:
         env = env.where(env[DAY_COLUMN].isin([int(d) for d in days]))
+    if apart:
+        env = one_file_per_day_and_task(env, raw_file_names(spark, landing_root, prefixes, base))
     return parse_messages(strip_envelope(explode_events(env), (DAY_COLUMN,)))
 
 
@@ -50,17 +82,17 @@ def ingest_flat(
     Rows are redistributed by day in advisory-size pieces before the write
     (a `rebalance`: adaptive execution splits a large day and packs small
     ones), so each day lands as a few right-sized files for one shuffle of
-    the ingested rows.  With rebalance=False every task writes its own files
-    for the days it read: no shuffle, many small files for compaction to
-    merge later.  Requests of erased clients are left out.
+    the ingested rows.  With rebalance=False each landing file with requests
+    gives a Parquet file of its own: many small files, for compaction to merge
+    later.  Requests of erased clients are left out.
     Returns those days read back through the catalog.
     """
     days = [int(d) for d in days]
     finish_replacements(spark, table, table_path)
-    rows = without_erased(flat_rows(spark, landing_root, days, base), table_path)
+    rows = without_erased(to_flat(parsed_events(spark, landing_root, days, base, apart=not rebalance)), table_path)
     if rebalance:
         rows = rows.hint("rebalance", DAY_COLUMN)
-    return write_parquet_table(spark, rows, table, table_path, DAY_COLUMN, days)
+    return write_parquet_table(spark, rows, table, table_path, DAY_COLUMN, days, **({} if rebalance else _MANY_FILES))
 
 
 def ingest_nested(

@@ -156,6 +156,12 @@ def raw_files(spark: SparkSession, folders: list[str], stream: bool = False, **s
     return reader.load(folders).select("path", "content")
 
 
+def raw_file_names(spark: SparkSession, root: str, prefixes: Iterable[str] | None = None, base: str | None = None) -> DataFrame:
+    """source_file of every raw file that `scan_raw_logs` reads with the same arguments; none is opened."""
+    relative = F.udf(lambda path: _relative(path, base if base is not None else root))
+    return raw_files(spark, landing_folders(spark, root, prefixes)).select(relative("path").alias("source_file"))
+
+
 def split_concatenated_envelopes(files: DataFrame, base: str | None = None, landed: bool = False) -> DataFrame:
     """(source_file, position, envelope): one row per envelope object of each file.
 
