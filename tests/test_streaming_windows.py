@@ -159,3 +159,10 @@ def test_stream_reader_pins_the_session_to_utc(spark):
         assert spark.conf.get(key) == "UTC"
     finally:
         spark.conf.set(key, "UTC")
+
+
+def test_streams_parse_only_the_named_leaves(spark):
+    root = tempfile.mkdtemp(prefix="landing-")
+    _land(root)
+    parsed = request_stream(spark, root, root, names=A.TIMED_LEAVES).schema["msg"].dataType
+    assert parsed.simpleString() == "struct<apigw:struct<apigw_id:string>,transaction:struct<response:struct<status:string>,request:struct<request_time:string>>>"

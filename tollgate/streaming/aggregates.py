@@ -43,6 +43,10 @@ from tollgate.session import file_system, path_exists
 
 ALLOWED_LATENESS = "7 days"
 
+# The message leaves that each kind of result reads.
+TIMED_LEAVES = ["apigw_id", "status", "request_time"]
+REUSE_LEAVES = ["method", "resource_path", "client_id"]
+
 
 def run_stream(frame: DataFrame, write, checkpoint: str) -> None:
     query = frame.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
@@ -53,7 +57,7 @@ def run_stream(frame: DataFrame, write, checkpoint: str) -> None:
 
 def timed_requests(requests: DataFrame) -> DataFrame:
     """(source_file, landed_at, apigw_id, t, is_5xx) for requests whose time parses."""
-    req = with_leaves(requests, ["apigw_id", "status", "request_time"])
+    req = with_leaves(requests, TIMED_LEAVES)
     code = S.lenient_int("status")
     return req.select(
         "source_file",
@@ -208,7 +212,7 @@ def windowed_totals(spark: SparkSession, out_path: str) -> DataFrame:
 
 def reuse_contributions(requests: DataFrame) -> DataFrame:
     """Per micro-batch: requests per (day, method, route, application client)."""
-    req = with_leaves(requests, ["method", "resource_path", "client_id"])
+    req = with_leaves(requests, REUSE_LEAVES)
     req = req.where(F.length("client_id") >= S.MIN_CLIENT_ID_LENGTH)
     return req.groupBy("ano_mes_dia", "method", "resource_path", "client_id").agg(F.count(F.lit(1)).alias("n"))
 

@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tollgate.operators.events import explode_events, parse_messages, with_folder_day
+from tollgate.operators.events import COMMON_LEAVES, explode_events, parse_messages, with_folder_day
+from tollgate.schemas import LEAVES
 from tollgate.session import prepare
 from tollgate.sources.raw import parse_envelope_text, split_concatenated_envelopes
 
@@ -37,8 +38,15 @@ def envelope_stream(
 
 
 def request_stream(
-    spark: SparkSession, landing_root: str, base: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    landing_root: str,
+    base: str | None = None,
+    max_files_per_trigger: int | None = None,
+    names: list[str] | None = None,
 ) -> DataFrame:
-    """Parsed requests as files land, with the folder day and landing time of their file."""
+    """Parsed requests as files land, with the folder day and landing time of their file.
+
+    With `names` (see COMMON_LEAVES), only those leaves of the messages are parsed.
+    """
     env = with_folder_day(envelope_stream(spark, landing_root, base, max_files_per_trigger))
-    return parse_messages(explode_events(env))
+    return parse_messages(explode_events(env), paths=LEAVES if names is None else [COMMON_LEAVES[n] for n in names])
