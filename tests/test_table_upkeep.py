@@ -134,3 +134,20 @@ def test_landing_files_get_parquet_files_of_their_own(spark):
     assert parsed_events(spark, flat.root, DAYS, flat.base, apart=True).rdd.getNumPartitions() == 8
     no_days = tempfile.mkdtemp(prefix="flat-apart-")
     assert ingest_flat(spark, flat.root, f"t_{uuid.uuid4().hex[:10]}", no_days, [20240401], flat.base, rebalance=False).count() == 0
+
+
+def test_compaction_copies_days_as_few_files(spark, monkeypatch):
+    """The copy that guards the rows is merged already, not one small file per task and day."""
+    flat = Flat(spark)
+    own = tempfile.mkdtemp(prefix="flat-apart-")
+    ingest_flat(spark, flat.root, f"t_{uuid.uuid4().hex[:10]}", own, DAYS, flat.base, rebalance=False)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")  # small files are read by tasks of their own
+    copied, write = [], replacement._write
+    monkeypatch.setattr(replacement, "_write", lambda spark, rows, *args, **options: (copied.extend(rows.inputFiles()), write(spark, rows, *args, **options)))
+    try:
+        rows = maintenance.compact_partitions(spark, "", own, DAYS)
+        assert Counter(map(tuple, rows.collect())) == flat.rows()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(copied) == len(DAYS)
+    assert [r["files"] for r in maintenance.files_per_day(spark, own).collect()] == [1, 1, 1]

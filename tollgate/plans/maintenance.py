@@ -4,8 +4,8 @@
 those days are redistributed with a `rebalance` on the day, so adaptive
 execution cuts each day into advisory-size pieces: a small day becomes one
 file, a large day a few, and no task receives a whole large day.  A copy of the
-rows stays beside the table until the days have been replaced, so a run that
-dies at any moment loses nothing (see `replacement`).
+rows, already in those few files, stays beside the table until the days have been
+replaced, so a run that dies at any moment loses nothing (see `replacement`).
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollgate.functions import scalars as S
-from tollgate.plans.replacement import finish_replacements, replace_days
+from tollgate.plans.replacement import finish_replacements, replace_days, sized_files
 
 
 def _norm(path: str) -> str:
@@ -59,7 +59,8 @@ def compact_partitions(
     """
     finish_replacements(spark, table or None, table_path, key)
     days = sorted({int(d) for d in days})
-    replace_days(spark, spark.read.parquet(table_path).where(F.col(key).isin(days)), table or None, table_path, days, key=key)
+    merged = sized_files(spark.read.parquet(table_path).where(F.col(key).isin(days)), key)
+    replace_days(spark, merged, table or None, table_path, days, arrange=lambda copy: copy, key=key)
     return spark.read.parquet(table_path)
 
 
