@@ -299,3 +299,16 @@ def test_compaction_compares_files_before_and_after(spark):
     _, table, path = _flat_table(spark)
     for r in M.compact_and_compare(spark, table, path).collect():
         assert r.files_before > r.files_after == 1 and r.bytes_before > 0 and r.bytes_after > 0 and r.rows > 0
+
+
+def test_export_tasks_put_their_own_files_in_place(spark, monkeypatch):
+    """An export has many small files; one process moving them all at the end would hold it up."""
+    from pyspark.sql import DataFrameWriter
+
+    given, options = {}, DataFrameWriter.options
+    monkeypatch.setattr(DataFrameWriter, "options", lambda self, **some: (given.update(some), options(self, **some))[1])
+    envelopes = spark.createDataFrame([(20240301, 0, 0, 0, "{}")], "ano_mes_dia int, _task long, _file long, _env long, envelope string")
+    out = tempfile.mkdtemp(prefix="export-")
+    X.write_landing(envelopes, out, "none")
+    assert given["mapreduce.fileoutputcommitter.algorithm.version"] == "2"
+    assert [r[0] for r in spark.read.option("recursiveFileLookup", "true").text(out).collect()] == ["{}"]

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tollgate.functions import scalars as S
 from tollgate.operators.reshape import encode_messages
 from tollgate.schemas import DAY_COLUMN
+from tollgate.sinks import MANY_FILES
 
 _LOW_BITS = (1 << 33) - 1
 
@@ -67,7 +68,10 @@ def pack_envelopes(messages: DataFrame, max_events: int = 7, per_file: int = 30)
 
 def write_landing(envelopes: DataFrame, root: str, compression: str = "gzip") -> None:
     """Concatenate each file's envelopes and write one text file per file key,
-    in year=/month=/day=/hour= folders of its day."""
+    in year=/month=/day=/hour= folders of its day.
+
+    Files appear as tasks end; `_SUCCESS` says that all are there.
+    """
     files = envelopes.groupBy(DAY_COLUMN, "_task", "_file").agg(
         F.sort_array(F.collect_list(F.struct("_env", "envelope"))).alias("_e")
     )
@@ -83,6 +87,7 @@ def write_landing(envelopes: DataFrame, root: str, compression: str = "gzip") ->
         out.write.mode("overwrite")
         .option("maxRecordsPerFile", 1)
         .option("compression", compression)
+        .options(**MANY_FILES)
         .partitionBy("year", "month", "day", "hour")
         .text(root)
     )

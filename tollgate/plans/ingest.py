@@ -21,16 +21,12 @@ from tollgate.operators.reshape import to_flat, to_nested
 from tollgate.plans.erasure import without_erased
 from tollgate.plans.replacement import finish_replacements
 from tollgate.schemas import DAY_COLUMN
-from tollgate.sinks import write_json_table, write_parquet_table, write_partitioned_json
+from tollgate.sinks import MANY_FILES, write_json_table, write_parquet_table, write_partitioned_json
 from tollgate.sources.raw import day_prefixes, raw_file_names, scan_raw_logs
 
 # Landing files that one task reads before their envelopes are dealt again.
 FILES_READ_PER_TASK = 2000
 
-# Tasks move their own files when they end, instead of all being moved one by one after the last has ended.  A
-# day's files are still put in place together.
-_MANY_FILES = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
-
 
 def one_file_per_day_and_task(envelopes: DataFrame, names: DataFrame) -> DataFrame:
     """The envelopes, dealt so that no partition has those of two files (source_file, listed in `names`) of one day.
@@ -92,7 +88,7 @@ def ingest_flat(
     rows = without_erased(to_flat(parsed_events(spark, landing_root, days, base, apart=not rebalance)), table_path)
     if rebalance:
         rows = rows.hint("rebalance", DAY_COLUMN)
-    return write_parquet_table(spark, rows, table, table_path, DAY_COLUMN, days, **({} if rebalance else _MANY_FILES))
+    return write_parquet_table(spark, rows, table, table_path, DAY_COLUMN, days, **({} if rebalance else MANY_FILES))
 
 
 def ingest_nested(

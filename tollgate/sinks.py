@@ -15,6 +15,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# For writes of many small files: tasks move their own files when they end, instead of all being moved one by one after
+# the last has ended.  Where a write replaces partitions, a partition's files are still put in place together.
+MANY_FILES = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
+
 
 def _ddl(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
